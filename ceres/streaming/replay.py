@@ -1,0 +1,136 @@
+"""A streaming source that replays a landed Parquet table in order of a time column.
+
+Landed reading records carry the instant they arrived (``ingested_at``).  This
+source turns such a table into a stream: offsets are instants, each micro-batch
+covers the next ``step_seconds`` of arrival time, so rows reach the query in the
+order they landed.  A restarted query resumes from its checkpointed offset; rows
+are never delivered twice to a committed batch.
+
+Reading happens in executor tasks with Arrow: each task reads one row group of one
+file, pruned by the row group's min/max statistics, and keeps the rows of the batch
+range.  The driver only reads Parquet footers to find the time bounds.
+
+Register with ``spark.dataSource.register(LandingReplay)`` and read with
+``spark.readStream.format("landing_replay").option("path", ...)``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import os
+from dataclasses import dataclass
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _files(path: str) -> list[str]:
+    if os.path.isdir(path):
+        return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
+    return [path]
+
+
+def _micros(value) -> int:
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return int((value - EPOCH) / dt.timedelta(microseconds=1))
+
+
+@dataclass
+class RowGroupSlice(InputPartition):
+    file: str
+    row_group: int
+    start: int
+    end: int
+
+
+class LandingReplayReader(DataSourceStreamReader):
+    def __init__(self, schema: StructType, options: dict):
+        self.schema = schema
+        self.path = options["path"]
+        self.time_column = options.get("time_column", "ingested_at")
+        self.step = int(float(options.get("step_seconds", 30 * 86400)) * 1_000_000)
+        self._bounds = None
+
+    def _time_bounds(self):
+        import pyarrow.parquet as pq
+        if self._bounds is None:
+            lo, hi = None, None
+            for f in _files(self.path):
+                meta = pq.ParquetFile(f).metadata
+                idx = meta.schema.to_arrow_schema().get_field_index(self.time_column)
+                for g in range(meta.num_row_groups):
+                    stats = meta.row_group(g).column(idx).statistics
+                    if stats is None or not stats.has_min_max:
+                        continue
+                    a, b = _micros(stats.min), _micros(stats.max)
+                    lo = a if lo is None else min(lo, a)
+                    hi = b if hi is None else max(hi, b)
+            self._bounds = (lo, hi)
+        return self._bounds
+
+    def initialOffset(self) -> dict:
+        lo, _ = self._time_bounds()
+        return {"t": (lo - 1) if lo is not None else 0}
+
+    def latestOffset(self, start: dict | None = None, limit=None) -> dict:
+        lo, hi = self._time_bounds()
+        if hi is None:
+            return {"t": 0}
+        current = getattr(self, "_latest", None)
+        if current is None:
+            current = lo - 1
+        self._latest = min(hi, current + self.step)
+        return {"t": self._latest}
+
+    def partitions(self, start: dict, end: dict):
+        import pyarrow.parquet as pq
+        a, b = start["t"], end["t"]
+        parts = []
+        for f in _files(self.path):
+            meta = pq.ParquetFile(f).metadata
+            idx = meta.schema.to_arrow_schema().get_field_index(self.time_column)
+            for g in range(meta.num_row_groups):
+                stats = meta.row_group(g).column(idx).statistics
+                if stats is not None and stats.has_min_max:
+                    if _micros(stats.max) <= a or _micros(stats.min) > b:
+                        continue
+                parts.append(RowGroupSlice(f, g, a, b))
+        return parts
+
+    def read(self, partition: RowGroupSlice):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+        table = pq.ParquetFile(partition.file).read_row_group(
+            partition.row_group, columns=[f.name for f in self.schema.fields])
+        t = table.column(self.time_column).cast(pa.timestamp("us", tz="UTC")).cast(pa.int64())
+        mask = pc.and_(pc.greater(t, partition.start), pc.less_equal(t, partition.end))
+        yield from table.filter(mask).to_batches()
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class LandingReplay(DataSource):
+    """Streaming replay of a landed Parquet table in order of its arrival-time column."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "landing_replay"
+
+    def schema(self):
+        import pyarrow.parquet as pq
+        from pyspark.sql.pandas.types import from_arrow_schema
+        first = _files(self.options["path"])[0]
+        return from_arrow_schema(pq.read_schema(first))
+
+    def streamReader(self, schema: StructType) -> LandingReplayReader:
+        return LandingReplayReader(schema, self.options)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(LandingReplay)
