@@ -47,12 +47,18 @@ def readings_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ daily
 
+# Hourly rain is summed as an exact decimal so that daily totals do not depend on the
+# order rows meet in a task: ties between days and the dry-day threshold then hold
+# exactly (0.3 + 0.7 is 1.0, not 0.9999999999999999).
+EXACT_RAIN = "decimal(30,6)"
+
+
 def daily_rain(current: DataFrame) -> DataFrame:
     """Daily rain per station: sum, count and maximum of the non-null hourly values."""
     rain = current.filter(F.col("precip_mm").isNotNull())
     return rain.groupBy("station_code", "reading_date").agg(
-        F.sum("precip_mm").alias("rain_mm"), F.count(F.lit(1)).alias("hours"),
-        F.max("precip_mm").alias("max_hour_mm"))
+        F.sum(F.col("precip_mm").cast(EXACT_RAIN)).cast("double").alias("rain_mm"),
+        F.count(F.lit(1)).alias("hours"), F.max("precip_mm").alias("max_hour_mm"))
 
 
 def build_station_daily_rain(landing: Landing) -> DataFrame:

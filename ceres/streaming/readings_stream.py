@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from ceres.sources.readings import history_responses, parse_readings, raw_measur
 from ceres.streaming.replay import register
 
 DEFAULT_STEP_SECONDS = 180 * 86400
+# Daily sums are exact to the micro-millimetre, as in the batch daily rain.
+MICRO = Decimal("0.000001")
 
 
 def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -113,7 +116,8 @@ def _update_day(key, batches, state):
     values = [best[h][3] for h in hours if best[h][3] is not None]
     yield pd.DataFrame({
         "station_code": [key[0]], "reading_date": [key[1]],
-        "rain_mm": [float(sum(values)) if values else None], "hours": [len(values)],
+        "rain_mm": [float(sum(Decimal(v).quantize(MICRO) for v in values)) if values else None],
+        "hours": [len(values)],
         "max_hour_mm": [max(values) if values else None]})
 
 
