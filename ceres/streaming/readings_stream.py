@@ -49,10 +49,16 @@ def reading_stream(spark: SparkSession, base_dir: str,
     """Landed reading records of status-200 history responses, as a stream in
     arrival order (static response metadata is semi-joined to each micro-batch)."""
     register(spark)
+    path = table_path(base_dir, "weather_readings")
     ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False).select("response_id")
-    stream = (spark.readStream.format("landing_replay")
-              .option("path", table_path(base_dir, "weather_readings"))
-              .option("step_seconds", str(step_seconds)).load())
+    # Arrival-time bounds of what has landed, by a distributed min/max over one column.
+    lo, hi = spark.read.parquet(path).agg(
+        F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
+    reader = (spark.readStream.format("landing_replay").option("path", path)
+              .option("step_seconds", str(step_seconds)))
+    if lo is not None:
+        reader = reader.option("start_micros", str(lo)).option("end_micros", str(hi))
+    stream = reader.load()
     return stream.join(ok, "response_id", "left_semi")
 
 

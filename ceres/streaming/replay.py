@@ -8,7 +8,9 @@ are never delivered twice to a committed batch.
 
 Reading happens in executor tasks with Arrow: each task reads one row group of one
 file, pruned by the row group's min/max statistics, and keeps the rows of the batch
-range.  The driver only reads Parquet footers to find the time bounds.
+range.  The time bounds come from the ``start_micros``/``end_micros`` options (the
+caller computes them with a distributed aggregate) or, failing that, from Parquet
+footer statistics.
 
 Register with ``spark.dataSource.register(LandingReplay)`` and read with
 ``spark.readStream.format("landing_replay").option("path", ...)``.
@@ -39,6 +41,14 @@ def _micros(value) -> int:
     return int((value - EPOCH) / dt.timedelta(microseconds=1))
 
 
+def _utc_micros(schema):
+    """The Arrow schema with every timestamp as UTC microseconds (INT96 files read as
+    nanoseconds without a zone)."""
+    import pyarrow as pa
+    return pa.schema([pa.field(f.name, pa.timestamp("us", tz="UTC") if pa.types.is_timestamp(f.type)
+                               else f.type) for f in schema])
+
+
 @dataclass
 class RowGroupSlice(InputPartition):
     file: str
@@ -53,10 +63,13 @@ class LandingReplayReader(DataSourceStreamReader):
         self.path = options["path"]
         self.time_column = options.get("time_column", "ingested_at")
         self.step = int(float(options.get("step_seconds", 30 * 86400)) * 1_000_000)
+        self.options = options
         self._bounds = None
 
     def _time_bounds(self):
         import pyarrow.parquet as pq
+        if self._bounds is None and "start_micros" in self.options:
+            self._bounds = (int(self.options["start_micros"]), int(self.options["end_micros"]))
         if self._bounds is None:
             lo, hi = None, None
             for f in _files(self.path):
@@ -107,7 +120,8 @@ class LandingReplayReader(DataSourceStreamReader):
         import pyarrow.parquet as pq
         table = pq.ParquetFile(partition.file).read_row_group(
             partition.row_group, columns=[f.name for f in self.schema.fields])
-        t = table.column(self.time_column).cast(pa.timestamp("us", tz="UTC")).cast(pa.int64())
+        table = table.cast(_utc_micros(table.schema))
+        t = table.column(self.time_column).cast(pa.int64())
         mask = pc.and_(pc.greater(t, partition.start), pc.less_equal(t, partition.end))
         yield from table.filter(mask).to_batches()
 
@@ -126,7 +140,7 @@ class LandingReplay(DataSource):
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import from_arrow_schema
         first = _files(self.options["path"])[0]
-        return from_arrow_schema(pq.read_schema(first))
+        return from_arrow_schema(_utc_micros(pq.read_schema(first)))
 
     def streamReader(self, schema: StructType) -> LandingReplayReader:
         return LandingReplayReader(schema, self.options)
