@@ -28,19 +28,30 @@ def is_blank(c) -> Column:
     return c.isNull() | (ustrip(c) == F.lit(""))
 
 
+# The same literal with optional ASCII whitespace around it (the common case), and
+# with any Unicode whitespace around it (rare: no-break spaces and the like).
+_ASCII_PADDED = r"^[ \t\n\r\f\x0B]*" + DECIMAL_LITERAL[1:-1] + r"[ \t\n\r\f\x0B]*$"
+_UNICODE_PADDED = r"(?U)^\s*" + DECIMAL_LITERAL[1:-1] + r"\s*$"
+
+
 def parse_decimal(c, comma_decimal: bool = True) -> Column:
     """Parse text as a double; NULL for anything but a finite decimal literal.
 
     With ``comma_decimal`` every comma becomes a dot first, so ``-15,789`` is -15.789
     and ``1.234,5`` is NULL.  Surrounding whitespace is allowed.  NaN and infinity
     give NULL, never a value that would pass a ``> 0`` filter.
+
+    Written so that each regex and cast runs once per value: expressions inside
+    CASE branches are not shared by subexpression elimination, so the infinity test
+    is arithmetic (``v + v * 0`` is NaN only for an infinite ``v``) rather than a
+    second CASE around ``v``.
     """
     s = col_(c)
     if comma_decimal:
         s = F.translate(s, ",", ".")
-    s = ustrip(s)
-    value = F.when(s.rlike(DECIMAL_LITERAL), s.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = (F.when(s.rlike(_ASCII_PADDED), s.try_cast("double"))
+             .when(s.rlike(_UNICODE_PADDED), ustrip(s).try_cast("double")))
+    return F.nanvl(value + value * F.lit(0.0), F.lit(None).cast("double"))
 
 
 def is_decimal_literal(c, comma_decimal: bool = True) -> Column:

@@ -1,0 +1,41 @@
+"""Joins against a side that is usually small, with its size checked before broadcast.
+
+Response ids, workbook ids and the station register grow with the data, but far
+slower than the readings they filter.  Instead of trusting a size estimate, the
+small side is counted (the count stops at the limit) and broadcast only when it is
+proven under ``max_rows``; otherwise the join is left to the planner, which shuffles
+both sides (and AQE may still broadcast from runtime sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``big.join(small, on, how)``, broadcasting ``small`` when it is proven small."""
+    if is_small(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it arrives in fewer splits.
+
+    A large table stored as one Parquet row group reads as one task; everything
+    fused into that stage (parsing, partial aggregation) would run on one core.  On
+    a table stored in many splits this is a no-op, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

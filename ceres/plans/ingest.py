@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ceres import lookups as L
 from ceres.functions.domain import is_state_name
 from ceres.functions.text import int_prefix, is_blank, is_decimal_literal
+from ceres.operators.joins import join_small, spread
 from ceres.sources import readings as R
 from ceres.sources.landing import Landing
 from ceres.sources.records import (explode_records, normalize_statistics, normalize_stations,
@@ -40,7 +41,8 @@ def workbook_rows(landing: Landing, since: dt.datetime | None = None) -> DataFra
     books = current_workbooks(landing)
     if since is not None:
         books = books.filter(F.col("fetched_at") > F.lit(since))
-    return landing.harvest_sheet_rows.join(books.select("response_id"), "response_id", "left_semi")
+    return join_small(landing.harvest_sheet_rows, books.select("response_id"), "response_id",
+                      "left_semi")
 
 
 def build_ingest_harvest(landing: Landing, since: dt.datetime | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def build_readings_since(landing: Landing, since: dt.datetime) -> DataFrame:
     """Readings of every status-200 history response fetched strictly after ``since``."""
     chosen = (R.history_responses(landing, latest_per_url=False)
               .filter(F.col("fetched_at") > F.lit(since)).select("response_id"))
-    rows = landing.weather_readings.join(chosen, "response_id", "left_semi")
+    rows = join_small(spread(landing.weather_readings), chosen, "response_id", "left_semi")
     return R.raw_measurements(R.distinct_records(rows), with_ids=True)
 
 

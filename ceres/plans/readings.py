@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal
+from ceres.operators.joins import join_small
 from ceres.operators.latest import latest_per_key
 from ceres.operators.topk import top_rank_with_ties
 from ceres.sources import readings as R
@@ -102,7 +103,7 @@ def monthly_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
     per_station = (daily.groupBy("station_code", F.year("reading_date").alias("year"),
                                  F.month("reading_date").alias("month"))
                    .agg(F.sum("rain_mm").alias("_total"), F.count(F.lit(1)).alias("_days")))
-    joined = per_station.join(register, "station_code")
+    joined = join_small(per_station, register, "station_code")
     return (joined.groupBy("state_code", "year", "month")
             .agg(F.count(F.lit(1)).alias("stations"), F.sum("_days").alias("station_days"),
                  F.sum("_total").alias("total_rain_mm"))
@@ -121,7 +122,7 @@ def annual_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
     """Per (state, year): stations, mean of station annual totals, mean covered days."""
     per_station = (daily.groupBy("station_code", F.year("reading_date").alias("year"))
                    .agg(F.sum("rain_mm").alias("_total"), F.count(F.lit(1)).alias("_days")))
-    return (per_station.join(register, "station_code")
+    return (join_small(per_station, register, "station_code")
             .groupBy("state_code", "year")
             .agg(F.count(F.lit(1)).alias("stations"),
                  F.avg("_total").alias("mean_station_total_mm"),
@@ -139,7 +140,7 @@ def state_annual_rain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extreme_days(daily: DataFrame, register: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` wettest station-days of every state and year, ties kept."""
-    rows = daily.join(register, "station_code").select(
+    rows = join_small(daily, register, "station_code").select(
         "state_code", F.year("reading_date").alias("year"), "station_code", "reading_date",
         "rain_mm")
     ranked = top_rank_with_ties(rows, ["state_code", "year"], "rain_mm", n,
@@ -279,7 +280,7 @@ def reading_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stations_reporting(current: DataFrame, register: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting stations per state and month (HyperLogLog++)."""
-    rows = current.filter(F.col("precip_mm").isNotNull()).join(register, "station_code")
+    rows = join_small(current.filter(F.col("precip_mm").isNotNull()), register, "station_code")
     return (rows.groupBy("state_code", F.year("reading_date").alias("year"),
                          F.month("reading_date").alias("month"))
             .agg(F.approx_count_distinct("station_code", rsd).cast("double")
@@ -295,7 +296,7 @@ def approx_stations_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
 def rain_quantiles(current: DataFrame, register: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of hourly rain per state and year (rank error
     at most n / accuracy), with the exact reading count."""
-    rows = current.filter(F.col("precip_mm").isNotNull()).join(register, "station_code")
+    rows = join_small(current.filter(F.col("precip_mm").isNotNull()), register, "station_code")
     q = F.percentile_approx("precip_mm", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("state_code", F.year("reading_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))
