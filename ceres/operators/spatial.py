@@ -78,12 +78,14 @@ def pairs_within(points: DataFrame, radius_km: float, id_col: str = "id",
 
 
 def nearest_k(points: DataFrame, k: int, id_col: str = "id", lat: str = "lat",
-              lon: str = "lon", base_cell_km: float = 8.0) -> DataFrame:
+              lon: str = "lon", base_cell_km: float | None = None) -> DataFrame:
     """The ``k`` nearest other points of every point: (``id``, rank, other, distance_km).
 
     Ordered by distance, then the other point's id.  Search widens level by level
     (cells double in size); each level only processes points not yet settled, and
-    its intermediate state is checkpointed to the session's checkpoint folder.
+    its intermediate state is checkpointed to the session's checkpoint folder.  The
+    first cell size defaults to the typical spacing of the points (extent over the
+    square root of their number), so most points settle in the first levels.
     """
     from ceres.session import checkpoint_dir
     from pyspark.sql import Window
@@ -91,6 +93,11 @@ def nearest_k(points: DataFrame, k: int, id_col: str = "id", lat: str = "lat",
     spark = points.sparkSession
     checkpoint_dir(spark)
     pts = with_xyz(points.select(id_col, lat, lon), lat, lon).checkpoint()
+    if base_cell_km is None:
+        ext = pts.agg(F.count(F.lit(1)).alias("n"),
+                      *[(F.max(f"_{a}") - F.min(f"_{a}")).alias(f"d{a}") for a in "xyz"]).first()
+        extent = math.sqrt(sum((ext[f"d{a}"] or 0.0) ** 2 for a in "xyz"))
+        base_cell_km = max(1.0, extent / math.sqrt(max(ext["n"], 1)))
     pending = pts
     settled = []
     level = 0
@@ -120,7 +127,7 @@ def nearest_k(points: DataFrame, k: int, id_col: str = "id", lat: str = "lat",
         done = done.checkpoint()
         settled.append(top.join(done, id_col, "left_semi")
                        .select(id_col, F.col("rank").cast("int").alias("rank"), "other",
-                               "distance_km").checkpoint())
+                               "distance_km"))
         if final:
             break
         pending = pending.join(done, id_col, "left_anti").checkpoint()

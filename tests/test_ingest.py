@@ -204,3 +204,56 @@ def test_readings_ingest_dedupes_and_keeps_latest_url(spark):
         ["cd_estacao", "measurement_date", "precip_mm"]
     resumed = I.build_readings_since(b.build(spark), ts(0.5)).collect()
     assert len(resumed) == 2 and {r.response_id for r in resumed} == {new}
+
+
+def test_fetch_with_injected_transport_then_ingest(spark, tmp_dir):
+    import json as _json
+    from ceres.sources import fetch as FX
+
+    # A made-up transport: catalogs answer with one station, one history url fails.
+    def transport(url):
+        if url.endswith("/estacoes/T"):
+            return 200, "application/json", _json.dumps([{"CD_ESTACAO": "A1"}]).encode()
+        if url.endswith("/estacoes/M"):
+            return 200, "application/json", _json.dumps([{"CD_ESTACAO": "B2"}]).encode()
+        if url.endswith("/B2"):
+            raise TimeoutError("made-up timeout")
+        return 200, "application/json", b"[]"
+
+    catalogs = FX.station_catalog_requests(spark, "https://w.example")
+    fetched = FX.number_responses(FX.fetch(catalogs, transport, concurrency=2), first_id=1)
+    got = {r.request_id: (r.http_status, r.n_bytes > 0) for r in fetched.collect()}
+    assert got == {1: (200, True), 2: (200, True)}
+    assert len({r.response_id for r in fetched.collect()}) == 2
+
+    b = LandingBuilder()
+    for r in catalogs.collect():
+        b.requests.append(tuple(r))
+    for r in fetched.collect():
+        b.responses.append(tuple(r))
+    stations = I.build_measurement_requests(b.build(spark))
+    hist = FX.history_requests(stations, "https://w.example", first_id=3)
+    out = {r.request_id: r.http_status for r in FX.fetch(hist, transport).collect()}
+    urls = {r.request_id: r.url for r in hist.collect()}
+    assert {urls[k].rsplit("/", 1)[1]: v for k, v in out.items()} == {"A1": 200, "B2": 599}
+
+
+def test_decode_workbooks_with_a_decoder(spark):
+    import json as _json
+    from ceres.sources import fetch as FX
+
+    # A made-up stand-in decoder: the payload is JSON {sheet: [[cells], ...]}.
+    def decoder(payload):
+        for sheet, rows in _json.loads(payload).items():
+            for i, cells in enumerate(rows):
+                yield int(sheet), i, cells
+
+    body = _json.dumps({"0": [["t"]] * 5 + [["UF", "2020/21"], ["SP", 1.5]],
+                        "2": [["t"]] * 5 + [["UF", "2020/21"], ["SP", "3"]]}).encode()
+    payloads = spark.createDataFrame([(7, "Soja", bytearray(body))],
+                                     "response_id long, series string, body binary")
+    rows = FX.decode_workbooks(payloads, decoder)
+    from ceres.sources.sheets import harvest_long
+    out = harvest_long(rows).collect()
+    assert [(r.uf, r.safra, r.area_plantada_mil_ha, r.produtividade_kg_ha, r.producao_mil_ton)
+            for r in out] == [("SP", "2020/21", 1.5, None, 3.0)]
