@@ -46,7 +46,7 @@ def workbook_rows(landing: Landing, since: dt.datetime | None = None) -> DataFra
 
 
 def build_ingest_harvest(landing: Landing, since: dt.datetime | None = None) -> DataFrame:
-    """Raw harvest rows of every current accepted workbook (E1)."""
+    """Raw harvest rows of every current accepted workbook."""
     return harvest_long(workbook_rows(landing, since))
 
 
@@ -82,7 +82,7 @@ def season_header_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ screening
 
 def build_payload_screen(landing: Landing) -> DataFrame:
-    """Every workbook download attempt with its screening verdict (S2)."""
+    """Every workbook download attempt with its screening verdict."""
     reason = screen_reason()
     return (responses_of(landing, "workbook")
             .select("response_id", "request_id", "url", "fetched_at",
@@ -95,7 +95,7 @@ def payload_screen(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_pending_requests(landing: Landing) -> DataFrame:
-    """Requests without a usable response, with attempts and the last status (J6)."""
+    """Requests without a usable response, with attempts and the last status."""
     attempts = (responses_of(landing, None)
                 .groupBy("request_id")
                 .agg(F.count(F.lit(1)).alias("attempts"),
@@ -154,7 +154,7 @@ def catalog_records(landing: Landing, latest_per_url: bool = True) -> DataFrame:
 
 
 def build_ingest_weather_stations(landing: Landing) -> DataFrame:
-    """The current catalog (newest T and M lists) as 15 typed columns (E2, first half)."""
+    """The current catalog (newest T and M lists) as 15 typed columns."""
     return normalize_stations(catalog_records(landing))
 
 
@@ -169,7 +169,7 @@ def build_catalog_rejects(landing: Landing) -> DataFrame:
 
 
 def build_measurement_requests(landing: Landing) -> DataFrame:
-    """One history request per distinct station of the current catalog (A5, S5)."""
+    """One history request per distinct station of the current catalog."""
     stations = (build_ingest_weather_stations(landing).select("cd_estacao")
                 .filter(F.col("cd_estacao").isNotNull()).distinct())
     return stations.select(
@@ -219,7 +219,7 @@ def station_catalog_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ readings
 
 def build_ingest_weather_readings(landing: Landing) -> DataFrame:
-    """Readings of the current history responses, each landed record once (E2, second half)."""
+    """Readings of the current history responses, each landed record once."""
     return R.raw_measurements(R.distinct_records(R.history_readings(landing, latest_per_url=True)))
 
 
@@ -249,9 +249,9 @@ def _tabela(url) -> F.Column:
 
 
 def build_ingest_statistics(landing: Landing, strict: bool = True) -> DataFrame:
-    """Current statistics bodies to raw statistics rows (E3).
+    """Current statistics bodies to raw statistics rows.
 
-    The first record of each body is its header and is dropped by position (P7).  A
+    The first record of each body is its header and is dropped by position.  A
     table other than 1612 and 1613 fails the job (``strict``) or is skipped.
     """
     chosen = current_responses(landing, "statistics").select("response_id", "url")
@@ -273,7 +273,7 @@ def ingest_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def statistics_request_path(tabela: str, classification_category: str = "0") -> str:
-    """Request path of a statistics table (S6); only 1612 and 1613 are valid."""
+    """Request path of a statistics table; only 1612 and 1613 are valid."""
     if tabela not in L.STATISTICS_TABLES:
         raise ValueError(f"unsupported statistics table: {tabela}")
     spec = L.STATISTICS_TABLES[tabela]

@@ -27,7 +27,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table (S7 ``table_scan``)."""
+    """Read one landed table of a landing folder."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -43,7 +43,7 @@ def distinct_records(readings: DataFrame) -> DataFrame:
 
 
 def raw_measurements(readings: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Reading records to raw measurement columns (P6): code and date unchanged, rain
+    """Reading records to raw measurement columns: code and date unchanged, rain
     parsed with decimal commas (``-9999`` stays a value, ``N/A`` and NaN are NULL)."""
     cols = [F.col("CD_ESTACAO").alias("cd_estacao"), F.col("DT_MEDICAO").alias("measurement_date"),
             parse_decimal("CHUVA").alias("precip_mm")]

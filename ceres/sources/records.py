@@ -49,7 +49,7 @@ def rejected_bodies(df: DataFrame, keys: Sequence[str], body: str = "body") -> D
 
 
 def normalize_stations(records: DataFrame) -> DataFrame:
-    """Station records to the 15 typed catalog columns (P5).
+    """Station records to the 15 typed catalog columns.
 
     Text values are kept exactly; the three coordinates parse with commas as decimal
     points, NULL when not a finite decimal literal.
@@ -64,7 +64,7 @@ def normalize_stations(records: DataFrame) -> DataFrame:
 
 
 def normalize_statistics(records: DataFrame, tabela: Column) -> DataFrame:
-    """Statistics records to the raw statistics columns (P8), ``valor`` via sentinels."""
+    """Statistics records to the raw statistics columns, ``valor`` via sentinels."""
     v = ustrip(F.col("V"))
     valor = F.when(~v.isin(L.STATISTICS_SENTINELS), parse_decimal(v))
     return records.select(

@@ -17,6 +17,7 @@ from ceres import lookups as L
 from ceres import schemas
 from ceres.functions.domain import is_state_code, state_code_trim
 from ceres.functions.text import first_match, is_blank, parse_decimal
+from ceres.operators.joins import join_small
 
 METRIC_SHEETS = [sheet for sheet, _ in L.SHEET_METRICS]
 
@@ -39,7 +40,7 @@ def data_rows(rows: DataFrame) -> DataFrame:
 
 
 def state_rows(rows: DataFrame) -> DataFrame:
-    """Data rows whose first cell is a state code (P1); regional subtotals drop out."""
+    """Data rows whose first cell is a state code; regional subtotals drop out."""
     return (data_rows(rows).filter(is_state_code("first_cell"))
             .withColumn("uf", state_code_trim("first_cell")))
 
@@ -60,15 +61,15 @@ def season_columns(headers: DataFrame) -> DataFrame:
 
 
 def long_metrics(rows: DataFrame) -> DataFrame:
-    """(response_id, series, sheet, uf, safra, value) per state row and season column (P2, P3).
+    """(response_id, series, sheet, uf, safra, value) per state row and season column.
 
-    Each data row is joined to its own sheet's header (one small row per sheet, which
-    AQE broadcasts), then the header is exploded: no shuffle of the data rows by
+    Each data row is joined to its own sheet's header (one row per sheet, broadcast
+    when proven small), then the header is exploded: no shuffle of the data rows by
     column, and a workbook-sized hot key cannot skew a join on (workbook, column).
-    Values parse as dot-decimal numbers, NULL otherwise (C9).
+    Values parse as dot-decimal numbers, NULL otherwise.
     """
     states = state_rows(rows).select("response_id", "series", "sheet", "uf", "cells")
-    with_header = states.join(header_rows(rows), ["response_id", "sheet"])
+    with_header = join_small(states, header_rows(rows), ["response_id", "sheet"])
     exploded = with_header.select("response_id", "series", "sheet", "uf", "cells",
                                   F.posexplode("header").alias("col_idx", "header_text"))
     seasons = (exploded.filter(F.col("col_idx") >= 1)
@@ -79,7 +80,7 @@ def long_metrics(rows: DataFrame) -> DataFrame:
 
 
 def merge_metrics(long: DataFrame) -> DataFrame:
-    """Combine the three metric sheets on (response_id, series, uf, safra) (J1).
+    """Combine the three metric sheets on (response_id, series, uf, safra).
 
     Equivalent to two full outer joins: a key present a, b and c times in the three
     sheets gives a*b*c rows (a missing sheet counts as one NULL).  Done as one
@@ -107,7 +108,14 @@ def harvest_long(rows: DataFrame) -> DataFrame:
 def header_audit(rows: DataFrame) -> DataFrame:
     """Per (workbook, sheet): season columns, repeats, 4-digit suffixes, forecasts,
     unmatched columns of the header row."""
-    cols = season_columns(header_rows(rows))
+    # posexplode_outer keeps a header with no season columns as one all-NULL row, so
+    # every header row gets an audit row (with zero counts).
+    cols = (header_rows(rows)
+            .select("response_id", "sheet",
+                    F.posexplode_outer("header").alias("col_idx", "header_text"))
+            .withColumn("_col", F.coalesce(F.col("col_idx") >= 1, F.lit(False)))
+            .withColumn("safra", F.when(F.col("_col"),
+                                        first_match("header_text", L.SEASON_PATTERN))))
     matched = F.col("safra").isNotNull()
     after = F.regexp_replace(F.coalesce(F.col("header_text"), F.lit("")),
                              r"(?s)^.*?" + L.SEASON_PATTERN, "")
@@ -116,7 +124,7 @@ def header_audit(rows: DataFrame) -> DataFrame:
         F.count_distinct("safra").cast("int").alias("distinct_seasons"),
         F.count_if(matched & (F.length("safra") == 9)).cast("int").alias("four_digit"),
         F.count_if(matched & ~is_blank(after)).cast("int").alias("forecast"),
-        F.count_if(~matched).cast("int").alias("unmatched"),
+        F.count_if(F.col("_col") & ~matched).cast("int").alias("unmatched"),
     ).select("response_id", "sheet", "season_columns", "distinct_seasons",
              (F.col("season_columns") - F.col("distinct_seasons")).alias("repeated"),
              "four_digit", "forecast", "unmatched")

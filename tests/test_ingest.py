@@ -257,3 +257,13 @@ def test_decode_workbooks_with_a_decoder(spark):
     out = harvest_long(rows).collect()
     assert [(r.uf, r.safra, r.area_plantada_mil_ha, r.produtividade_kg_ha, r.producao_mil_ton)
             for r in out] == [("SP", "2020/21", 1.5, None, 3.0)]
+
+
+def test_header_audit_keeps_headers_without_seasons(spark):
+    b = LandingBuilder()
+    wb = b.response(b.request("workbook", WB.format(8)), ts(0),
+                    content_type="application/vnd.ms-excel", head=XLS)
+    b.sheet(wb, "Trigo", 0, [["UF"], ["SP"]])
+    b.sheet(wb, "Trigo", 1, [["UF", "x", None, "2021/2022", "2021/22"], ["SP"]])
+    audit = {r.sheet: tuple(r)[2:] for r in I.build_season_header_audit(b.build(spark)).collect()}
+    assert audit == {0: (0, 0, 0, 0, 0, 0), 1: (2, 2, 0, 1, 0, 2)}
