@@ -22,20 +22,31 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``big.join(small, on, how)``, broadcasting ``small`` when it is proven small."""
+    """``big.join(small, on, how)``, broadcasting ``small`` when it is proven small.
+
+    The small side is first materialised with a reliable checkpoint (in the session's
+    checkpoint folder), so the size check and the join read it once instead of
+    computing it twice, and the join's lineage starts from stored rows.
+    """
+    from ceres.session import checkpoint_dir
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint()
     if is_small(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Spread a scan over the cluster's cores when it arrives in fewer splits.
 
     A large table stored as one Parquet row group reads as one task; everything
-    fused into that stage (parsing, partial aggregation) would run on one core.  On
-    a table stored in many splits this is a no-op, so no shuffle is added at scale.
+    fused into that stage (parsing, partial aggregation) would run on one core.  The
+    rows are hash-partitioned on ``keys`` (a round-robin repartition would first sort
+    every row to stay deterministic on retry), which also lets a later aggregate on
+    the same keys reuse the partitioning.  On a table stored in many splits this is a
+    no-op, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df

@@ -232,7 +232,7 @@ def build_readings_since(landing: Landing, since: dt.datetime) -> DataFrame:
     """Readings of every status-200 history response fetched strictly after ``since``."""
     chosen = (R.history_responses(landing, latest_per_url=False)
               .filter(F.col("fetched_at") > F.lit(since)).select("response_id"))
-    rows = join_small(spread(landing.weather_readings), chosen, "response_id", "left_semi")
+    rows = join_small(spread(landing.weather_readings, ["response_id", "pos"]), chosen, "response_id", "left_semi")
     return R.raw_measurements(R.distinct_records(rows), with_ids=True)
 
 

@@ -31,14 +31,23 @@ def delivered_readings(landing: Landing) -> DataFrame:
     return R.parse_readings(R.history_readings(landing, latest_per_url=False))
 
 
-def current_readings(parsed: DataFrame) -> DataFrame:
-    """One reading per station hour: the latest (ingested_at, response_id, pos)."""
-    return latest_per_key(parsed, HOUR_KEY, R.READING_ORDER, MEASURES).select(
-        *HOUR_KEY, *MEASURES, "ingested_at")
+def current_readings(parsed: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """One reading per station hour: the latest (ingested_at, response_id, pos).
+
+    Only ``measures`` are carried from the winning row.  Fields inside the aggregate's
+    struct are not pruned by the optimizer, so rain-only queries pass just the rain
+    and the other measures are never parsed.
+    """
+    # Partition by (station, day): it satisfies the hourly grouping below and the
+    # daily rollups built on it, so both run without another shuffle.  A day holds
+    # at most 24 hours of deliveries, so even the most fetched station spreads evenly.
+    by_day = parsed.repartition("station_code", "reading_date")
+    return latest_per_key(by_day, HOUR_KEY, R.READING_ORDER, measures).select(
+        *HOUR_KEY, *measures, "ingested_at")
 
 
-def build_readings_upsert_latest(landing: Landing) -> DataFrame:
-    return current_readings(delivered_readings(landing))
+def build_readings_upsert_latest(landing: Landing, measures: list[str] = MEASURES) -> DataFrame:
+    return current_readings(delivered_readings(landing), measures)
 
 
 def readings_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +72,7 @@ def daily_rain(current: DataFrame) -> DataFrame:
 
 
 def build_station_daily_rain(landing: Landing) -> DataFrame:
-    return daily_rain(build_readings_upsert_latest(landing))
+    return daily_rain(build_readings_upsert_latest(landing, ["precip_mm"]))
 
 
 def station_daily_rain(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +92,8 @@ def daily_temperature(current: DataFrame) -> DataFrame:
 
 def temperature_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily maximum and minimum temperature per station."""
-    return daily_temperature(build_readings_upsert_latest(Landing.at(spark, base_dir)))
+    return daily_temperature(build_readings_upsert_latest(Landing.at(spark, base_dir),
+                                                          ["temp_max", "temp_min"]))
 
 
 # ------------------------------------------------------------------ by state
@@ -192,7 +202,7 @@ def coverage(current: DataFrame) -> DataFrame:
 
 def reading_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly rain coverage per station and month."""
-    return coverage(build_readings_upsert_latest(Landing.at(spark, base_dir)))
+    return coverage(build_readings_upsert_latest(Landing.at(spark, base_dir), ["precip_mm"]))
 
 
 def monthly_anomaly(daily: DataFrame) -> DataFrame:
@@ -290,7 +300,8 @@ def stations_reporting(current: DataFrame, register: DataFrame, rsd: float = 0.0
 def approx_stations_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate count of stations reporting rain per state and month."""
     landing = Landing.at(spark, base_dir)
-    return stations_reporting(build_readings_upsert_latest(landing), _register(landing))
+    return stations_reporting(build_readings_upsert_latest(landing, ["precip_mm"]),
+                              _register(landing))
 
 
 def rain_quantiles(current: DataFrame, register: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -307,4 +318,4 @@ def rain_quantiles(current: DataFrame, register: DataFrame, accuracy: int = 1000
 def approx_rain_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate rain percentiles per state and year."""
     landing = Landing.at(spark, base_dir)
-    return rain_quantiles(build_readings_upsert_latest(landing), _register(landing))
+    return rain_quantiles(build_readings_upsert_latest(landing, ["precip_mm"]), _register(landing))

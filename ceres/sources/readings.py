@@ -34,7 +34,7 @@ def history_readings(landing: Landing, latest_per_url: bool) -> DataFrame:
     filtered inside the scan stage without being shuffled.
     """
     chosen = history_responses(landing, latest_per_url).select("response_id")
-    return join_small(spread(landing.weather_readings), chosen, "response_id", "left_semi")
+    return join_small(spread(landing.weather_readings, ["response_id", "pos"]), chosen, "response_id", "left_semi")
 
 
 def distinct_records(readings: DataFrame) -> DataFrame:
