@@ -176,7 +176,11 @@ def gap_fill(daily: DataFrame, stations: DataFrame, radius_km: float = 100.0,
     pts = located(stations)
     pairs = pairs_within(pts, radius_km, id_col="station_code").select(
         "station_code", F.col("other").alias("donor"), "distance_km")
-    days = daily.select("station_code", "reading_date", "rain_mm")
+    # The daily table feeds the spans, the gap test and the donors: materialise it
+    # once (a reliable checkpoint) instead of recomputing it from the readings.
+    from ceres.session import checkpoint_dir
+    checkpoint_dir(daily.sparkSession)
+    days = daily.select("station_code", "reading_date", "rain_mm").checkpoint()
     spans = (days.join(pts.select("station_code"), "station_code", "left_semi")
              .groupBy("station_code").agg(F.min("reading_date").alias("_a"),
                                           F.max("reading_date").alias("_b")))
