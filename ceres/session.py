@@ -48,12 +48,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names shared storage and is read as is.  Only when it
     is unset (local runs and tests) a fresh folder under the system temp dir is set.
+    A folder already given to the SparkContext is kept.
     """
-    current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="ceres-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    sc.setCheckpointDir(current)
     return current
 
 
