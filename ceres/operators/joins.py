@@ -21,16 +21,17 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+               max_rows: int = DEFAULT_MAX_ROWS, materialize: bool = False) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when it is proven small.
 
-    The small side is first materialised with a reliable checkpoint (in the session's
-    checkpoint folder), so the size check and the join read it once instead of
-    computing it twice, and the join's lineage starts from stored rows.
+    With ``materialize`` the small side is first stored with a reliable checkpoint (in
+    the session's checkpoint folder), so an expensive small side is computed once for
+    the size check and the join; cheap sides (response ids) are simply recomputed.
     """
-    from ceres.session import checkpoint_dir
-    checkpoint_dir(small.sparkSession)
-    small = small.checkpoint()
+    if materialize:
+        from ceres.session import checkpoint_dir
+        checkpoint_dir(small.sparkSession)
+        small = small.checkpoint()
     if is_small(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

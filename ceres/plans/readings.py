@@ -99,9 +99,13 @@ def temperature_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ by state
 
 def _register(landing: Landing) -> DataFrame:
+    """Station to state from the register, stored once: it is parsed from catalog JSON
+    and joined (after a size check) to daily or monthly rows."""
     from ceres.plans.stations import build_station_catalog_current
+    from ceres.session import checkpoint_dir
+    checkpoint_dir(landing.fetch_requests.sparkSession)
     return (build_station_catalog_current(landing).filter(F.col("state_code").isNotNull())
-            .select("station_code", "state_code"))
+            .select("station_code", "state_code").checkpoint())
 
 
 def monthly_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
