@@ -41,8 +41,10 @@ def workbook_rows(landing: Landing, since: dt.datetime | None = None) -> DataFra
     books = current_workbooks(landing)
     if since is not None:
         books = books.filter(F.col("fetched_at") > F.lit(since))
-    return join_small(landing.harvest_sheet_rows, books.select("response_id"), "response_id",
-                      "left_semi")
+    # Sheet rows are small next to readings; AQE broadcasts the workbook ids from their
+    # measured size, so no separate size-check job is spent here.
+    return landing.harvest_sheet_rows.join(books.select("response_id"), "response_id",
+                                           "left_semi")
 
 
 def build_ingest_harvest(landing: Landing, since: dt.datetime | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from ceres import lookups as L
 from ceres import schemas
 from ceres.functions.domain import is_state_code, state_code_trim
 from ceres.functions.text import first_match, is_blank, parse_decimal
-from ceres.operators.joins import join_small
 
 METRIC_SHEETS = [sheet for sheet, _ in L.SHEET_METRICS]
 
@@ -63,13 +62,13 @@ def season_columns(headers: DataFrame) -> DataFrame:
 def long_metrics(rows: DataFrame) -> DataFrame:
     """(response_id, series, sheet, uf, safra, value) per state row and season column.
 
-    Each data row is joined to its own sheet's header (one row per sheet, broadcast
-    when proven small), then the header is exploded: no shuffle of the data rows by
-    column, and a workbook-sized hot key cannot skew a join on (workbook, column).
+    Each data row is joined to its own sheet's header (one row per sheet, broadcast by
+    AQE from its measured size; skewed keys are split by AQE's skew join otherwise),
+    then the header is exploded: no shuffle of the data rows by column.
     Values parse as dot-decimal numbers, NULL otherwise.
     """
     states = state_rows(rows).select("response_id", "series", "sheet", "uf", "cells")
-    with_header = join_small(states, header_rows(rows), ["response_id", "sheet"])
+    with_header = states.join(header_rows(rows), ["response_id", "sheet"])
     exploded = with_header.select("response_id", "series", "sheet", "uf", "cells",
                                   F.posexplode("header").alias("col_idx", "header_text"))
     seasons = (exploded.filter(F.col("col_idx") >= 1)
