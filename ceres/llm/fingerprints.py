@@ -81,7 +81,7 @@ def with_next(docs: DataFrame, per_range: int | None = None) -> tuple[DataFrame,
         return F.pandas_udf(lambda keys: pd.Series(np.searchsorted(bounds, keys, side=side)), "long")
 
     # the smallest id of each range that has rows: one per range reaches the driver
-    firsts = np.array(sorted(r[0] for r in docs.select(key.alias("key")).distinct()
+    firsts = np.array(sorted(r[0] for r in docs.select(key.alias("key"))
                              .groupBy(number(cuts, "right")(F.col("key"))).agg(F.min("key").alias("first"))
                              .select("first").collect()), dtype=np.int64)
     last = max(len(firsts) - 1, 0)
