@@ -123,6 +123,17 @@ def _rounding(seed: int, level: int, last: bool):
     return lambda key, docs: _round(docs, f"{seed} {level} {key[0]} {key[1]}", last)
 
 
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it; see ``mix`` for the options.
+
+    Identical rows all appear equally often, rounded up.
+    """
+    taken = (mix(docs, **options).groupBy(F.col("row").alias("_row"))
+             .agg(F.ceil(F.sum("copies") / F.count("*")).alias("_copies")).filter("_copies > 0"))
+    return (docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(taken, "_row")
+            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of all documents takes from each document."""
     mixed = mix(spark.read.parquet(f"{data_dir}/documents.parquet"))

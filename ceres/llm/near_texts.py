@@ -127,3 +127,13 @@ def near_texts(docs: DataFrame, similarity: float = 0.8, seed: int = 3) -> DataF
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents, one row per document."""
     return near_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def first_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``docs`` with one row of each near-duplicate component; see ``near_texts``."""
+    found = near_texts(docs, similarity).checkpoint()
+    stay = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    again = found.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    return (stay.join(again, "doc_id", "left_anti")
+            .unionByName(stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+            .select(docs.columns))

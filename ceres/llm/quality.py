@@ -156,3 +156,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
+
+
+def good_texts(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, by a model fitted to their labels."""
+    return docs.filter(quality_score(F.col("text"), train(docs, labels)) >= least)
