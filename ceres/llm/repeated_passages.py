@@ -79,7 +79,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     else, in the same text or another row.  ``ranges`` holds ascending starts and stops in turn.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = docs.filter("text is not null").select(F.xxhash64("text").alias("id"), "doc_id", "text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("id"))
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,12 +100,14 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
 
     @F.pandas_udf("array<struct<gram:long,own:long,bytes:binary>>")
     def stretches(text: pd.Series, places: pd.Series) -> pd.Series:
-        def cut(text: str, places: list) -> list:
+        def cut(text: str | None, places: list | None) -> list:
+            if text is None:
+                return []
             raw = text.encode()
             return [(p["gram"], p["own"], raw[p["at"]:p["at"] + p["size"]]) for p in places]
         return pd.Series([cut(t, p) for t, p in zip(text, places)])
 
-    found = texts.select("id", "text").mapInPandas(anchored, "id long, at int, size int, gram long, own long")
+    found = texts.filter("text is not null").select("id", "text").mapInPandas(anchored, "id long, at int, size int, gram long, own long")
     often = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
     kept = found.join(often, "gram").groupBy("gram", "own", "id", "at", "size").agg(F.count("*").alias("n")).checkpoint()
     kinds = kept.groupBy("gram", "own").agg(F.sum("n").alias("n"), F.min(F.struct("id", "at", "size")).alias("one"))
@@ -115,8 +117,10 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     owners = texts.groupBy("id").agg(F.min("doc_id").alias("owner"))
     places = (unlike.groupBy("one.id").agg(F.collect_list(F.struct("gram", "own", "one.at", "one.size")).alias("places"))
               .join(owners, "id"))
-    cut = (texts.join(places, "id").filter(F.col("doc_id").eqNullSafe(F.col("owner")))
-           .select(F.inline(stretches("text", "places"))))
+    # one row of each text cuts; as a join key the id would need a text shuffle of its own
+    cuts = F.col("doc_id").eqNullSafe(F.col("owner"))
+    cut = (texts.join(places, "id")
+           .select(F.inline(stretches(F.when(cuts, F.col("text")), F.when(cuts, F.col("places"))))))
     dealt = unlike.select("gram", "own", F.expr(f"pmod(gram, {shards})").alias("shard"))
     cells = in_cells(dealt, ["shard"], "own", 2 * SHARD_ROWS).join(cut, ["gram", "own"])
     matches = cells.groupBy("shard", "low", "high").applyInPandas(matched, "gram long, own long, start int, stop int")
@@ -140,6 +144,7 @@ def _keep(text: str | None, ranges) -> tuple[bytes, int, int]:
 
 
 def _with_ranges(docs: DataFrame, length: int) -> DataFrame:
+    # keyed like the texts that the ranges come from, so that Spark shuffles them once for both
     return (docs.withColumn("_id", F.xxhash64("text"))
             .join(repeated_ranges(docs.select("doc_id", "text"), length).withColumnsRenamed({"id": "_id", "ranges": "_ranges"}),
                   "_id", "left"))

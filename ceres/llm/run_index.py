@@ -23,7 +23,7 @@ def suffix_order(symbols: np.ndarray, top: int) -> np.ndarray:
         key <<= width
         key[:max(n - i, 0)] |= symbols[i:]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         changes = np.diff(key[order]) != 0
         rank = np.empty(n, dtype=np.int64)
         rank[order] = np.concatenate([[1], 1 + np.cumsum(changes)])
