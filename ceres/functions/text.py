@@ -95,3 +95,8 @@ def round_half_away(c, digits: int = 2) -> Column:
     """
     scale = float(10 ** digits)
     return F.round(col_(c) * F.lit(scale), 0) / F.lit(scale)
+
+
+def utc_date(instant) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

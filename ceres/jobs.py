@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ceres.session import checkpoint_dir
 from ceres import schemas
 from ceres import tables as TB
 from ceres.operators.latest import latest_per_key
@@ -30,6 +31,13 @@ def _raw(warehouse: str, name: str) -> str:
     return TB.table_dir(warehouse, RAW, name)
 
 
+def _record_newest(spark: SparkSession, warehouse: str, job: str, responses: DataFrame) -> None:
+    """Let the resumable job go on after what a full ingest has loaded."""
+    newest = responses.agg(F.max("fetched_at")).first()[0]
+    if newest is not None:
+        TB.record_position(spark, warehouse, job, newest)
+
+
 # ------------------------------------------------------------------ ingest
 
 def ingest_harvest_job(spark: SparkSession, base_dir: str, warehouse: str) -> None:
@@ -39,6 +47,7 @@ def ingest_harvest_job(spark: SparkSession, base_dir: str, warehouse: str) -> No
     screen = I.build_payload_screen(landing)
     TB.overwrite(screen.filter(~F.col("accepted")), _raw(warehouse, "rejected_workbooks"))
     TB.overwrite(I.build_ingest_harvest(landing), _raw(warehouse, "raw_crop_harvest"))
+    _record_newest(spark, warehouse, "harvest", current_workbooks(landing))
 
 
 def ingest_weather_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
@@ -50,8 +59,11 @@ def ingest_weather_job(spark: SparkSession, base_dir: str, warehouse: str) -> bo
     landing = Landing.at(spark, base_dir)
     TB.overwrite(I.build_catalog_rejects(landing), _raw(warehouse, "rejected_catalogs"))
     TB.overwrite(I.build_ingest_weather_stations(landing), _raw(warehouse, "raw_weather_station"))
-    return TB.write_unless_empty(I.build_ingest_weather_readings(landing),
-                                 _raw(warehouse, "raw_weather_measurement"))
+    written = TB.write_unless_empty(I.build_ingest_weather_readings(landing),
+                                    _raw(warehouse, "raw_weather_measurement"))
+    if written:
+        _record_newest(spark, warehouse, "readings", I.R.history_responses(landing, latest_per_url=False))
+    return written
 
 
 def ingest_statistics_job(spark: SparkSession, base_dir: str, warehouse: str) -> None:
@@ -126,7 +138,6 @@ def refresh_marts(spark: SparkSession, base_dir: str, warehouse: str | None = No
     """
     import os
     import uuid
-    from ceres.session import checkpoint_dir
     warehouse = warehouse or os.path.join(checkpoint_dir(spark), f"warehouse-{uuid.uuid4().hex[:12]}")
     full_refresh(spark, base_dir, warehouse)
     return mart_summary(spark, warehouse)
@@ -147,12 +158,12 @@ def resume_harvest_job(spark: SparkSession, base_dir: str, warehouse: str,
     """Append harvest rows of workbooks landed after the recorded position.
 
     The new position (the newest fetch time loaded) is recorded only after the
-    append succeeded, so a crash between the two reloads nothing twice: the rerun
-    starts from the old position and the append is repeated only if it never
-    completed.  Returns the number of workbooks loaded.
+    append succeeded.  After a crash between the two, run the full ingest: a second
+    resume would append the same workbooks again.  Returns the number of workbooks loaded.
     """
     since = TB.read_position(spark, warehouse, "harvest") or default_since
     landing = Landing.at(spark, base_dir)
+    checkpoint_dir(spark)
     books = (current_workbooks(landing).filter(F.col("fetched_at") > F.lit(since))
              .select("response_id", "fetched_at")).checkpoint()
     if books.isEmpty():
@@ -169,6 +180,7 @@ def resume_readings_job(spark: SparkSession, base_dir: str, warehouse: str,
     """Append readings of history responses landed after the recorded position."""
     since = TB.read_position(spark, warehouse, "readings") or default_since
     landing = Landing.at(spark, base_dir)
+    checkpoint_dir(spark)
     rows = I.build_readings_since(landing, since).checkpoint()
     if rows.isEmpty():
         return 0
@@ -194,9 +206,10 @@ def merge_latest(new: DataFrame, path: str, keys: list[str], order: list[str]) -
 
 def merge_readings_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
     """Upsert the current reading of every station hour into ``current_readings``."""
-    new = RD.build_readings_upsert_latest(Landing.at(spark, base_dir))
+    order = RD.R.READING_ORDER
+    new = latest_per_key(RD.delivered_readings(Landing.at(spark, base_dir)), RD.HOUR_KEY, order, RD.MEASURES)
     path = TB.table_dir(warehouse, STAGING, "current_readings")
-    return merge_latest(new, path, RD.HOUR_KEY, ["ingested_at"])
+    return merge_latest(new, path, RD.HOUR_KEY, order)
 
 
 def merge_station_register_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:

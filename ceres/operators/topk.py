@@ -1,11 +1,4 @@
-"""Top-n per group with ties, without one task holding a whole hot group.
-
-``rank = 1 + number of rows of the group with a strictly greater value``.  A row whose
-rank in the whole group is at most n also has rank at most n inside any sub-group
-containing it (fewer rows can only be greater), so rows are first ranked inside a
-finer key (for example per station) and cut there; only the survivors, at most n
-per finer key plus ties, meet in the final window over the coarse group.
-"""
+"""Top-n per group with ties."""
 
 from __future__ import annotations
 
@@ -15,17 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_rank_with_ties(df: DataFrame, group: Sequence[str], value: str, n: int,
-                       local_keys: Sequence[str] = ()) -> DataFrame:
+def top_rank_with_ties(df: DataFrame, group: Sequence[str], value: str, n: int) -> DataFrame:
     """Rows of ``df`` with rank <= n by descending ``value`` within ``group``; adds ``rank``.
 
-    NULL values rank after every non-null value, as in a descending SQL sort.
+    NULL values rank after every non-null value, as in a descending SQL sort.  Spark limits
+    each group before its shuffle, so a large group sends few rows to one task.
     """
-    group = list(group)
-    order = F.col(value).desc_nulls_last()
-    if local_keys:
-        local = Window.partitionBy(*group, *local_keys).orderBy(order)
-        df = df.withColumn("_local_rank", F.rank().over(local)).filter(
-            F.col("_local_rank") <= n).drop("_local_rank")
-    w = Window.partitionBy(*group).orderBy(order)
-    return df.withColumn("rank", F.rank().over(w).cast("int")).filter(F.col("rank") <= n)
+    w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
+    return df.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= n).withColumn(
+        "rank", F.col("rank").cast("int"))

@@ -28,7 +28,7 @@ from ceres.sources.responses import current_workbooks
 def build_state_code_normalize(landing: Landing) -> DataFrame:
     """Every distinct state text of harvest sheets and station catalogs, with its code."""
     sheet_texts = (landing.harvest_sheet_rows.filter(F.col("row_no") > 5)
-                   .select(F.col("cells").getItem(0).alias("raw_text")))
+                   .select(F.get("cells", F.lit(0)).alias("raw_text")))
     station_texts = build_ingest_weather_stations(landing).select(
         F.col("sg_estado").alias("raw_text"))
     texts = sheet_texts.union(station_texts).filter(F.col("raw_text").isNotNull()).distinct()

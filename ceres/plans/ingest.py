@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from ceres import lookups as L
 from ceres.functions.domain import is_state_name
-from ceres.functions.text import int_prefix, is_blank, is_decimal_literal
-from ceres.operators.joins import join_small, spread
+from ceres.functions.text import int_prefix, is_blank, is_decimal_literal, utc_date
 from ceres.sources import readings as R
 from ceres.sources.landing import Landing
 from ceres.sources.records import (explode_records, normalize_statistics, normalize_stations,
@@ -121,7 +120,7 @@ def build_fetch_outcomes(landing: Landing) -> DataFrame:
     status = F.col("http_status")
     ok = status == 200
     return (responses_of(landing, None)
-            .groupBy("source", F.to_date("fetched_at").alias("day"))
+            .groupBy("source", utc_date("fetched_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if(ok).alias("ok"),
                  F.count_if(status.between(400, 499)).alias("client_errors"),
@@ -234,7 +233,7 @@ def build_readings_since(landing: Landing, since: dt.datetime) -> DataFrame:
     """Readings of every status-200 history response fetched strictly after ``since``."""
     chosen = (R.history_responses(landing, latest_per_url=False)
               .filter(F.col("fetched_at") > F.lit(since)).select("response_id"))
-    rows = join_small(spread(landing.weather_readings, ["response_id", "pos"]), chosen, "response_id", "left_semi")
+    rows = landing.weather_readings.join(chosen, "response_id", "left_semi")
     return R.raw_measurements(R.distinct_records(rows), with_ids=True)
 
 

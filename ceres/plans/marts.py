@@ -158,18 +158,8 @@ def production_fact(stg: DataFrame) -> DataFrame:
 
 
 def climate_fact(stg_climate: DataFrame, stg_prod: DataFrame) -> DataFrame:
-    """Annual climate fact, limited to states and years present in production.
-
-    Both dimensions come from one pass over production: its (state, year) pairs are
-    materialised once, and the joins to them broadcast after a size check.
-    """
-    from ceres.operators.joins import join_small
-    from ceres.session import checkpoint_dir
-    checkpoint_dir(stg_prod.sparkSession)
-    keys = stg_prod.select("state_code", "year").distinct().checkpoint()
-    states = dimension_state(keys)
-    years = dimension_time(keys)
-    return (join_small(join_small(stg_climate, years, "year"), states, "state_code")
+    """Annual climate fact, limited to states and years present in production."""
+    return (stg_climate.join(dimension_time(stg_prod), "year").join(dimension_state(stg_prod), "state_code")
             .select("year", "decade", "state_code", "state_name", "region", "station_count",
                     "automatic_stations", "manual_stations", "active_stations",
                     "avg_precip_mm"))

@@ -15,8 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal
-from ceres.operators.joins import join_small
+from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal, utc_date
 from ceres.operators.latest import latest_per_key
 from ceres.operators.topk import top_rank_with_ties
 from ceres.sources import readings as R
@@ -38,11 +37,7 @@ def current_readings(parsed: DataFrame, measures: list[str] = MEASURES) -> DataF
     struct are not pruned by the optimizer, so rain-only queries pass just the rain
     and the other measures are never parsed.
     """
-    # Partition by (station, day): it satisfies the hourly grouping below and the
-    # daily rollups built on it, so both run without another shuffle.  A day holds
-    # at most 24 hours of deliveries, so even the most fetched station spreads evenly.
-    by_day = parsed.repartition("station_code", "reading_date")
-    return latest_per_key(by_day, HOUR_KEY, R.READING_ORDER, measures).select(
+    return latest_per_key(parsed, HOUR_KEY, R.READING_ORDER, measures).select(
         *HOUR_KEY, *measures, "ingested_at")
 
 
@@ -59,15 +54,19 @@ def readings_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Hourly rain is summed as an exact decimal so that daily totals do not depend on the
 # order rows meet in a task: ties between days and the dry-day threshold then hold
-# exactly (0.3 + 0.7 is 1.0, not 0.9999999999999999).
-EXACT_RAIN = "decimal(30,6)"
+# exactly (0.3 + 0.7 is 1.0, not 0.9999999999999999).  Values that the decimal cannot hold
+# are added as doubles.
+EXACT_RAIN = "decimal(28,10)"
 
 
 def daily_rain(current: DataFrame) -> DataFrame:
     """Daily rain per station: sum, count and maximum of the non-null hourly values."""
+    exact = F.col("precip_mm").try_cast(EXACT_RAIN)
+    held = F.coalesce(exact.cast("double") == F.col("precip_mm"), F.lit(False))
     rain = current.filter(F.col("precip_mm").isNotNull())
     return rain.groupBy("station_code", "reading_date").agg(
-        F.sum(F.col("precip_mm").cast(EXACT_RAIN)).cast("double").alias("rain_mm"),
+        (F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0))
+         + F.coalesce(F.sum(F.when(~held, F.col("precip_mm"))), F.lit(0.0))).alias("rain_mm"),
         F.count(F.lit(1)).alias("hours"), F.max("precip_mm").alias("max_hour_mm"))
 
 
@@ -99,13 +98,10 @@ def temperature_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ by state
 
 def _register(landing: Landing) -> DataFrame:
-    """Station to state from the register, stored once: it is parsed from catalog JSON
-    and joined (after a size check) to daily or monthly rows."""
+    """Station to state from the register."""
     from ceres.plans.stations import build_station_catalog_current
-    from ceres.session import checkpoint_dir
-    checkpoint_dir(landing.fetch_requests.sparkSession)
     return (build_station_catalog_current(landing).filter(F.col("state_code").isNotNull())
-            .select("station_code", "state_code").checkpoint())
+            .select("station_code", "state_code"))
 
 
 def monthly_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
@@ -117,7 +113,7 @@ def monthly_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
     per_station = (daily.groupBy("station_code", F.year("reading_date").alias("year"),
                                  F.month("reading_date").alias("month"))
                    .agg(F.sum("rain_mm").alias("_total"), F.count(F.lit(1)).alias("_days")))
-    joined = join_small(per_station, register, "station_code")
+    joined = per_station.join(register, "station_code")
     return (joined.groupBy("state_code", "year", "month")
             .agg(F.count(F.lit(1)).alias("stations"), F.sum("_days").alias("station_days"),
                  F.sum("_total").alias("total_rain_mm"))
@@ -136,7 +132,7 @@ def annual_state_rain(daily: DataFrame, register: DataFrame) -> DataFrame:
     """Per (state, year): stations, mean of station annual totals, mean covered days."""
     per_station = (daily.groupBy("station_code", F.year("reading_date").alias("year"))
                    .agg(F.sum("rain_mm").alias("_total"), F.count(F.lit(1)).alias("_days")))
-    return (join_small(per_station, register, "station_code")
+    return (per_station.join(register, "station_code")
             .groupBy("state_code", "year")
             .agg(F.count(F.lit(1)).alias("stations"),
                  F.avg("_total").alias("mean_station_total_mm"),
@@ -154,11 +150,10 @@ def state_annual_rain(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extreme_days(daily: DataFrame, register: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` wettest station-days of every state and year, ties kept."""
-    rows = join_small(daily, register, "station_code").select(
+    rows = daily.join(register, "station_code").select(
         "state_code", F.year("reading_date").alias("year"), "station_code", "reading_date",
         "rain_mm")
-    ranked = top_rank_with_ties(rows, ["state_code", "year"], "rain_mm", n,
-                                local_keys=["station_code"])
+    ranked = top_rank_with_ties(rows, ["state_code", "year"], "rain_mm", n)
     return ranked.select("state_code", "year", "station_code", "reading_date", "rain_mm", "rank")
 
 
@@ -235,16 +230,15 @@ def _records(landing: Landing) -> DataFrame:
 
 def lateness(parsed: DataFrame, threshold: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Readings per station and landing month, and how many landed after ``threshold``."""
-    reading_ts = F.timestamp_seconds(
-        F.unix_timestamp(F.col("reading_date").cast("timestamp")) + F.col("reading_hour") * 3600)
-    lag_s = F.unix_timestamp("ingested_at") - F.unix_timestamp(reading_ts)
-    limit = int(threshold.total_seconds())
+    read_s = F.unix_date("reading_date").cast("long") * 86_400 + F.col("reading_hour") * 3600
+    lag = F.unix_micros("ingested_at") - read_s * 1_000_000
+    limit = threshold // dt.timedelta(microseconds=1)
     rows = parsed.select("station_code",
-                         F.trunc(F.to_date("ingested_at"), "month").alias("landing_month"),
-                         lag_s.alias("_lag"))
+                         F.trunc(utc_date("ingested_at"), "month").alias("landing_month"),
+                         lag.alias("_lag"))
     return rows.groupBy("station_code", "landing_month").agg(
         F.count(F.lit(1)).alias("readings"), F.count_if(F.col("_lag") > limit).alias("late"),
-        F.floor(F.max("_lag") / 3600).cast("long").alias("max_lag_hours"))
+        F.floor(F.max("_lag") / 3_600_000_000).cast("long").alias("max_lag_hours"))
 
 
 def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -294,7 +288,7 @@ def reading_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stations_reporting(current: DataFrame, register: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting stations per state and month (HyperLogLog++)."""
-    rows = join_small(current.filter(F.col("precip_mm").isNotNull()), register, "station_code")
+    rows = current.filter(F.col("precip_mm").isNotNull()).join(register, "station_code")
     return (rows.groupBy("state_code", F.year("reading_date").alias("year"),
                          F.month("reading_date").alias("month"))
             .agg(F.approx_count_distinct("station_code", rsd).cast("double")
@@ -311,7 +305,7 @@ def approx_stations_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
 def rain_quantiles(current: DataFrame, register: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of hourly rain per state and year (rank error
     at most n / accuracy), with the exact reading count."""
-    rows = join_small(current.filter(F.col("precip_mm").isNotNull()), register, "station_code")
+    rows = current.filter(F.col("precip_mm").isNotNull()).join(register, "station_code")
     q = F.percentile_approx("precip_mm", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("state_code", F.year("reading_date").alias("year")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"))

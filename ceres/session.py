@@ -46,8 +46,8 @@ def apply_defaults(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is read as is.  Only when it
-    is unset (local runs and tests) a fresh folder under the system temp dir is set.
+    On a cluster this setting names shared storage and must be set: other machines do not
+    see a local folder.  Only a local session without it gets a fresh temporary folder.
     A folder already given to the SparkContext is kept.
     """
     sc = spark.sparkContext
@@ -56,6 +56,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return existing
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         current = tempfile.mkdtemp(prefix="ceres-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     sc.setCheckpointDir(current)

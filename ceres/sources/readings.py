@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ceres import schemas
 from ceres.functions.text import parse_date_text, parse_decimal, parse_hhmm_hour, ustrip
-from ceres.operators.joins import join_small, spread
 from ceres.sources.landing import Landing
 from ceres.sources.responses import current_responses, responses_of
 
@@ -30,11 +29,11 @@ def history_responses(landing: Landing, latest_per_url: bool) -> DataFrame:
 def history_readings(landing: Landing, latest_per_url: bool) -> DataFrame:
     """Reading records of the chosen history responses (records landed twice included).
 
-    The chosen response ids are broadcast when proven small, so the readings are
-    filtered inside the scan stage without being shuffled.
+    Spark broadcasts the chosen response ids if it measures them small; the readings are
+    then filtered inside the scan stage without being shuffled.
     """
     chosen = history_responses(landing, latest_per_url).select("response_id")
-    return join_small(spread(landing.weather_readings, ["response_id", "pos"]), chosen, "response_id", "left_semi")
+    return landing.weather_readings.join(chosen, "response_id", "left_semi")
 
 
 def distinct_records(readings: DataFrame) -> DataFrame:

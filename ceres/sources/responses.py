@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ceres.operators.joins import join_small
 from ceres.operators.latest import latest_ids
 from ceres.sources.landing import Landing
 
@@ -74,4 +73,4 @@ def current_workbooks(landing: Landing) -> DataFrame:
 def with_bodies(landing: Landing, chosen: DataFrame) -> DataFrame:
     """Attach the body of each chosen response (a narrow join on response_id)."""
     bodies = landing.api_responses.select("response_id", "body")
-    return join_small(bodies, chosen, "response_id")
+    return bodies.join(chosen, "response_id")

@@ -35,7 +35,7 @@ def header_rows(rows: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame) -> DataFrame:
     """Metric-sheet rows below the header, with their raw first cell."""
     return (metric_rows(rows).filter(F.col("row_no") > L.HEADER_ROW)
-            .withColumn("first_cell", F.col("cells").getItem(0)))
+            .withColumn("first_cell", F.get("cells", F.lit(0))))
 
 
 def state_rows(rows: DataFrame) -> DataFrame:

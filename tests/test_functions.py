@@ -31,10 +31,10 @@ def test_parse_decimal_dot_only(spark):
 
 
 def test_state_code_from_text(spark):
-    vals = ["sp", "  MT ", "Mato Grosso", "GO", "Unknownland", "zz", "Sao Paulo", "SÃO PAULO",
+    vals = ["sp", "  MT ", "Mato Grosso", "GO", "Far Coast", "zz", "Sao Paulo", "SÃO PAULO",
             "", "  ", "mato grosso do sul"]
     assert one_col(spark, vals, D.state_code_from_text) == \
-        ["SP", "MT", "MT", "GO", "UNKNOWNLAND", "ZZ", "SAO PAULO", "SP", None, None, "MS"]
+        ["SP", "MT", "MT", "GO", "FAR COAST", "ZZ", "SAO PAULO", "SP", None, None, "MS"]
 
 
 def test_state_lookups(spark):
@@ -43,7 +43,7 @@ def test_state_lookups(spark):
 
 
 def test_season_years(spark):
-    vals = ["2023/24", "1999/00", "2023", "safra-invalida", None, "2023/23", "2023/2024", " 2023/24 "]
+    vals = ["2023/24", "1999/00", "2023", "spring", None, "2023/23", "2023/2024", " 2023/24 "]
     assert one_col(spark, vals, D.season_year_checked) == \
         [2024, 2000, 2023, None, None, 2023, None, 2024]
     positional = one_col(spark, ["1999/00", "2023/2024", "2023/24", "2023"], D.season_year_positional)

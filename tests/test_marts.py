@@ -14,8 +14,8 @@ def raw_harvest(spark, rows):
 
 def test_stage_production_rules(spark):
     raw = raw_harvest(spark, [
-        (1, "Soja (em grão)", "2022/23", "mt", 10000.0, None, 30000.0),
-        (1, "Milho 1ª Safra", "2023/24", "sp", 5000.0, None, 15000.0),
+        (1, "Soja (em grão)", "2022/23", "mt", 12000.0, None, 36000.0),
+        (1, "Milho 1ª Safra", "2023/24", "sp", 6000.0, None, 18000.0),
         (1, "Milho 2ª Safra", "2023/24", "  sp ", None, None, 1000.0),   # merges, NULL area
         (1, "Milho 2ª Safra", "2023/24", "  GO ", 3000.0, None, None),   # no production: dropped
         (1, "Trigo", "1999/00", "PR", 1.0, None, 0.0),                   # zero production: dropped
@@ -24,16 +24,16 @@ def test_stage_production_rules(spark):
     got = {(r.year, r.crop_name, r.state_code): (r.harvested_area_ha, r.production_ton)
            for r in M.stage_production(raw).collect()}
     assert got == {
-        (2023, "soja", "MT"): (10000000.0, 30000000.0),
-        (2024, "milho", "SP"): (5000000.0, 16000000.0),
+        (2023, "soja", "MT"): (12000000.0, 36000000.0),
+        (2024, "milho", "SP"): (6000000.0, 19000000.0),
         (2120, "  soja", "RS"): (2000.0, 4000.0),
     }
 
 
 def staged(spark):
     return spark.createDataFrame([
-        (2023, "soja", "MT", 10000000.0, 30000000.0),
-        (2024, "milho", "SP", 5000000.0, 15000000.0),
+        (2023, "soja", "MT", 12000000.0, 36000000.0),
+        (2024, "milho", "SP", 6000000.0, 18000000.0),
         (2024, "milho", "GO", 3000000.0, 9000000.0),
         (2020, "milho", "SP", 1.0, 5.0),
         (2021, "milho", "SP", 0.0, 7.0),
@@ -48,7 +48,7 @@ def test_production_fact(spark):
         (3.0, 2020, None, "Mato Grosso", "Centro-Oeste", "Soja")
     assert fact[(2021, "SP", "milho")].yield_ton_per_ha is None
     assert fact[(2021, "SP", "milho")].yoy_change == 2.0
-    assert fact[(2024, "SP", "milho")].yoy_change == 15000000.0 - 7.0   # spans the gap
+    assert fact[(2024, "SP", "milho")].yoy_change == 18000000.0 - 7.0   # spans the gap
     zz = fact[(2024, "ZZ", "milho")]
     assert (zz.state_name, zz.region, zz.yield_ton_per_ha) == ("Desconhecido", "Desconecido", None)
 
@@ -84,7 +84,7 @@ def test_stage_climate_counts_openings(spark):
 def test_harvest_analytics(spark):
     stg = staged(spark)
     share = {(r.year, r.state_code): r.share for r in H.production_share(stg).collect()}
-    assert math.isclose(share[(2024, "SP")], 15000000.0 / 24000001.0)
+    assert math.isclose(share[(2024, "SP")], 18000000.0 / 27000001.0)
     top = H.top_states(stg, n=1).collect()
     assert {(r.year, r.state_code, r.rank) for r in top if r.year == 2024} == {(2024, "SP", 1)}
     yoy = {(r.year, r.state_code): (r.prev_ton, r.pct_change)
@@ -93,7 +93,7 @@ def test_harvest_analytics(spark):
     assert yoy[(2024, "SP")] == (None, None)
     growth = {r.state_code: r for r in H.growth(stg).collect() if r.crop_name == "milho"}
     assert growth["GO"].cagr is None
-    assert math.isclose(growth["SP"].cagr, (15000000.0 / 5.0) ** 0.25 - 1)
+    assert math.isclose(growth["SP"].cagr, (18000000.0 / 5.0) ** 0.25 - 1)
 
 
 def test_rollup_levels(spark):

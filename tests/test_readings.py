@@ -70,9 +70,9 @@ def test_top_rank_keeps_ties(spark):
     df = spark.createDataFrame(
         [("g", s, v) for s, v in [("a", 5.0), ("a", 5.0), ("b", 5.0), ("b", 4.0), ("c", 3.0),
                                   ("c", None)]], "g string, s string, v double")
-    got = sorted((r.s, r.v, r.rank) for r in top_rank_with_ties(df, ["g"], "v", 3, ["s"]).collect())
+    got = sorted((r.s, r.v, r.rank) for r in top_rank_with_ties(df, ["g"], "v", 3).collect())
     assert got == [("a", 5.0, 1), ("a", 5.0, 1), ("b", 5.0, 1)]
-    got = sorted((r.s, r.v, r.rank) for r in top_rank_with_ties(df, ["g"], "v", 4, ["s"]).collect())
+    got = sorted((r.s, r.v, r.rank) for r in top_rank_with_ties(df, ["g"], "v", 4).collect())
     assert ("b", 4.0, 4) in got and len(got) == 4
 
 
