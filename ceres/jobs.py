@@ -66,10 +66,31 @@ def ingest_weather_job(spark: SparkSession, base_dir: str, warehouse: str) -> bo
     return written
 
 
-def ingest_statistics_job(spark: SparkSession, base_dir: str, warehouse: str) -> None:
-    """Replace ``raw_ibge_pam`` with the current statistics tables 1612 and 1613."""
-    TB.overwrite(I.build_ingest_statistics(Landing.at(spark, base_dir)),
-                 _raw(warehouse, "raw_ibge_pam"))
+def ingest_statistics_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
+    """Replace ``raw_ibge_pam`` with the current statistics tables 1612 and 1613.
+
+    Bodies that are no list of records go to ``rejected_statistics``.  If a current body is
+    among them, the old table stays as it is; returns whether it was replaced.
+    """
+    landing, rejected = Landing.at(spark, base_dir), _raw(warehouse, "rejected_statistics")
+    TB.overwrite(I.build_api_body_screen(landing).filter("source = 'statistics' and not accepted"), rejected)
+    needed = I.current_responses(landing, "statistics").select("response_id")
+    if not TB.read(spark, rejected).join(needed, "response_id", "left_semi").isEmpty():
+        return False
+    TB.overwrite(I.build_ingest_statistics(landing), _raw(warehouse, "raw_ibge_pam"))
+    return True
+
+
+def stage_strict_job(spark: SparkSession, base_dir: str, warehouse: str, stop_on_reject: bool = False) -> None:
+    """Write strictly staged production, and what it rejects to ``rejected_harvest``.
+
+    With ``stop_on_reject`` any rejected row raises an error before anything is written.
+    """
+    rejects = M.strict_rejects(Landing.at(spark, base_dir))
+    if stop_on_reject and not rejects.isEmpty():
+        raise ValueError("harvest rows with an invalid season or without a state")
+    TB.overwrite(rejects, _raw(warehouse, "rejected_harvest"))
+    TB.overwrite(M.stg_production_strict(spark, base_dir), TB.table_dir(warehouse, STAGING, "stg_production_strict"))
 
 
 # ------------------------------------------------------------------ marts

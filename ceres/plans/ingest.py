@@ -22,11 +22,11 @@ from ceres.functions.domain import is_state_name
 from ceres.functions.text import int_prefix, is_blank, is_decimal_literal, utc_date
 from ceres.sources import readings as R
 from ceres.sources.landing import Landing
-from ceres.sources.records import (explode_records, normalize_statistics, normalize_stations,
-                                   rejected_bodies)
+from ceres.sources.records import (explode_records, judged_body, normalize_statistics,
+                                   normalize_stations, rejected_bodies)
 from ceres.sources.responses import (current_responses, current_workbooks, responses_of,
                                      screen_reason, usable, with_bodies)
-from ceres.sources.sheets import dropped_rows, harvest_long, header_audit
+from ceres.sources.sheets import dropped_rows, harvest_long, header_audit, printed_totals
 
 DEFAULT_HARVEST_SINCE = dt.datetime(2015, 1, 1)
 DEFAULT_READINGS_SINCE = dt.datetime(2024, 1, 1)
@@ -80,6 +80,11 @@ def season_header_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_season_header_audit(Landing.at(spark, base_dir))
 
 
+def harvest_totals_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Totals printed in the workbooks against the states that the ingest keeps."""
+    return printed_totals(workbook_rows(Landing.at(spark, base_dir)))
+
+
 # ------------------------------------------------------------------ screening
 
 def build_payload_screen(landing: Landing) -> DataFrame:
@@ -95,6 +100,22 @@ def payload_screen(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_payload_screen(Landing.at(spark, base_dir))
 
 
+def build_api_body_screen(landing: Landing) -> DataFrame:
+    """Every catalog and statistics response with its verdict and number of records."""
+    meta = responses_of(landing, None, ["response_id", "request_id", "fetched_at", "http_status", "body"])
+    ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
+    judged = (meta.filter(F.col("source").isin("stations", "statistics"))
+              .withColumn("_ok", ok).withColumn("_v", judged_body(F.when(ok, F.col("body")))))
+    reason = F.when(~F.col("_ok"), F.lit("status")).otherwise(F.col("_v.reason"))
+    return judged.select("response_id", "request_id", "source", "url", "fetched_at",
+                         reason.isNull().alias("accepted"), reason.alias("reason"), "_v.records")
+
+
+def api_body_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog and statistics responses split into lists of records and rejected bodies."""
+    return build_api_body_screen(Landing.at(spark, base_dir))
+
+
 def build_pending_requests(landing: Landing) -> DataFrame:
     """Requests without a usable response, with attempts and the last status."""
     attempts = (responses_of(landing, None)

@@ -19,28 +19,31 @@ from pyspark.sql import functions as F
 
 from ceres import lookups as L
 from ceres import schemas
-from ceres.functions.domain import (crop_label, crop_name_staged, decade,
-                                    season_year_positional, state_code_trim, state_name,
+from ceres.functions.domain import (crop_label, crop_name_normalize, crop_name_staged, decade,
+                                    season_year_checked, season_year_positional, state_code_trim, state_name,
                                     state_region, yield_rounded)
-from ceres.functions.text import int_prefix
+from ceres.functions.text import int_prefix, is_blank
 from ceres.plans.ingest import (build_ingest_harvest, build_ingest_weather_readings,
-                                build_ingest_weather_stations)
+                                build_ingest_weather_stations, workbook_rows)
 from ceres.sources.landing import Landing
+from ceres.sources.sheets import data_rows, harvest_long
 
 
 # ------------------------------------------------------------------ staging
 
-def stage_production(raw_harvest: DataFrame) -> DataFrame:
+def stage_production(raw_harvest: DataFrame, season_year=season_year_positional,
+                     crop_name=crop_name_staged) -> DataFrame:
     """Yearly production per crop and state in hectares and tonnes.
 
     Keeps positive production, derives the end year by position, the crop by the
     staging prefix rule and the state by trim and upper-case, scales thousands to
-    units and sums (crop variants such as first and second maize merge).
+    units and sums (crop variants such as first and second maize merge).  Other rules for
+    the season and the crop can be given.
     """
     prod = F.col("producao_mil_ton")
     staged = (raw_harvest.filter(prod.isNotNull() & (prod > 0))
-              .select(season_year_positional("safra").alias("year"),
-                      crop_name_staged("produto").alias("crop_name"),
+              .select(season_year("safra").alias("year"),
+                      crop_name("produto").alias("crop_name"),
                       state_code_trim("uf").alias("state_code"),
                       (F.col("area_plantada_mil_ha") * 1000).alias("harvested_area_ha"),
                       (prod * 1000).alias("production_ton")))
@@ -59,6 +62,31 @@ def stg_production(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_stg_production(Landing.at(spark, base_dir))
 
 
+def strict_harvest(landing: Landing) -> DataFrame:
+    """Raw harvest rows in which a state's full name counts as its code."""
+    return harvest_long(workbook_rows(landing), full_names=True)
+
+
+def strict_rejects(landing: Landing) -> DataFrame:
+    """What strict staging keeps aside, with the reason.
+
+    ``invalid_season``: raw harvest rows whose season is not YYYY or YYYY/YY.
+    ``blank_state``: sheet rows that hold values but no state.
+    """
+    seasons = strict_harvest(landing).filter(season_year_checked("safra").isNull())
+    blank = (data_rows(workbook_rows(landing)).filter(is_blank("first_cell"))
+             .filter(F.exists(F.slice("cells", 2, F.greatest(F.size("cells"), F.lit(1))), lambda c: ~is_blank(c))))
+    return (seasons.withColumn("reason", F.lit("invalid_season"))
+            .unionByName(blank.select("response_id", F.col("series").alias("produto"), "sheet", "row_no", "cells",
+                                      F.lit("blank_state").alias("reason")), allowMissingColumns=True))
+
+
+def stg_production_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged production under the strict rules for states, seasons and crops."""
+    valid = strict_harvest(Landing.at(spark, base_dir)).filter(season_year_checked("safra").isNotNull())
+    return stage_production(valid, season_year_checked, crop_name_normalize)
+
+
 def stage_climate(stations: DataFrame, measurements: DataFrame,
                   automatic: str = L.AUTOMATIC_TYPE, manual: str = L.MANUAL_TYPE,
                   active: str = L.ACTIVE_STATUS) -> DataFrame:

@@ -15,9 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal, utc_date
+from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal, ustrip, utc_date
+from ceres.lookups import HISTORY_END, HISTORY_START
 from ceres.operators.latest import latest_per_key
 from ceres.operators.topk import top_rank_with_ties
+from ceres.plans.ingest import build_ingest_weather_stations
 from ceres.sources import readings as R
 from ceres.sources.landing import Landing
 
@@ -317,3 +319,33 @@ def approx_rain_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate rain percentiles per state and year."""
     landing = Landing.at(spark, base_dir)
     return rain_quantiles(build_readings_upsert_latest(landing, ["precip_mm"]), _register(landing))
+
+
+# ------------------------------------------------------------------ backfill
+
+def missing_dates(stations: DataFrame, readings: DataFrame, start: str, end: str) -> DataFrame:
+    """History requests for the dates from ``start`` to ``end`` that each station lacks.
+
+    A run of missing dates lies between two covered ones; the days around the range count as
+    covered.  A station has at most one row per date, so its window stays small.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    codes = stations.select(ustrip("cd_estacao").alias("cd_estacao")).filter("cd_estacao != ''").distinct()
+    covered = (readings.filter(F.col("reading_date").between(first, last))
+               .select(F.col("station_code").alias("cd_estacao"), F.col("reading_date").alias("day")).distinct()
+               .join(codes, "cd_estacao", "left_semi"))
+    edges = codes.select("cd_estacao", F.explode(F.array(F.date_sub(first, 1), F.date_add(last, 1))).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("cd_estacao").orderBy("day"))
+    runs = (covered.unionByName(edges).withColumn("next", following)
+            .withColumn("days", F.datediff("next", "day") - 1).filter("days > 0")
+            .select("cd_estacao", F.date_add("day", 1).cast("string").alias("start_date"),
+                    F.date_sub("next", 1).cast("string").alias("end_date"), "days"))
+    return runs.withColumn("path", F.concat(F.lit("/estacao/historico/"), "start_date", F.lit("/"), "end_date",
+                                            F.lit("/"), "cd_estacao"))
+
+
+def readings_backfill_requests(spark: SparkSession, base_dir: str, start: str = HISTORY_START,
+                               end: str = HISTORY_END) -> DataFrame:
+    """The history requests that fetch only what each station of the catalog still lacks."""
+    landing = Landing.at(spark, base_dir)
+    return missing_dates(build_ingest_weather_stations(landing), delivered_readings(landing), start, end)

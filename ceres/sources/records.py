@@ -8,8 +8,10 @@ failing the whole job.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +50,36 @@ def rejected_bodies(df: DataFrame, keys: Sequence[str], body: str = "body") -> D
             .select(*keep, F.lit("not_json_array").alias("reason")))
 
 
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _judge(body: bytes | None) -> tuple[str | None, int | None]:
+    if body is None:
+        return "empty", None
+    try:
+        text = bytes(body).decode()
+        if not text.strip():
+            return "empty", None
+        value = json.loads(text, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return "not_json", None
+    if not isinstance(value, list) or not all(isinstance(v, dict) for v in value):
+        return "not_records", None
+    return None, len(value)
+
+
+def judged_body(body) -> Column:
+    """Why a body is no JSON list of records ('empty', 'not_json', 'not_records'), else its length.
+
+    Spark's own JSON functions accept cut-off bodies and text after the value.
+    """
+    def judge(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_judge(b) for b in bodies], columns=["reason", "records"]).astype({"records": "Int64"})
+
+    return F.pandas_udf(judge, "reason string, records long")(body)
+
+
 def normalize_stations(records: DataFrame) -> DataFrame:
     """Station records to the 15 typed catalog columns.
 

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from ceres import lookups as L
 from ceres import schemas
-from ceres.functions.domain import is_state_code, state_code_trim
-from ceres.functions.text import first_match, is_blank, parse_decimal
+from ceres.functions.domain import is_state_code, state_code_from_text, state_code_trim, state_region
+from ceres.functions.text import first_match, is_blank, parse_decimal, ustrip
 
 METRIC_SHEETS = [sheet for sheet, _ in L.SHEET_METRICS]
+PRODUCTIVITY_SHEET = 1
+REGIONS = sorted({region.upper() for region in L.REGION_BY_CODE.values()})
+NATION = "BRASIL"
 
 
 def metric_rows(rows: DataFrame) -> DataFrame:
@@ -38,8 +41,13 @@ def data_rows(rows: DataFrame) -> DataFrame:
             .withColumn("first_cell", F.get("cells", F.lit(0))))
 
 
-def state_rows(rows: DataFrame) -> DataFrame:
-    """Data rows whose first cell is a state code; regional subtotals drop out."""
+def state_rows(rows: DataFrame, full_names: bool = False) -> DataFrame:
+    """Data rows whose first cell is a state code; regional subtotals drop out.
+
+    With ``full_names`` a state's full name counts as its code.
+    """
+    if full_names:
+        return data_rows(rows).withColumn("uf", state_code_from_text("first_cell")).filter(is_state_code("uf"))
     return (data_rows(rows).filter(is_state_code("first_cell"))
             .withColumn("uf", state_code_trim("first_cell")))
 
@@ -59,23 +67,27 @@ def season_columns(headers: DataFrame) -> DataFrame:
             .withColumn("safra", first_match("header_text", L.SEASON_PATTERN)))
 
 
-def long_metrics(rows: DataFrame) -> DataFrame:
-    """(response_id, series, sheet, uf, safra, value) per state row and season column.
+def season_cells(picked: DataFrame, rows: DataFrame) -> DataFrame:
+    """``picked`` data rows with one row per season column: column_no, safra and value.
 
     Each data row is joined to its own sheet's header (one row per sheet, broadcast by
     AQE from its measured size; skewed keys are split by AQE's skew join otherwise),
     then the header is exploded: no shuffle of the data rows by column.
     Values parse as dot-decimal numbers, NULL otherwise.
     """
-    states = state_rows(rows).select("response_id", "series", "sheet", "uf", "cells")
-    with_header = states.join(header_rows(rows), ["response_id", "sheet"])
-    exploded = with_header.select("response_id", "series", "sheet", "uf", "cells",
-                                  F.posexplode("header").alias("col_idx", "header_text"))
-    seasons = (exploded.filter(F.col("col_idx") >= 1)
+    with_header = picked.join(header_rows(rows), ["response_id", "sheet"])
+    exploded = with_header.select(*picked.columns, F.posexplode("header").alias("column_no", "header_text"))
+    seasons = (exploded.filter(F.col("column_no") >= 1)
                .withColumn("safra", first_match("header_text", L.SEASON_PATTERN))
                .filter(F.col("safra").isNotNull()))
-    value = parse_decimal(F.try_element_at("cells", F.col("col_idx") + 1), comma_decimal=False)
-    return seasons.select("response_id", "series", "sheet", "uf", "safra", value.alias("value"))
+    value = parse_decimal(F.try_element_at("cells", F.col("column_no") + 1), comma_decimal=False)
+    return seasons.withColumn("value", value).drop("cells", "header_text")
+
+
+def long_metrics(rows: DataFrame, full_names: bool = False) -> DataFrame:
+    """(response_id, series, sheet, uf, safra, value) per state row and season column."""
+    states = state_rows(rows, full_names).select("response_id", "series", "sheet", "uf", "cells")
+    return season_cells(states, rows).drop("column_no")
 
 
 def merge_metrics(long: DataFrame) -> DataFrame:
@@ -99,9 +111,29 @@ def merge_metrics(long: DataFrame) -> DataFrame:
     ).select(*schemas.column_names(schemas.RAW_CROP_HARVEST))
 
 
-def harvest_long(rows: DataFrame) -> DataFrame:
+def harvest_long(rows: DataFrame, full_names: bool = False) -> DataFrame:
     """Decoded sheet rows of accepted workbooks to raw harvest rows."""
-    return merge_metrics(long_metrics(rows))
+    return merge_metrics(long_metrics(rows, full_names))
+
+
+def printed_totals(rows: DataFrame) -> DataFrame:
+    """Printed region and national totals of area and production next to the sum of the states.
+
+    One row per total and season column that holds a number.  Productivity does not add up
+    and is left out.
+    """
+    rows = rows.filter(F.col("sheet") != PRODUCTIVITY_SHEET)
+    region = F.upper(ustrip("first_cell"))
+    totals = data_rows(rows).withColumn("region", region).filter(F.col("region").isin([*REGIONS, NATION]))
+    reported = (season_cells(totals.select("response_id", "sheet", "row_no", "region", "cells"), rows)
+                .filter("value is not null").withColumnRenamed("value", "reported"))
+    states = season_cells(state_rows(rows).select("response_id", "sheet", "uf", "cells"), rows)
+    sums = (states.withColumn("region", F.explode(F.array(F.upper(state_region("uf")), F.lit(NATION))))
+            .groupBy("response_id", "sheet", "column_no", "region").agg(F.sum("value").alias("states_sum")))
+    total = F.coalesce("states_sum", F.lit(0.0))
+    return (reported.join(sums, ["response_id", "sheet", "column_no", "region"], "left")
+            .select("response_id", "sheet", "row_no", "column_no", "region", "safra", "reported",
+                    total.alias("states_sum"), F.round(F.col("reported") - total, 6).alias("diff")))
 
 
 def header_audit(rows: DataFrame) -> DataFrame:
