@@ -11,6 +11,7 @@ not a large group.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ceres.llm.groups import in_cells
 from ceres.llm.run_index import long_matches
 from ceres.llm.shingles import _BASE, _INVERSE, SLICE_BYTES, _powers, mixed
-from ceres.session import checkpoint_dir
+from ceres.session import scratch_path
 
 GRAM = 24
 SHARD_ROWS = 1_000
@@ -78,7 +79,6 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
     A byte is in a range if a string of ``length`` bytes that covers it also starts anywhere
     else, in the same text or another row.  ``ranges`` holds ascending starts and stops in turn.
     """
-    checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("id"))
 
     def anchored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,7 +107,10 @@ def repeated_ranges(docs: DataFrame, length: int = 200) -> DataFrame:
             return [(p["gram"], p["own"], raw[p["at"]:p["at"] + p["size"]]) for p in places]
         return pd.Series([cut(t, p) for t, p in zip(text, places)])
 
-    found = texts.filter("text is not null").select("id", "text").mapInPandas(anchored, "id long, at int, size int, gram long, own long")
+    # read twice below, and dear to find
+    schema, folder = "id long, at int, size int, gram long, own long", scratch_path(docs.sparkSession, f"anchors-{uuid.uuid4()}")
+    texts.filter("text is not null").select("id", "text").mapInPandas(anchored, schema).write.parquet(folder)
+    found = docs.sparkSession.read.schema(schema).parquet(folder)
     often = found.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
     kept = found.join(often, "gram").groupBy("gram", "own", "id", "at", "size").agg(F.count("*").alias("n")).checkpoint()
     kinds = kept.groupBy("gram", "own").agg(F.sum("n").alias("n"), F.min(F.struct("id", "at", "size")).alias("one"))
