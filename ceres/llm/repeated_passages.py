@@ -1,8 +1,9 @@
 """Removing long passages that occur more than once anywhere in a corpus.
 
 Strings of ``length`` bytes are looked up in run-length indexes (see ``run_index``) that
-together cover all candidates.  Every string has an anchor, the ``GRAM`` bytes in it with the
-smallest hash.  Equal strings have equal anchors at the same place, so only anchors that occur
+together cover all candidates.  Every string has an anchor: of all parts a third as long, the one
+with the smallest hash.  Shorter anchors would bring more unlike texts together, longer ones
+would be more in number.  Equal strings have equal anchors at the same place, so only anchors that occur
 more than once matter, each with the stretch of text whose strings it anchors.  Equal stretches
 are repeats as they stand and are kept once; different ones with one anchor meet in one index.  Passages found in very many documents thus cost an aggregate,
 not a large group.
@@ -24,22 +25,22 @@ from ceres.llm.run_index import long_matches
 from ceres.llm.shingles import _BASE, _INVERSE, SLICE_BYTES, _powers, mixed
 from ceres.session import scratch_path
 
-GRAM = 24
 SHARD_ROWS = 1_000
 _PLACE = np.uint64((1 << 32) - 1)
 
 
 def anchors(raw: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """The stretches whose strings share an anchor: (text, start, size, anchor hash, own hash)."""
+    part = -(-length // 3)
     data = np.frombuffer(b"".join(raw) + b"\0" * length, dtype=np.uint8)
     ends = np.cumsum([len(r) for r in raw])
     begins = ends - [len(r) for r in raw]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _powers(_BASE, len(data)), dtype=np.uint64)])
     back = _powers(_INVERSE, len(data))
-    grams = mixed((sums[GRAM:] - sums[:-GRAM]) * back[:len(data) - GRAM + 1])
+    grams = mixed((sums[part:] - sums[:-part]) * back[:len(data) - part + 1])
     # the smallest hash in each string, of equal ones the first
     least = grams & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
-    reach, window = 1, length - GRAM + 1
+    reach, window = 1, length - part + 1
     while reach < window:
         step = min(reach, window - reach)
         least = np.minimum(least[:-step], least[step:])
