@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ceres.functions.text import is_blank, is_decimal_literal, parse_date_text, parse_decimal, ustrip, utc_date
@@ -61,15 +61,19 @@ def readings_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 EXACT_RAIN = "decimal(28,10)"
 
 
-def daily_rain(current: DataFrame) -> DataFrame:
-    """Daily rain per station: sum, count and maximum of the non-null hourly values."""
+def rain_totals() -> list[Column]:
+    """Aggregates over hourly rain: sum, count and maximum of the non-null values."""
     exact = F.col("precip_mm").try_cast(EXACT_RAIN)
     held = F.coalesce(exact.cast("double") == F.col("precip_mm"), F.lit(False))
-    rain = current.filter(F.col("precip_mm").isNotNull())
-    return rain.groupBy("station_code", "reading_date").agg(
-        (F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0))
-         + F.coalesce(F.sum(F.when(~held, F.col("precip_mm"))), F.lit(0.0))).alias("rain_mm"),
-        F.count(F.lit(1)).alias("hours"), F.max("precip_mm").alias("max_hour_mm"))
+    return [(F.coalesce(F.sum(F.when(held, exact)).cast("double"), F.lit(0.0))
+             + F.coalesce(F.sum(F.when(~held, F.col("precip_mm"))), F.lit(0.0))).alias("rain_mm"),
+            F.count("precip_mm").alias("hours"), F.max("precip_mm").alias("max_hour_mm")]
+
+
+def daily_rain(current: DataFrame) -> DataFrame:
+    """Daily rain per station, for days with at least one non-null hourly value."""
+    return (current.filter(F.col("precip_mm").isNotNull())
+            .groupBy("station_code", "reading_date").agg(*rain_totals()))
 
 
 def build_station_daily_rain(landing: Landing) -> DataFrame:

@@ -4,38 +4,36 @@
   (response_id, pos) exactly once across restarts (file sink + checkpoint, and a
   watermark-bounded de-duplication: copies of a record land at the same instant).
 * :func:`readings_stream_daily_rain` keeps daily station rain current as revisions
-  land, with a custom stateful operator per (station, day) holding the latest
-  revision of each of its hours; late records are never dropped.
+  land: the state holds the latest revision of each hour of a day, and late records
+  are never dropped.
 * :func:`readings_stream_late_drop` sums hourly rain per state in event-time
   windows with a lateness limit; readings landing after their window closed are
   dropped by the watermark.
 
-Each function runs the stream to the end of the landed data and returns the sink
-read back as a DataFrame.  Pass ``out_dir`` to resume an earlier run from its
-checkpoint; by default each call uses a fresh folder under the session's
-checkpoint folder.
+Each function streams the landed table in the order of arrival (see :func:`replay`) and
+returns the sink read back as a DataFrame.  Pass ``out_dir`` to resume an earlier run from
+its checkpoint; by default each call uses a fresh folder under the session's checkpoint
+folder.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from ceres.operators.latest import latest_per_key
+from ceres.plans.readings import rain_totals
 from ceres.session import checkpoint_dir
 from ceres.sources.landing import Landing, table_path
-from ceres.sources.readings import history_responses, parse_readings, raw_measurements
-from ceres.streaming.replay import register
+from ceres.sources.readings import READING_ORDER, history_responses, parse_readings, raw_measurements
+from ceres.tables import versions
 
 DEFAULT_STEP_SECONDS = 180 * 86400
-# Daily sums are exact to the micro-millimetre, as in the batch daily rain.
-MICRO = Decimal("0.000001")
 
 
 def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -44,29 +42,39 @@ def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def reading_stream(spark: SparkSession, base_dir: str,
-                   step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
-    """Landed reading records of status-200 history responses, as a stream in
-    arrival order (static response metadata is semi-joined to each micro-batch)."""
-    register(spark)
-    path = table_path(base_dir, "weather_readings")
+def reading_stream(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
+    """Reading records of status-200 history responses, from the files that
+    :func:`replay` adds to ``run`` (static response metadata is semi-joined)."""
+    schema = spark.read.parquet(table_path(base_dir, "weather_readings")).schema
     ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False).select("response_id")
-    # Arrival-time bounds of what has landed, by a distributed min/max over one column.
-    lo, hi = spark.read.parquet(path).agg(
-        F.min(F.unix_micros("ingested_at")), F.max(F.unix_micros("ingested_at"))).first()
-    reader = (spark.readStream.format("landing_replay").option("path", path)
-              .option("step_seconds", str(step_seconds)))
-    if lo is not None:
-        reader = reader.option("start_micros", str(lo)).option("end_micros", str(hi))
-    stream = reader.load()
-    return stream.join(ok, "response_id", "left_semi")
+    return (spark.readStream.schema(schema).parquet(os.path.join(run, "arrivals", "*"))
+            .join(ok, "response_id", "left_semi"))
 
 
-def _drain(query) -> None:
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+def replay(writer: DataStreamWriter, spark: SparkSession, base_dir: str, run: str, step_seconds: int) -> None:
+    """Run the stream over the landed table, one step of arrival time after the other.
+
+    Each step's rows are copied to a folder named for its last instant, and the stream then
+    takes what is new.  A later call first finishes what a stopped one left, then goes on
+    with the rows that landed after the last complete folder.
+    """
+    writer, folder = writer.trigger(availableNow=True), os.path.join(run, "arrivals")
+    table = spark.read.parquet(table_path(base_dir, "weather_readings"))
+    landed = versions(spark, folder)
+    if landed:
+        writer.start().awaitTermination()
+        table = table.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(landed[-1])))
+    micros = F.unix_micros("ingested_at")
+    first, last = table.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        ends = [] if landed else [0]  # an empty table still makes an empty result
+    else:
+        ends = [*range(first + step_seconds * 1_000_000, last, step_seconds * 1_000_000), last]
+    for after, end in zip([(first or 0) - 1, *ends], ends):
+        (table.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(after)))
+         .filter(F.col("ingested_at") <= F.timestamp_micros(F.lit(end)))
+         .write.mode("overwrite").parquet(os.path.join(folder, f"v={end}")))
+        writer.start().awaitTermination()
 
 
 # ------------------------------------------------------------------ ingest
@@ -82,14 +90,14 @@ def readings_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
                            step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
     """Append readings to the raw measurement table as they land, exactly once."""
     run = _run_dir(spark, "readings_stream_ingest", out_dir)
-    records = (reading_stream(spark, base_dir, step_seconds)
+    records = (reading_stream(spark, base_dir, run)
                .withWatermark("ingested_at", "1 hour")
                .dropDuplicatesWithinWatermark(["response_id", "pos"]))
     rows = raw_measurements(records, with_ids=True)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", os.path.join(run, "_checkpoint"))
-             .start(os.path.join(run, "table")))
-    _drain(query)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", os.path.join(run, "_checkpoint"))
+              .option("path", os.path.join(run, "table")))
+    replay(writer, spark, base_dir, run, step_seconds)
     return spark.read.schema(INGEST_SCHEMA).parquet(os.path.join(run, "table"))
 
 
@@ -98,33 +106,6 @@ def readings_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
 DAY_KEY = ["station_code", "reading_date"]
 DAILY_SCHEMA = ("station_code string, reading_date date, rain_mm double, hours long, "
                 "max_hour_mm double")
-STATE_SCHEMA = ("hour array<int>, t array<long>, rid array<long>, pos array<int>, "
-                "rain array<double>")
-
-
-def _update_day(key, batches, state):
-    """Merge new hourly revisions of one station-day into its state; emit the day."""
-    if state.exists:
-        hour, t, rid, pos, rain = state.get
-        best = {h: (a, b, c, r) for h, a, b, c, r in zip(hour, t, rid, pos, rain)}
-    else:
-        best = {}
-    for pdf in batches:
-        for h, a, b, c, r in zip(pdf["reading_hour"], pdf["_t"], pdf["response_id"],
-                                 pdf["pos"], pdf["precip_mm"]):
-            h, a, b, c = int(h), int(a), int(b), int(c)
-            r = None if pd.isna(r) else float(r)
-            if h not in best or (a, b, c) > best[h][:3]:
-                best[h] = (a, b, c, r)
-    hours = sorted(best)
-    state.update((hours, [best[h][0] for h in hours], [best[h][1] for h in hours],
-                  [best[h][2] for h in hours], [best[h][3] for h in hours]))
-    values = [best[h][3] for h in hours if best[h][3] is not None]
-    yield pd.DataFrame({
-        "station_code": [key[0]], "reading_date": [key[1]],
-        "rain_mm": [float(sum(Decimal(v).quantize(MICRO) for v in values)) if values else None],
-        "hours": [len(values)],
-        "max_hour_mm": [max(values) if values else None]})
 
 
 def readings_stream_daily_rain(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -135,33 +116,28 @@ def readings_stream_daily_rain(spark: SparkSession, base_dir: str, out_dir: str
     folder (a rerun of a batch overwrites the same folder), and readers take the newest
     emitted row per day, dropping days left without any rain value.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     run = _run_dir(spark, "readings_stream_daily_rain", out_dir)
-    parsed = parse_readings(reading_stream(spark, base_dir, step_seconds)).select(
-        *DAY_KEY, "reading_hour", "precip_mm", "response_id", "pos",
-        F.unix_micros("ingested_at").alias("_t"))
-    days = parsed.groupBy(*DAY_KEY).applyInPandasWithState(
-        _update_day, DAILY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    latest = [F.max(F.when(F.col("reading_hour") == hour, F.struct(*READING_ORDER, "precip_mm")))
+              for hour in range(24)]
+    days = (parse_readings(reading_stream(spark, base_dir, run))
+            .groupBy(*DAY_KEY).agg(F.array(*latest).alias("latest")))
     table = os.path.join(run, "emitted")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (batch.select(*DAY_KEY, F.explode("latest").alias("hour")).select(*DAY_KEY, "hour.precip_mm")
+         .groupBy(*DAY_KEY).agg(*rain_totals()).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}")))
 
-    query = (days.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", os.path.join(run, "_checkpoint")).start())
-    _drain(query)
+    writer = (days.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", os.path.join(run, "_checkpoint")))
+    replay(writer, spark, base_dir, run, step_seconds)
     return current_daily(spark, table)
 
 
 def current_daily(spark: SparkSession, table: str) -> DataFrame:
     """The newest emitted row of every station-day, without days lacking rain values."""
     schema = T.StructType.fromDDL(DAILY_SCHEMA + ", batch_id long")
-    try:
-        emitted = spark.read.schema(schema).parquet(os.path.join(table, "batch=*"))
-    except Exception:
-        return spark.createDataFrame([], T.StructType.fromDDL(DAILY_SCHEMA))
+    emitted = spark.read.schema(schema).parquet(os.path.join(table, "batch=*"))
     latest = latest_per_key(emitted, DAY_KEY, ["batch_id"],
                             ["rain_mm", "hours", "max_hour_mm"])
     return latest.filter(F.col("hours") > 0).select(*DAY_KEY, "rain_mm", "hours", "max_hour_mm")
@@ -176,7 +152,8 @@ def readings_stream_late_drop(spark: SparkSession, base_dir: str, out_dir: str |
 
     Event time is the reading's date and hour (UTC).  A window's row is emitted once
     the watermark (latest event time seen minus ``lateness``) passes its end; readings
-    for windows already closed are dropped.  Stations are mapped to states through
+    for windows already closed are dropped.  Of an hour delivered several times before that,
+    the latest revision counts.  Stations are mapped to states through
     the current station register (a static side of the stream join).
     """
     from ceres.plans.stations import build_station_catalog_current
@@ -184,19 +161,22 @@ def readings_stream_late_drop(spark: SparkSession, base_dir: str, out_dir: str |
     run = _run_dir(spark, "readings_stream_late_drop", out_dir)
     register_df = (build_station_catalog_current(Landing.at(spark, base_dir))
                    .filter(F.col("state_code").isNotNull()).select("station_code", "state_code"))
-    parsed = parse_readings(reading_stream(spark, base_dir, step_seconds))
+    parsed = parse_readings(reading_stream(spark, base_dir, run))
     event = F.timestamp_seconds(F.unix_timestamp(F.col("reading_date").cast("timestamp"))
                                 + F.col("reading_hour") * 3600)
     rows = (parsed.withColumn("event_time", event).join(register_df, "station_code")
             .withWatermark("event_time", lateness))
-    hourly = (rows.groupBy(F.window("event_time", "1 hour"), "state_code")
+    latest = (rows.groupBy(F.window("event_time", "1 hour"), "station_code", "state_code")
+              .agg(F.max(F.struct(*READING_ORDER, "precip_mm")).alias("latest"))
+              .select(F.window_time("window").alias("event_time"), "state_code", "latest.precip_mm"))
+    hourly = (latest.groupBy(F.window("event_time", "1 hour"), "state_code")
               .agg(F.sum("precip_mm").alias("rain_mm"), F.count("precip_mm").alias("readings")))
     out = hourly.select("state_code", F.col("window.start").alias("window_start"),
                         F.col("window.end").alias("window_end"), "rain_mm", "readings")
-    query = (out.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", os.path.join(run, "_checkpoint"))
-             .start(os.path.join(run, "table")))
-    _drain(query)
+    writer = (out.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", os.path.join(run, "_checkpoint"))
+              .option("path", os.path.join(run, "table")))
+    replay(writer, spark, base_dir, run, step_seconds)
     schema = ("state_code string, window_start timestamp, window_end timestamp, rain_mm double, "
               "readings long")
     return spark.read.schema(schema).parquet(os.path.join(run, "table"))

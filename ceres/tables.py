@@ -71,7 +71,8 @@ def read(spark: SparkSession, path: str, schema: T.StructType | None = None) ->
 
 # ------------------------------------------------------------------ versioned tables
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the complete versions, ascending."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -87,10 +88,10 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 def current_version(spark: SparkSession, path: str, schema: T.StructType | None = None
                     ) -> DataFrame | None:
     """The newest complete version of a versioned table, or None if there is none."""
-    versions = _versions(spark, path)
-    if not versions:
+    numbers = versions(spark, path)
+    if not numbers:
         return None
-    return read(spark, os.path.join(path, f"v={versions[-1]}"), schema)
+    return read(spark, os.path.join(path, f"v={numbers[-1]}"), schema)
 
 
 def write_version(df: DataFrame, path: str, only_if_changed: bool = True) -> bool:
@@ -100,17 +101,17 @@ def write_version(df: DataFrame, path: str, only_if_changed: bool = True) -> boo
     version (as multisets), so reruns on the same input leave the table as it is.
     """
     spark = df.sparkSession
-    versions = _versions(spark, path)
+    numbers = versions(spark, path)
     checkpoint_dir(spark)
     staged = df.checkpoint()
-    if versions and only_if_changed:
-        current = read(spark, os.path.join(path, f"v={versions[-1]}"), staged.schema)
+    if numbers and only_if_changed:
+        current = read(spark, os.path.join(path, f"v={numbers[-1]}"), staged.schema)
         cols = staged.columns
         same = (staged.select(*cols).exceptAll(current.select(*cols)).isEmpty()
                 and current.select(*cols).exceptAll(staged.select(*cols)).isEmpty())
         if same:
             return False
-    nxt = (versions[-1] + 1) if versions else 1
+    nxt = (numbers[-1] + 1) if numbers else 1
     staged.write.mode("errorifexists").parquet(os.path.join(path, f"v={nxt}"))
     return True
 

@@ -105,6 +105,27 @@ def test_streams_match_batch(spark, tmp_dir):
     batch = RD.station_daily_rain(spark, src).collect()
     assert sorted(tuple(r) for r in daily) == sorted(tuple(r) for r in batch)
     assert [(r.rain_mm, r.hours) for r in daily] == [(5.5, 2)]
-    late = S.readings_stream_late_drop(spark, src, out_dir=os.path.join(tmp_dir, "l"),
-                                       step_seconds=86400).collect()
-    assert all(r.state_code == "SP" for r in late)
+
+
+def test_late_drop_counts_an_hour_once(spark, tmp_dir):
+    # made-up readings: one hour delivered three times at one instant, then much later hours that
+    # close its window, then a reading of the closed hour
+    b = LandingBuilder()
+    b.response(b.request("stations", "https://w.example/estacoes/T"), ts(0),
+               body=[{"CD_ESTACAO": "A1", "SG_ESTADO": "SP", "TP_ESTACAO": "T"}])
+    first, second, third = (b.response(b.request("history", f"https://w.example/historico/{i}/A1", "A1"), ts(i))
+                            for i in (1, 3, 5))
+    for pos in range(3):
+        b.reading(first, pos, "A1", "2023-01-01", "0000", "5", ts(1))
+    b.reading(second, 0, "A1", "2023-01-02", "0000", "1", ts(3))
+    b.reading(third, 0, "A1", "2023-01-01", "0000", "9", ts(5))
+    src, run = b.write(spark, os.path.join(tmp_dir, "landing")), os.path.join(tmp_dir, "late")
+    for _ in range(2):  # a restart reads nothing again
+        late = S.readings_stream_late_drop(spark, src, out_dir=run, step_seconds=86400).collect()
+        assert [(r.state_code, r.window_start.day, r.rain_mm, r.readings) for r in late] == [("SP", 1, 5.0, 1)]
+
+
+def test_streams_over_an_empty_table(spark, tmp_dir):
+    src = landing_folder(spark, os.path.join(tmp_dir, "landing"), with_readings=False)
+    for stream in (S.readings_stream_ingest, S.readings_stream_daily_rain, S.readings_stream_late_drop):
+        assert stream(spark, src).count() == 0
