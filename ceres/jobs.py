@@ -235,9 +235,9 @@ def merge_readings_job(spark: SparkSession, base_dir: str, warehouse: str) -> bo
 
 def merge_station_register_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
     """Merge the newest catalog record of every station into ``station_register``."""
-    new = ST.build_station_catalog_current(Landing.at(spark, base_dir))
+    new = ST.register(ST.catalog_observations(Landing.at(spark, base_dir)), ["response_id", "pos"])
     return merge_latest(new, TB.table_dir(warehouse, STAGING, "station_register"),
-                        ["station_code"], ["seen_at"])
+                        ["station_code"], ["seen_at", "response_id", "pos"])
 
 
 def merge_station_history_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:

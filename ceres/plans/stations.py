@@ -9,6 +9,8 @@ and never pair every station with every other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def catalog_observations(landing: Landing) -> DataFrame:
             .filter(F.col("station_code").isNotNull() & (F.col("station_code") != "")))
 
 
-def register(observations: DataFrame) -> DataFrame:
+def register(observations: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The newest observation of every station, cleaned."""
     latest = latest_per_key(observations, ["station_code"], OBS_ORDER,
                             ["SG_ESTADO", "TP_ESTACAO", "CD_SITUACAO", "VL_LATITUDE",
@@ -44,7 +46,7 @@ def register(observations: DataFrame) -> DataFrame:
         parse_decimal("VL_LATITUDE").alias("latitude"),
         parse_decimal("VL_LONGITUDE").alias("longitude"),
         F.col("DT_INICIO_OPERACAO").alias("start_date"),
-        F.col("DT_FIM_OPERACAO").alias("end_date"), F.col("fetched_at").alias("seen_at"))
+        F.col("DT_FIM_OPERACAO").alias("end_date"), F.col("fetched_at").alias("seen_at"), *extra)
 
 
 def build_station_catalog_current(landing: Landing) -> DataFrame:

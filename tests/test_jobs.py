@@ -91,6 +91,18 @@ def test_merges_are_idempotent(spark, tmp_dir):
     assert jobs.merge_harvest_series_job(spark, src, wh) is False
 
 
+def test_register_merge_settles_equal_times_by_position(spark, tmp_dir):
+    wh = os.path.join(tmp_dir, "warehouse")
+    for name, states in (("a", ["SP"]), ("b", ["SP", "AC"])):  # the later record sorts first by its values
+        b = LandingBuilder()
+        b.response(b.request("stations", "https://w.example/estacoes/T"), ts(0),
+                   body=[{"CD_ESTACAO": "A1", "SG_ESTADO": s, "TP_ESTACAO": "T"} for s in states])
+        src = b.write(spark, os.path.join(tmp_dir, name))
+        jobs.merge_station_register_job(spark, src, wh)
+    current = TB.current_version(spark, os.path.join(wh, "staging", "station_register")).collect()
+    assert [(r.station_code, r.state_code, r.pos) for r in current] == [("A1", "AC", 1)]
+
+
 def test_streams_match_batch(spark, tmp_dir):
     src = landing_folder(spark, os.path.join(tmp_dir, "landing"))
     run = os.path.join(tmp_dir, "stream")
