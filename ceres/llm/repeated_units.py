@@ -2,7 +2,9 @@
 
 Texts are cut into units at their own marks, so a shared passage gives the same units wherever
 it stands.  Equal units have equal digests once case, punctuation and spacing are levelled; the
-earliest occurrence of a digest stays and all others go.
+earliest occurrence of a digest stays and all others go.  Lines are units whatever their length.
+Short sentences inside a line count together with their neighbours, so that "Yes." or the "Dr." of
+a name stays where only that repeats.
 """
 
 from __future__ import annotations
@@ -16,36 +18,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-MIN_CHARS = 25  # letters and digits; shorter units, such as a heading or "Yes.", repeat by chance
+MIN_CHARS = 25  # letters and digits; a shorter sentence inside a line repeats by chance
 
 _END = re.compile(r"(?:[.!?]+(?=\s)|[。！？]|\n)\s*")
 _NOISE = re.compile(r"[\W_]+")
 
 
 def units(text: str, min_chars: int = MIN_CHARS) -> Iterator[tuple[int, int, str]]:
-    """(start, stop, levelled text) of the units of at least ``min_chars`` characters.
+    """(start, stop, levelled text) of the units of a text, by place.
 
-    A line's end always ends a unit.  The end of a sentence does only if that sentence is long
-    enough by itself; a shorter one belongs to the unit that follows.  Whether a mark ends a unit thus
-    depends on the sentence before it alone, not on where the passage was put.
+    Units are all sentences of at least ``min_chars`` characters and all lines that are shorter than
+    that.  A shorter sentence of a longer line makes two units, which may overlap others: with as
+    many of the sentences after it as give ``min_chars`` characters, and with as many before it.  A run of short
+    sentences thus has the same units wherever it was put.
     """
-    start, held, last = 0, "", 0
+    line, last = [], 0
     for stop in [*(m.end() for m in _END.finditer(text)), len(text)]:
-        sentence = _NOISE.sub("", text[last:stop].casefold())
-        held += sentence
-        if len(sentence) >= min_chars or stop == len(text) or "\n" in text[last:stop]:
-            if len(held) >= min_chars:
-                yield start, stop, held
-            start, held = stop, ""
+        sentence = text[last:stop]
+        line.append((last, stop, _NOISE.sub("", sentence.casefold())))
+        if stop == len(text) or "\n" in sentence:
+            if len(line) == 1 and len(line[0][2]) >= min_chars:
+                yield line[0]
+            else:
+                yield from _line_units(text, line, min_chars)
+            line = []
         last = stop
 
 
+def _line_units(text: str, line: list[tuple[int, int, str]], min_chars: int) -> Iterator[tuple[int, int, str]]:
+    sizes = [len(s) for *_, s in line]
+    if sum(sizes) < min_chars:
+        start, stop = line[0][0], line[-1][1]
+        # a line of marks alone, such as a rule, is known by its marks
+        unit = " ".join(s for *_, s in line if s) or "".join(text[start:stop].split())
+        if unit:
+            yield start, stop, unit
+        return
+    runs = set()
+    for i, size in enumerate(sizes):
+        for step, end in ((1, len(line)), (-1, -1)):
+            j, held = i, size
+            while held < min_chars and j + step != end:
+                j += step
+                held += sizes[j]
+            if held >= min_chars:
+                runs.add((min(i, j), max(i, j)))
+    for i, j in sorted(runs):
+        # the space keeps sentences apart: equal units have equal sentences, so each one's first occurrence stays
+        yield line[i][0], line[j][1], " ".join(s for *_, s in line[i:j + 1])
+
+
 def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(id, removed): the units to remove from each text, by ``id``, the hash of doc_id and text.
 
     ``removed`` holds (start, stop, first_doc_id) in text order: places in the original text, in
-    code points, and the document that keeps the unit.  Occurrences are ranked by doc_id (null last), then
-    ``id``, then place.
+    code points, and the first document that has the unit.  Where units overlap, the later one begins where the
+    earlier one stops.  Occurrences are ranked by doc_id (null last), then ``id``, then place.
     """
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -63,7 +91,12 @@ def repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
               .filter("n > 1").select("digest", "first"))
     later = found.join(firsts, "digest").filter(F.struct("rank", "id", "start") != F.col("first"))
     owner = F.when(F.col("first.rank") != last, F.col("first.rank")).alias("first_doc_id")
-    return later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "stop", owner))).alias("removed"))
+    spans = later.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "stop", owner))).alias("removed"))
+    # no unit lies inside the one before it, so its neighbour's stop is all a span need know
+    apart = F.transform("removed", lambda s, i: F.struct(
+        F.greatest(s["start"], F.get("removed", i - 1)["stop"]).alias("start"), s["stop"].alias("stop"),
+        s["first_doc_id"].alias("first_doc_id")))
+    return spans.select("id", F.filter(apart, lambda s: s["start"] < s["stop"]).alias("removed"))
 
 
 def without_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
