@@ -6,7 +6,9 @@ its children's; equal roots mean equal texts, and where roots differ the differi
 lead to the edited clauses.
 
 A fingerprint is written as the root's digest, ``:``, and the clauses' short digests, with
-``/`` between paragraphs and ``|`` between sections.
+``/`` between paragraphs and ``|`` between sections.  Short texts have few clauses, so theirs
+ends with ``;`` and the short digests of their words.  Two short texts are compared by words, all
+other pairs by clauses, which every fingerprint has.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHORT = 6  # hexadecimal digits of a clause's digest
-FEW_CHARS = 400  # texts up to this length have words for clauses
+FEW_CHARS = 400  # texts up to this length have digests of their words too
 
 _SECTION = re.compile(r".+?(?:\n\s*\n|\Z)", re.S)
 _PARAGRAPH = re.compile(r"[^\n]*\n+|[^\n]+")
@@ -36,30 +38,46 @@ def _digest(parts: list[str]) -> str:
 
 def fingerprint(text: str) -> str:
     """The fingerprint of a whole text; the empty text has a root without clauses."""
-    clause = _WORD if len(text) <= FEW_CHARS else _CLAUSE
-    tree = [[[_digest([c]) for c in clause.findall(p)] for p in _PARAGRAPH.findall(s)]
+    tree = [[[_digest([c]) for c in _CLAUSE.findall(p)] for p in _PARAGRAPH.findall(s)]
             for s in _SECTION.findall(text)]
     root = _digest([_digest([_digest(p) for p in s]) for s in tree])
-    return root + ":" + "|".join("/".join("".join(c[:SHORT] for c in p) for p in s) for s in tree)
+    by_word = ";" + "".join(_digest([w])[:SHORT] for w in _WORD.findall(text)) if len(text) <= FEW_CHARS else ""
+    return root + ":" + "|".join("/".join("".join(c[:SHORT] for c in p) for p in s) for s in tree) + by_word
+
+
+def _leaves(digests: str) -> list[str]:
+    return [digests[i:i + SHORT] for i in range(0, len(digests), SHORT)]
+
+
+def _branches(mark: str) -> str:
+    return mark.partition(":")[2].partition(";")[0]
 
 
 def clauses(mark: str) -> list[str]:
     """The clause digests of a fingerprint in text order."""
-    leaves = re.sub("[/|]", "", mark.partition(":")[2])
-    return [leaves[i:i + SHORT] for i in range(0, len(leaves), SHORT)]
+    return _leaves(re.sub("[/|]", "", _branches(mark)))
+
+
+def words(mark: str) -> list[str]:
+    """The word digests of a short text's fingerprint in text order."""
+    return _leaves(mark.partition(";")[2])
 
 
 def likeness(a: str, b: str) -> float:
-    """Common clauses over the clauses of the longer text; 1 for equal roots."""
+    """Common leaves over the leaves of the text that has more; 1 for equal texts.
+
+    Leaves are the words of two short texts, and the clauses of any other two.
+    """
     if a == b:
         return 1.0
-    left, right = clauses(a), clauses(b)
+    leaves = words if ";" in a and ";" in b else clauses
+    left, right = leaves(a), leaves(b)
     return (Counter(left) & Counter(right)).total() / max(len(left), len(right), 1)
 
 
 def changed_clauses(a: str, b: str) -> list[tuple[int, int]]:
     """(section, paragraph) of every branch of ``b`` that ``a`` does not have at that place."""
-    old, new = ([s.split("/") for s in m.partition(":")[2].split("|")] for m in (a, b))
+    old, new = ([s.split("/") for s in _branches(m).split("|")] for m in (a, b))
     return [(i, j) for i, section in enumerate(new) for j, paragraph in enumerate(section)
             if i >= len(old) or j >= len(old[i]) or old[i][j] != paragraph]
 

@@ -5,7 +5,7 @@ import hashlib
 import pytest
 from odd_rows import SCHEMA, documents, odd_documents, prose
 
-from ceres.llm.fingerprints import changed_clauses, fingerprint, fingerprint_edits, likeness
+from ceres.llm.fingerprints import FEW_CHARS, changed_clauses, fingerprint, fingerprint_edits, likeness
 
 
 def test_roots_tell_texts_apart_and_branches_locate_the_edit():
@@ -17,6 +17,15 @@ def test_roots_tell_texts_apart_and_branches_locate_the_edit():
     assert likeness(fingerprint(text), fingerprint("")) == 0
 
 
+def test_texts_of_about_the_short_length_are_alike():
+    text = ", ".join(prose(i, 5) for i in range(1, 40))
+    for a, b in ((FEW_CHARS - 5, FEW_CHARS + 5), (FEW_CHARS, FEW_CHARS + 1), (FEW_CHARS * 3 // 4, FEW_CHARS + 1)):
+        short, long = fingerprint(text[:a]), fingerprint(text[:b])
+        assert likeness(short, long) == likeness(long, short) > 0.6
+        assert changed_clauses(short, long) == [(0, 0)]
+    assert likeness(fingerprint("one two three four"), fingerprint("one two three five")) == 0.75
+
+
 @pytest.mark.parametrize("partitions", ["1", "8", "50"])
 def test_edits_take_the_next_document(spark, partitions):
     docs = documents(spark, [prose(i + 1, 3 + i * 5 % 90) for i in range(30)] + [None])
