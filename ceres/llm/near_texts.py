@@ -73,8 +73,13 @@ def near_texts(docs: DataFrame, similarity: float = 0.8, seed: int = 3) -> DataF
     component the row with the smallest id is kept.  Words are runs of characters other than
     ASCII white space.  Shorter texts are one shingle; texts without words (null, empty, white
     space) link with nothing and are all kept, as are rows without an id.  Rows that share an id
-    share its component; of identical rows each counts as a link.
+    but not the text have components of their own; of identical rows each counts as a link.
     """
+    return _judged(docs, similarity, seed).drop("text_hash")
+
+
+def _judged(docs: DataFrame, similarity: float, seed: int = 3) -> DataFrame:
+    """``near_texts`` with ``text_hash``, which tells apart texts that share an id."""
     spark = docs.sparkSession
     checkpoint_dir(spark)
     seeds, depth = multipliers(TREES * DEPTH, seed), prefix_length(similarity)
@@ -117,9 +122,10 @@ def near_texts(docs: DataFrame, similarity: float = 0.8, seed: int = 3) -> DataF
     found = (members.join(sets, "id").groupBy("class", "low", "high")
              .applyInPandas(linked, "id long, links long, label long").checkpoint())
     known = link_counts(texts, found)
-    return (rows.select("doc_id", F.when(F.expr("mark is not null and doc_id is not null"), F.col("id")).alias("id"))
+    return (rows.select("doc_id", F.col("id").alias("text_hash"),
+                        F.when(F.expr("mark is not null and doc_id is not null"), F.col("id")).alias("id"))
             .join(known, "id", "left")
-            .select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"),
+            .select("doc_id", "text_hash", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -131,8 +137,9 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row of each near-duplicate component; see ``near_texts``."""
-    found = near_texts(docs, similarity).checkpoint()
-    stay = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    found = _judged(docs, similarity).checkpoint()
+    gone = found.filter("not kept").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
+    stay = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
     again = found.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
     return (stay.join(again, "doc_id", "left_anti")
             .unionByName(stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -46,6 +46,12 @@ def test_texts_against_brute_force(spark, monkeypatch, cell):
     assert sorted(tuple(r) for r in rows) == expected
 
 
+def test_a_near_copy_does_not_take_another_text_of_its_id_along(spark):
+    rows = [(1, prose(1, 60)), (5, prose(1, 60) + " end"), (5, prose(2, 60)), (6, prose(3, 60))]
+    left = near_texts.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [rows[0], *rows[2:]]
+
+
 def test_odd_texts(spark):
     rows = near_texts.near_texts(odd_documents(spark)).collect()
     assert len(rows) == 11
