@@ -1,10 +1,9 @@
-"""Similarity join of texts on word shingles: an LSH forest, then exact Jaccard similarity.
+"""Similarity join of texts on word shingles: MinHash banding, then exact Jaccard similarity.
 
-Every text has a MinHash signature, dealt to several trees.  In each tree texts are sorted by
-their part of the signature, so that a common prefix is a node of a prefix trie.  Matching
-starts with whole prefixes and shortens them until a pair at the threshold is found with the
-target recall.  Texts below one node whose signatures agree well enough join a candidate
-class, and inside a class every pair is compared exactly by its shingles.
+Every text has a MinHash signature, dealt to several trees.  In each tree texts are grouped by a
+prefix of their part of the signature.  All prefixes have one length, the longest at which a pair
+at the threshold is found with the target recall.  Texts of one group whose signatures agree well
+enough join a candidate class, and inside a class every pair is compared exactly by its shingles.
 
 Equal texts (by a 64-bit hash) are compared once.  Large nodes and classes are cut into cells, and links are
 counted inside a cell, so no list of pairs is ever written.
