@@ -1,7 +1,7 @@
 """Removing long passages that occur more than once anywhere in a corpus.
 
-Strings of ``length`` bytes are looked up in run-length indexes (see ``run_index``) that
-together cover all candidates.  Every string has an anchor: of all parts a third as long, the
+Strings of ``length`` bytes are found by the hash of the stretch they stand in, or else in
+run-length indexes (see ``run_index``).  Every string has an anchor: of all parts a third as long, the
 one with the smallest hash.  Shorter anchors would bring more unlike texts together, longer
 ones would be more in number.  Equal strings have equal anchors at the same place, so only
 anchors that occur more than once matter, each with the stretch of text whose strings it
