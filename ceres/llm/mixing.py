@@ -5,7 +5,7 @@ size.  A document should then appear ``target / source size`` times, which is ra
 number.  Pivotal rounding takes two documents with fractional copies and moves words from one
 to the other, in a random direction that keeps both expectations, until one of them is whole.
 The words taken from the source do not change, so the mix meets its target but for the last
-fractional document.  Documents are paired inside groups, and what each group leaves is paired
+fractional document, whose error a few smaller ones make up for.  Documents are paired inside groups, and what each group leaves is paired
 again in a tree with a fixed fan-in.
 
 The random choices follow from the document ids, so another run, or another partitioning of
@@ -49,11 +49,26 @@ def share(sizes: Sequence[int], weights: Sequence[float], total: float, most: fl
     return shares
 
 
+def _settle(size: list[int], part: list[float], before: list[float]) -> None:
+    """Turn round single choices while that brings the words taken nearer to those ``before``.
+
+    The last fractional document may be a large one, and its choice alone far off the target.
+    """
+    free = [i for i, p in enumerate(before) if _EXACT < p < 1 - _EXACT]
+    over = sum(size[i] * (part[i] - before[i]) for i in free)
+    while True:
+        turned, i = min((abs(over + size[i] * (1 - 2 * part[i])), i) for i in free)
+        if turned >= abs(over) - _EXACT:
+            return
+        over += size[i] * (1 - 2 * part[i])
+        part[i] = 1 - part[i]
+
+
 def _round(docs: pd.DataFrame, seed: str, last: bool) -> pd.DataFrame:
     """Make the copies of one source's documents whole, but for the few left to the next level."""
     docs = docs.sort_values(["size", "doc_id", "row"], ascending=[False, True, True], ignore_index=True)
     size, part, copies = (docs[c].tolist() for c in ("size", "part", "copies"))
-    chance = random.Random(seed)
+    before, chance = part.copy(), random.Random(seed)
     end = len(docs) if last else max(0, len(docs) - CHANGE)
     open_ = None
     for i in range(end):
@@ -71,6 +86,7 @@ def _round(docs: pd.DataFrame, seed: str, last: bool) -> pd.DataFrame:
         open_ = next((j for j in (open_, i) if _EXACT < part[j] < 1 - _EXACT), None)
     if last and open_ is not None:
         part[open_] = float(chance.random() < part[open_])
+        _settle(size, part, before)
     for i, p in enumerate(part):
         if not _EXACT < p < 1 - _EXACT:
             copies[i], part[i] = copies[i] + round(p), 0.0
@@ -128,10 +144,10 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     Identical rows all appear equally often, rounded up.
     """
-    taken = (mix(docs, **options).groupBy(F.col("row").alias("_row"))
-             .agg(F.ceil(F.sum("copies") / F.count("*")).alias("_copies")).filter("_copies > 0"))
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(taken, "_row")
-            .withColumn("_copy", F.explode(F.expr("sequence(1, _copies)"))).select(docs.columns))
+    taken = (mix(docs, **options).groupBy("row")
+             .agg(F.ceil(F.sum("copies") / F.count("*")).alias("copies")).filter("copies > 0"))
+    return (docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "source", "text").alias("row")).join(taken, "row")
+            .select("doc", F.explode(F.expr("sequence(1, copies)"))).select("doc.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

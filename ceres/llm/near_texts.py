@@ -11,6 +11,7 @@ counted inside a cell, so no list of pairs is ever written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ceres.llm.groups import in_cells, join_labels, link_counts
 from ceres.llm.shingles import multipliers, shingle_sets, signature
 from ceres.operators.graph import connected_components
-from ceres.session import checkpoint_dir
+from ceres.session import checkpoint_dir, scratch_path
 
 TREES, DEPTH = 16, 8
 RECALL = 0.9995  # of pairs at the threshold
@@ -135,11 +136,18 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one row of each near-duplicate component; see ``near_texts``."""
-    found = _judged(docs, similarity).checkpoint()
-    gone = found.filter("not kept").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
-    stay = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["text_hash"]), "left_anti")
-    again = found.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    return (stay.join(again, "doc_id", "left_anti")
-            .unionByName(stay.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-            .select(docs.columns))
+    """``docs`` with one row of each near-duplicate component; see ``near_texts``.
+
+    Identical rows of (doc_id, text) become one.  Rows without an id all stay, and so do all columns.
+    """
+    spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, f"verdicts-{uuid.uuid4()}")
+    # as a table its size is known, so Spark moves the texts only if there are too many verdicts to send round
+    (_judged(docs, similarity).filter("doc_id is not null").groupBy("doc_id", "text_hash")
+     .agg(F.first("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1").write.parquet(folder))
+    verdicts = spark.read.schema("doc_id long, text_hash long, kept boolean, n long").parquet(folder)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+    stay, again = rows.join(verdicts.filter("not kept"), ["doc_id", "text_hash"], "left_anti"), verdicts.filter("kept")
+    if not again.isEmpty():
+        repeated = stay.join(again, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+        stay = stay.join(again, ["doc_id", "text_hash"], "left_anti").unionByName(repeated)
+    return stay.select("row.*")

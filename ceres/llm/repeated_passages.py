@@ -149,10 +149,10 @@ def _keep(text: str | None, ranges) -> tuple[bytes, int, int]:
 
 
 def _with_ranges(docs: DataFrame, length: int) -> DataFrame:
+    """(id, row, ranges) with all columns of ``docs`` in ``row``."""
     # keyed like the texts that the ranges come from, so that Spark shuffles them once for both
-    return (docs.withColumn("_id", F.xxhash64("text"))
-            .join(repeated_ranges(docs.select("doc_id", "text"), length).withColumnsRenamed({"id": "_id", "ranges": "_ranges"}),
-                  "_id", "left"))
+    return (docs.select(F.xxhash64("text").alias("id"), F.struct("*").alias("row"))
+            .join(repeated_ranges(docs.select("doc_id", "text"), length), "id", "left"))
 
 
 def removal_report(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -170,7 +170,7 @@ def removal_report(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return (_with_ranges(docs.select("doc_id", "text"), length)
-            .select("doc_id", report("text", "_ranges").alias("r")).select("doc_id", "r.*"))
+            .select("row.doc_id", report("row.text", "ranges").alias("r")).select("doc_id", "r.*"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -180,8 +180,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return pd.Series([None if t is None else _keep(t, r)[0].decode(errors="ignore")
                           for t, r in zip(texts, ranges)], dtype=object)
 
-    text: Column = F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(shortened("text", "_ranges"))
-    return _with_ranges(docs, length).withColumn("text", text).select(docs.columns)
+    text: Column = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(shortened("row.text", "ranges"))
+    return _with_ranges(docs, length).select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

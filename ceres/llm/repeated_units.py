@@ -115,14 +115,14 @@ def without_repeated_units(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
             return "".join(text[a:b] for a, b in zip(stops, [*(s["start"] for s in spans), len(text)]))
         return pd.Series([cut(t, s) for t, s in zip(texts, removed)], dtype=object)
 
-    others = [c for c in docs.columns if c != "removed"]
-    found = repeated_units(docs.select("doc_id", "text"), min_chars).withColumnsRenamed({"id": "_id", "removed": "_removed"})
-    joined = docs.select(*others, F.xxhash64("doc_id", "text").alias("_id")).join(found, "_id", "left")
-    spans = F.coalesce("_removed", F.expr("cast(array() as array<struct<start:int,stop:int,first_doc_id:bigint>>)"))
+    found = repeated_units(docs.select("doc_id", "text"), min_chars)
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("id")).join(found, "id", "left")
+    spans = F.coalesce("removed", F.expr("cast(array() as array<struct<start:int,stop:int,first_doc_id:bigint>>)"))
     # Spark evaluates Python functions for every row; a text without repeats need not travel there
-    loses = F.col("_removed").isNotNull()
-    text = F.when(loses, shortened(F.when(loses, F.col("text")), spans)).otherwise(F.col("text"))
-    return joined.select(*(text.alias(c) if c == "text" else F.col(c) for c in others), spans.alias("removed"))
+    loses = F.col("removed").isNotNull()
+    text = F.when(loses, shortened(F.when(loses, F.col("row.text")), spans)).otherwise(F.col("row.text"))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "removed"),
+                       spans.alias("removed"))
 
 
 def document_repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from odd_rows import SCHEMA, documents, odd_documents, prose
 
-from ceres.llm import mixing
+from ceres.llm import mixing, near_texts, repeated_passages, repeated_units
 
 
 def test_share_reshares_what_exceeds_a_source():
@@ -31,6 +31,23 @@ def test_taken_words_meet_the_targets(spark, monkeypatch, group_rows):
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in rows)
 
 
+def test_a_large_document_does_not_spoil_the_target(spark):
+    docs = documents(spark, [(prose(i + 1, 2000 if i < 4 else 5 + i), "a") for i in range(40)])
+    rows = mixing.mix(docs, weights=(1,), total=0.73).collect()
+    assert abs(sum(r.copies * r.size for r in rows) - rows[0].target) <= 5
+
+
+def test_columns_with_clashing_names_stay(spark):
+    docs = odd_documents(spark)
+    columns = [c for c in docs.columns if c != "text"]
+    known = {str(tuple(r)) for r in docs.select(columns).collect()}
+    for change in (mixing.mixed_texts, near_texts.first_of_each, repeated_passages.without_repeats,
+                   repeated_units.without_repeated_units):
+        rows = change(docs)
+        assert rows.columns[:len(docs.columns)] == docs.columns
+        assert {str(tuple(r)) for r in rows.select(columns).collect()} <= known
+
+
 def test_odd_rows(spark):
     rows = mixing.mix(odd_documents(spark)).collect()
     assert len(rows) == 11
