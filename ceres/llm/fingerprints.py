@@ -1,21 +1,19 @@
-"""Document fingerprints: Merkle trees over sections, paragraphs and clauses.
+"""Document fingerprints: Merkle trees over sections and paragraphs.
 
-A text is cut at its own marks: sections at blank lines, paragraphs at line ends, clauses at
-sentence marks, so an edit changes the digests on one path only.  Each node's digest covers
-its children's; equal roots mean equal texts, and where roots differ the differing branches
-lead to the edited clauses.
+A text is cut at its own marks: sections at blank lines, paragraphs at line ends, so an edit
+changes the digests on one path only.  Each node's digest covers its children's; equal roots mean
+equal texts, and where roots differ the differing branches lead to the edited paragraphs.
 
-A fingerprint is written as the root's digest, ``:``, and the clauses' short digests, with
-``/`` between paragraphs and ``|`` between sections.  Short texts have few clauses, so theirs
-ends with ``;`` and the short digests of their words.  Two short texts are compared by words, all
-other pairs by clauses, which every fingerprint has.
+A fingerprint is written as the root's digest, ``:``, and the paragraphs, with ``/`` between them and
+``|`` between sections.  A paragraph is its own short digest and one for each of its words, taken
+together with the word after it, by which texts of any length are compared.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,61 +21,63 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SHORT = 6  # hexadecimal digits of a clause's digest
-FEW_CHARS = 400  # texts up to this length have digests of their words too
+from ceres.llm.shingles import mixed, word_hashes
+
+SHORT = 4  # characters of a short digest, 24 bits
 
 _SECTION = re.compile(r".+?(?:\n\s*\n|\Z)", re.S)
 _PARAGRAPH = re.compile(r"[^\n]*\n+|[^\n]+")
-_CLAUSE = re.compile(r"[^.!?,;:]{1,200}[.!?,;:\s]*|[.!?,;:]+\s*")
-_WORD = re.compile(r"\S{1,200}\s*|\s+")
-
+_WORD = re.compile(r"\S{1,16}")  # scripts without spaces and very long words are cut
 
-def _digest(parts: list[str]) -> str:
-    return hashlib.blake2b("\0".join(parts).encode(), digest_size=16).hexdigest()
 
-
-def fingerprint(text: str) -> str:
-    """The fingerprint of a whole text; the empty text has a root without clauses."""
-    tree = [[[_digest([c]) for c in _CLAUSE.findall(p)] for p in _PARAGRAPH.findall(s)]
-            for s in _SECTION.findall(text)]
-    root = _digest([_digest([_digest(p) for p in s]) for s in tree])
-    by_word = ";" + "".join(_digest([w])[:SHORT] for w in _WORD.findall(text)) if len(text) <= FEW_CHARS else ""
-    return root + ":" + "|".join("/".join("".join(c[:SHORT] for c in p) for p in s) for s in tree) + by_word
+def _digest(parts: list[bytes]) -> bytes:
+    return hashlib.blake2b(b"".join(parts), digest_size=16).digest()
 
 
-def _leaves(digests: str) -> list[str]:
-    return [digests[i:i + SHORT] for i in range(0, len(digests), SHORT)]
+def _written(numbers: np.ndarray) -> str:
+    """24 bits of each number in four characters."""
+    return base64.urlsafe_b64encode(numbers.view(np.uint8).reshape(-1, 8)[:, :3].tobytes()).decode()
 
 
-def _branches(mark: str) -> str:
-    return mark.partition(":")[2].partition(";")[0]
+def fingerprint(text: str) -> str:
+    """The fingerprint of a whole text; the empty text has a root without paragraphs."""
+    sections = [_PARAGRAPH.findall(s) for s in _SECTION.findall(text)]
+    paragraphs = [p for s in sections for p in s]
+    hashes, counts = word_hashes([" ".join(_WORD.findall(p)).encode() for p in paragraphs])
+    ends = np.cumsum(counts)
+    following = np.append(hashes[1:], np.uint64(0))[:len(hashes)]
+    following[ends[counts > 0] - 1] = 0
+    words = _written(mixed(hashes * np.uint64(3) + following))
+    own = [_digest([p.encode()]) for p in paragraphs]
+    branches = iter([base64.urlsafe_b64encode(d[:3]).decode() + words[SHORT * (end - n):SHORT * end]
+                     for d, n, end in zip(own, counts, ends)])
+    nodes = iter(own)
+    root = _digest([_digest([next(nodes) for _ in s]) for s in sections]).hex()
+    return root + ":" + "|".join("/".join(next(branches) for _ in s) for s in sections)
 
 
-def clauses(mark: str) -> list[str]:
-    """The clause digests of a fingerprint in text order."""
-    return _leaves(re.sub("[/|]", "", _branches(mark)))
+def _branches(mark: str) -> list[list[str]]:
+    return [s.split("/") for s in mark.partition(":")[2].split("|")]
 
 
-def words(mark: str) -> list[str]:
-    """The word digests of a short text's fingerprint in text order."""
-    return _leaves(mark.partition(";")[2])
+def _words(mark: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct word digests of a fingerprint and how often each occurs."""
+    digests = "".join(p[SHORT:] for s in _branches(mark) for p in s)
+    return np.unique(np.frombuffer(digests.encode(), dtype=np.uint32), return_counts=True)
 
 
 def likeness(a: str, b: str) -> float:
-    """Common leaves over the leaves of the text that has more; 1 for equal texts.
-
-    Leaves are the words of two short texts, and the clauses of any other two.
-    """
+    """Common words (each with the next) over the words of the text that has more; 1 for equal texts."""
     if a == b:
         return 1.0
-    leaves = words if ";" in a and ";" in b else clauses
-    left, right = leaves(a), leaves(b)
-    return (Counter(left) & Counter(right)).total() / max(len(left), len(right), 1)
+    (left, times), (right, others) = _words(a), _words(b)
+    _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    return float(np.minimum(times[i], others[j]).sum() / max(times.sum(), others.sum(), 1))
 
 
-def changed_clauses(a: str, b: str) -> list[tuple[int, int]]:
-    """(section, paragraph) of every branch of ``b`` that ``a`` does not have at that place."""
-    old, new = ([s.split("/") for s in _branches(m).split("|")] for m in (a, b))
+def changed_paragraphs(a: str, b: str) -> list[tuple[int, int]]:
+    """(section, paragraph) of every paragraph of ``b`` that ``a`` does not have at that place."""
+    old, new = _branches(a), _branches(b)
     return [(i, j) for i, section in enumerate(new) for j, paragraph in enumerate(section)
             if i >= len(old) or j >= len(old[i]) or old[i][j] != paragraph]
 

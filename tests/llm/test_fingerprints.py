@@ -1,29 +1,40 @@
 """Fingerprints: equality, located edits, and the next document across ranges."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 from odd_rows import SCHEMA, documents, odd_documents, prose
 
-from ceres.llm.fingerprints import FEW_CHARS, changed_clauses, fingerprint, fingerprint_edits, likeness
+from ceres.llm.fingerprints import changed_paragraphs, fingerprint, fingerprint_edits, likeness
 
 
 def test_roots_tell_texts_apart_and_branches_locate_the_edit():
     text = "\n\n".join("\n".join(prose(s * 3 + p, 30) + "." for p in range(3)) for s in range(1, 4))
     edited = text.replace(prose(7, 30), prose(7, 29) + " changed", 1)
     assert fingerprint(text) == fingerprint(str(text)) != fingerprint(edited)
-    assert changed_clauses(fingerprint(text), fingerprint(edited)) == [(1, 1)]
+    assert changed_paragraphs(fingerprint(text), fingerprint(edited)) == [(1, 1)]
     assert 0.8 < likeness(fingerprint(text), fingerprint(edited)) < 1
     assert likeness(fingerprint(text), fingerprint("")) == 0
 
 
-def test_texts_of_about_the_short_length_are_alike():
-    text = ", ".join(prose(i, 5) for i in range(1, 40))
-    for a, b in ((FEW_CHARS - 5, FEW_CHARS + 5), (FEW_CHARS, FEW_CHARS + 1), (FEW_CHARS * 3 // 4, FEW_CHARS + 1)):
-        short, long = fingerprint(text[:a]), fingerprint(text[:b])
-        assert likeness(short, long) == likeness(long, short) > 0.6
-        assert changed_clauses(short, long) == [(0, 0)]
-    assert likeness(fingerprint("one two three four"), fingerprint("one two three five")) == 0.75
+def test_likeness_is_the_share_of_common_word_pairs_at_any_length():
+    def by_counting(a: str, b: str) -> float:
+        one, two = (Counter(zip(t.split(), [*t.split()[1:], None])) for t in (a, b))
+        return (one & two).total() / max(one.total(), two.total())
+
+    for n in (4, 40, 80, 90, 400, 9000):
+        text = prose(n, n)
+        for other in (text[:len(text) * 3 // 4], text.replace("brook1 ", "new "), prose(n + 1, n), text + " end"):
+            marks = fingerprint(text), fingerprint(other)
+            assert likeness(*marks) == likeness(*marks[::-1]) == pytest.approx(by_counting(text, other), abs=0.003)
+
+
+def test_texts_without_spaces_and_other_white_space():
+    text = "".join(chr(0x4E00 + i * i % 5000) for i in range(900))
+    assert 0.7 < likeness(fingerprint(text), fingerprint(text[:700])) < 0.8
+    assert fingerprint("a b") != fingerprint("a  b") and likeness(fingerprint("a b"), fingerprint("a  b")) == 1
+    assert changed_paragraphs(fingerprint("x\na b\n"), fingerprint("x\na  b\n")) == [(0, 1)]
 
 
 @pytest.mark.parametrize("partitions", ["1", "8", "50"])
