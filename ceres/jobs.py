@@ -8,19 +8,21 @@ staging, dimensions and facts, each materialised and read back by the next step.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ceres.session import checkpoint_dir
 from ceres import schemas
 from ceres import tables as TB
-from ceres.operators.latest import latest_per_key
 from ceres.plans import harvest as H
 from ceres.plans import ingest as I
 from ceres.plans import marts as M
 from ceres.plans import readings as RD
 from ceres.plans import stations as ST
+from ceres.sources import readings as R
 from ceres.sources.landing import Landing
 from ceres.sources.responses import current_workbooks
 
@@ -31,11 +33,9 @@ def _raw(warehouse: str, name: str) -> str:
     return TB.table_dir(warehouse, RAW, name)
 
 
-def _record_newest(spark: SparkSession, warehouse: str, job: str, responses: DataFrame) -> None:
-    """Let the resumable job go on after what a full ingest has loaded."""
-    newest = responses.agg(F.max("fetched_at")).first()[0]
-    if newest is not None:
-        TB.record_position(spark, warehouse, job, newest)
+def _newest(responses: DataFrame) -> int | None:
+    """When the newest of these responses landed, in microseconds."""
+    return responses.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
 
 
 # ------------------------------------------------------------------ ingest
@@ -46,8 +46,8 @@ def ingest_harvest_job(spark: SparkSession, base_dir: str, warehouse: str) -> No
     landing = Landing.at(spark, base_dir)
     screen = I.build_payload_screen(landing)
     TB.overwrite(screen.filter(~F.col("accepted")), _raw(warehouse, "rejected_workbooks"))
-    TB.overwrite(I.build_ingest_harvest(landing), _raw(warehouse, "raw_crop_harvest"))
-    _record_newest(spark, warehouse, "harvest", current_workbooks(landing))
+    TB.overwrite(I.build_ingest_harvest(landing), _raw(warehouse, "raw_crop_harvest"),
+                 load=_newest(current_workbooks(landing)) or 0)
 
 
 def ingest_weather_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
@@ -59,11 +59,11 @@ def ingest_weather_job(spark: SparkSession, base_dir: str, warehouse: str) -> bo
     landing = Landing.at(spark, base_dir)
     TB.overwrite(I.build_catalog_rejects(landing), _raw(warehouse, "rejected_catalogs"))
     TB.overwrite(I.build_ingest_weather_stations(landing), _raw(warehouse, "raw_weather_station"))
-    written = TB.write_unless_empty(I.build_ingest_weather_readings(landing),
-                                    _raw(warehouse, "raw_weather_measurement"))
-    if written:
-        _record_newest(spark, warehouse, "readings", I.R.history_responses(landing, latest_per_url=False))
-    return written
+    if R.history_readings(landing, latest_per_url=True).isEmpty():
+        return False
+    TB.overwrite(I.build_ingest_weather_readings(landing), _raw(warehouse, "raw_weather_measurement"),
+                 load=_newest(R.history_responses(landing, latest_per_url=False)))
+    return True
 
 
 def ingest_statistics_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
@@ -102,6 +102,15 @@ MART_TABLES = [
 ]
 
 
+FACT_ORDER = ["year", "state_code", "crop_name"]
+
+
+def _write_dimensions(stg: DataFrame, warehouse: str) -> None:
+    TB.overwrite(M.dimension_state(stg).orderBy("state_code"), TB.table_dir(warehouse, GOLD, "dim_state"))
+    TB.overwrite(M.dimension_crop(stg).orderBy("crop_name"), TB.table_dir(warehouse, GOLD, "dim_crop"))
+    TB.overwrite(M.dimension_time(stg).orderBy("year"), TB.table_dir(warehouse, GOLD, "dim_time"))
+
+
 def refresh_marts_job(spark: SparkSession, warehouse: str) -> None:
     """Rebuild staging, dimensions and facts from the raw layer, in that order.
 
@@ -119,19 +128,17 @@ def refresh_marts_job(spark: SparkSession, warehouse: str) -> None:
     else:
         measurements = spark.createDataFrame([], schemas.RAW_WEATHER_MEASUREMENT)
 
-    TB.overwrite(M.stage_production(raw_harvest), path(STAGING, "stg_production"))
+    TB.overwrite(M.stage_production(raw_harvest), path(STAGING, "stg_production"),
+                 load=TB.loaded_until(spark, _raw(warehouse, "raw_crop_harvest")) or 0)
     TB.overwrite(M.stage_climate(stations, measurements), path(STAGING, "stg_climate_by_state"))
-    stg = TB.read(spark, path(STAGING, "stg_production"))
+    stg = TB.read(spark, path(STAGING, "stg_production"), schemas.STG_PRODUCTION)
     stg_climate = TB.read(spark, path(STAGING, "stg_climate_by_state"))
 
-    TB.overwrite(M.dimension_state(stg).orderBy("state_code"), path(GOLD, "dim_state"))
-    TB.overwrite(M.dimension_crop(stg).orderBy("crop_name"), path(GOLD, "dim_crop"))
-    TB.overwrite(M.dimension_time(stg).orderBy("year"), path(GOLD, "dim_time"))
+    _write_dimensions(stg, warehouse)
     dim_state = TB.read(spark, path(GOLD, "dim_state"))
     dim_time = TB.read(spark, path(GOLD, "dim_time"))
 
-    fact = M.production_fact(stg).orderBy("year", "state_code", "crop_name")
-    TB.overwrite(fact, path(GOLD, "fct_annual_production"))
+    TB.overwrite(M.production_fact(stg).orderBy(*FACT_ORDER), path(GOLD, "fct_annual_production"))
     climate = (stg_climate.join(dim_time, "year").join(dim_state, "state_code")
                .select("year", "decade", "state_code", "state_name", "region", "station_count",
                        "automatic_stations", "manual_stations", "active_stations",
@@ -174,80 +181,123 @@ def full_refresh(spark: SparkSession, base_dir: str, warehouse: str) -> None:
 
 # ------------------------------------------------------------------ resumable ingest
 
+def _since(spark: SparkSession, path: str, default: dt.datetime) -> Column:
+    """Up to when a raw table has taken what landed; ``default`` for one without loads."""
+    until = TB.loaded_until(spark, path)
+    return F.lit(default) if until is None else F.timestamp_micros(F.lit(until))
+
+
 def resume_harvest_job(spark: SparkSession, base_dir: str, warehouse: str,
                        default_since: dt.datetime = I.DEFAULT_HARVEST_SINCE) -> int:
-    """Append harvest rows of workbooks landed after the recorded position.
+    """Add the harvest rows of workbooks that landed after the last load; returns their number.
 
-    The new position (the newest fetch time loaded) is recorded only after the
-    append succeeded.  After a crash between the two, run the full ingest: a second
-    resume would append the same workbooks again.  Returns the number of workbooks loaded.
+    The rows and the new position become visible at once, as a partition of the table, so a job
+    that stops anywhere loads nothing twice when it is run again.
     """
-    since = TB.read_position(spark, warehouse, "harvest") or default_since
-    landing = Landing.at(spark, base_dir)
-    checkpoint_dir(spark)
-    books = (current_workbooks(landing).filter(F.col("fetched_at") > F.lit(since))
-             .select("response_id", "fetched_at")).checkpoint()
-    if books.isEmpty():
-        return 0
-    rows = I.build_ingest_harvest(landing, since)
-    TB.append(rows, _raw(warehouse, "raw_crop_harvest"))
-    newest = books.agg(F.max("fetched_at")).first()[0]
-    TB.record_position(spark, warehouse, "harvest", newest)
-    return books.count()
+    path, landing = _raw(warehouse, "raw_crop_harvest"), Landing.at(spark, base_dir)
+    since = _since(spark, path, default_since)
+    books = current_workbooks(landing).filter(F.col("fetched_at") > since)
+    found, until = books.agg(F.count("*"), F.max(F.unix_micros("fetched_at"))).first()
+    if found:
+        TB.replace_partitions(I.build_ingest_harvest(landing, since).withColumn(TB.LOAD, F.lit(until)), path, TB.LOAD)
+    return found
 
 
 def resume_readings_job(spark: SparkSession, base_dir: str, warehouse: str,
                         default_since: dt.datetime = I.DEFAULT_READINGS_SINCE) -> int:
-    """Append readings of history responses landed after the recorded position."""
-    since = TB.read_position(spark, warehouse, "readings") or default_since
-    landing = Landing.at(spark, base_dir)
-    checkpoint_dir(spark)
-    rows = I.build_readings_since(landing, since).checkpoint()
-    if rows.isEmpty():
+    """Add the readings of history responses that landed after the last load; returns their number.
+
+    Safe to run again after a stop, like ``resume_harvest_job``.
+    """
+    path, landing = _raw(warehouse, "raw_weather_measurement"), Landing.at(spark, base_dir)
+    since = _since(spark, path, default_since)
+    until = _newest(R.history_responses(landing, latest_per_url=False).filter(F.col("fetched_at") > since))
+    if until is None:
         return 0
-    TB.append(rows.select(*schemas.column_names(schemas.RAW_WEATHER_MEASUREMENT)),
-              _raw(warehouse, "raw_weather_measurement"))
-    chosen = (I.R.history_responses(landing, latest_per_url=False)
-              .filter(F.col("fetched_at") > F.lit(since)))
-    newest = chosen.agg(F.max("fetched_at")).first()[0]
-    TB.record_position(spark, warehouse, "readings", newest)
-    return rows.count()
+    rows = I.build_readings_since(landing, since).select(*schemas.column_names(schemas.RAW_WEATHER_MEASUREMENT))
+    TB.replace_partitions(rows.withColumn(TB.LOAD, F.lit(until)), path, TB.LOAD)
+    return spark.read.schema(f"{TB.LOAD} long").parquet(path).filter(F.col(TB.LOAD) == until).count()
 
 
-# ------------------------------------------------------------------ keyed merges
+# ------------------------------------------------------------------ incremental marts
+
+def update_marts_job(spark: SparkSession, base_dir: str, warehouse: str) -> int:
+    """Bring the production marts up to date with workbooks that landed since they were built.
+
+    New workbooks are added to the raw table.  Only the staged figures that a new or superseded
+    workbook has a part in are calculated again, and only the series of these figures in the fact,
+    with the changes from year to year that follow.  Staged production is written last and names
+    the load that it covers, so a job that stopped does the same changes again.
+
+    Returns the number of staged figures calculated again; 0 leaves all tables as they are.
+    """
+    stg_path, fact_path = TB.table_dir(warehouse, STAGING, "stg_production"), TB.table_dir(warehouse, GOLD, "fct_annual_production")
+    resume_harvest_job(spark, base_dir, warehouse)
+    landing, raw_path = Landing.at(spark, base_dir), _raw(warehouse, "raw_crop_harvest")
+    until = TB.loaded_until(spark, raw_path)
+    if until is None:
+        return 0
+    built = TB.complete(spark, stg_path) and TB.complete(spark, fact_path)
+    since = (TB.loaded_until(spark, stg_path) if built else None) or 0
+    before, now = (M.workbooks_until(landing, F.timestamp_micros(F.lit(t))) for t in (since, until))
+    checkpoint_dir(spark)
+    figures = M.restaged(TB.read(spark, raw_path, schemas.RAW_CROP_HARVEST), before, now).checkpoint()
+    stg = (figures.filter("new_rows > 0")
+           .select(*M.STAGED_KEY, F.col("new_area_ha").alias("harvested_area_ha"), F.col("new_production_ton").alias("production_ton")))
+    if built:
+        if figures.isEmpty():
+            return 0
+        old = TB.read(spark, stg_path, schemas.STG_PRODUCTION)
+        stg = stg.unionByName(old.join(figures, _same(old, figures, M.STAGED_KEY), "left_anti"))
+    stg = stg.checkpoint()
+    series = figures.select("state_code", "crop_name").distinct()
+    fact = M.production_fact(stg.join(series, _same(stg, series, series.columns), "left_semi"))
+    if built:
+        old = TB.read(spark, fact_path)
+        fact = fact.unionByName(old.join(series, _same(old, series, series.columns), "left_anti")).checkpoint()
+    _write_dimensions(stg, warehouse)
+    TB.overwrite(fact.orderBy(*FACT_ORDER), fact_path)
+    TB.overwrite(stg, stg_path, load=until)
+    return figures.count()
+
+
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equal in all columns, NULL being equal to NULL."""
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
 
-def merge_latest(new: DataFrame, path: str, keys: list[str], order: list[str]) -> bool:
-    """Merge ``new`` rows into a keyed versioned table, the greatest ``order`` winning."""
-    spark = new.sparkSession
-    current = TB.current_version(spark, path, new.schema)
-    rows = new if current is None else current.select(*new.columns).unionByName(new)
-    merged = latest_per_key(rows, keys, order).select(*new.columns)
-    return TB.write_version(merged, path)
 
+# ------------------------------------------------------------------ keyed merges
 
 def merge_readings_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
-    """Upsert the current reading of every station hour into ``current_readings``."""
-    order = RD.R.READING_ORDER
-    new = latest_per_key(RD.delivered_readings(Landing.at(spark, base_dir)), RD.HOUR_KEY, order, RD.MEASURES)
-    path = TB.table_dir(warehouse, STAGING, "current_readings")
-    return merge_latest(new, path, RD.HOUR_KEY, order)
+    """Merge new deliveries into ``current_readings``, one row per station hour.
+
+    Only readings that landed since the newest one of the table are read, and only the days that
+    they change are rewritten.
+    """
+    path, landing = TB.table_dir(warehouse, STAGING, "current_readings"), Landing.at(spark, base_dir)
+    if TB.exists(spark, path):
+        newest = spark.read.parquet(path).agg(F.max("ingested_at")).first()[0]
+        # readings of the same instant may have landed since; to merge one again changes nothing
+        landing = replace(landing, weather_readings=landing.weather_readings.filter(F.col("ingested_at") >= F.lit(newest)))
+    return TB.merge_latest(RD.delivered_readings(landing), path, RD.HOUR_KEY, R.READING_ORDER, "reading_date")
 
 
 def merge_station_register_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
     """Merge the newest catalog record of every station into ``station_register``."""
-    new = ST.register(ST.catalog_observations(Landing.at(spark, base_dir)), ["response_id", "pos"])
-    return merge_latest(new, TB.table_dir(warehouse, STAGING, "station_register"),
-                        ["station_code"], ["seen_at", "response_id", "pos"])
+    new = (ST.register(ST.catalog_observations(Landing.at(spark, base_dir)), ["response_id", "pos"])
+           .withColumn("code_start", F.substring("station_code", 1, 1)))
+    return TB.merge_latest(new, TB.table_dir(warehouse, STAGING, "station_register"),
+                           ["station_code"], ["seen_at", "response_id", "pos"], "code_start")
 
 
 def merge_station_history_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
     """Rebuild station versions from all snapshots and store them when they changed
     (superseded versions get their ``valid_to`` closed by the next snapshot)."""
     hist = ST.history(ST.catalog_observations(Landing.at(spark, base_dir)))
-    return TB.write_version(hist, TB.table_dir(warehouse, STAGING, "station_history"))
+    return TB.overwrite_if_changed(hist, TB.table_dir(warehouse, STAGING, "station_history"))
 
 
 def merge_harvest_series_job(spark: SparkSession, base_dir: str, warehouse: str) -> bool:
     """Store the current harvest series (newest release per series, state and season)."""
     series = H.build_harvest_latest_release(Landing.at(spark, base_dir))
-    return TB.write_version(series, TB.table_dir(warehouse, STAGING, "harvest_series"))
+    return TB.overwrite_if_changed(series, TB.table_dir(warehouse, STAGING, "harvest_series"))

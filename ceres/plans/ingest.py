@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ceres import lookups as L
@@ -34,7 +34,7 @@ DEFAULT_READINGS_SINCE = dt.datetime(2024, 1, 1)
 
 # ------------------------------------------------------------------ harvest
 
-def workbook_rows(landing: Landing, since: dt.datetime | None = None) -> DataFrame:
+def workbook_rows(landing: Landing, since: dt.datetime | Column | None = None) -> DataFrame:
     """Decoded sheet rows of the current accepted workbooks (optionally only those
     whose chosen response was fetched strictly after ``since``)."""
     books = current_workbooks(landing)
@@ -46,7 +46,7 @@ def workbook_rows(landing: Landing, since: dt.datetime | None = None) -> DataFra
                                            "left_semi")
 
 
-def build_ingest_harvest(landing: Landing, since: dt.datetime | None = None) -> DataFrame:
+def build_ingest_harvest(landing: Landing, since: dt.datetime | Column | None = None) -> DataFrame:
     """Raw harvest rows of every current accepted workbook."""
     return harvest_long(workbook_rows(landing, since))
 
@@ -250,7 +250,7 @@ def ingest_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_ingest_weather_readings(Landing.at(spark, base_dir))
 
 
-def build_readings_since(landing: Landing, since: dt.datetime) -> DataFrame:
+def build_readings_since(landing: Landing, since: dt.datetime | Column) -> DataFrame:
     """Readings of every status-200 history response fetched strictly after ``since``."""
     chosen = (R.history_responses(landing, latest_per_url=False)
               .filter(F.col("fetched_at") > F.lit(since)).select("response_id"))

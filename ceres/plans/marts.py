@@ -14,23 +14,42 @@ as the filters the definitions call for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ceres import lookups as L
 from ceres import schemas
-from ceres.functions.domain import (crop_label, crop_name_normalize, crop_name_staged, decade,
+from ceres.functions.domain import (crop_label, crop_name_normalize as crop_rule_trimmed,
+                                    crop_name_staged, decade,
                                     season_year_checked, season_year_positional, state_code_trim, state_name,
                                     state_region, yield_rounded)
 from ceres.functions.text import int_prefix, is_blank
-from ceres.plans.ingest import (build_ingest_harvest, build_ingest_weather_readings,
+from ceres.plans.ingest import (DEFAULT_HARVEST_SINCE, build_ingest_harvest, build_ingest_weather_readings,
                                 build_ingest_weather_stations, workbook_rows)
 from ceres.sources.landing import Landing
+from ceres.sources.responses import current_workbooks
 from ceres.sources.sheets import data_rows, harvest_long
 
 
 # ------------------------------------------------------------------ staging
 
+STAGED_KEY = ["year", "crop_name", "state_code"]
+
+
+def production_rows(raw_harvest: DataFrame, season_year=season_year_positional, crop_name=crop_name_staged,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows with positive production, with their staged key and the figures in units."""
+    prod = F.col("producao_mil_ton")
+    return (raw_harvest.filter(prod.isNotNull() & (prod > 0))
+            .select(season_year("safra").alias("year"), crop_name("produto").alias("crop_name"),
+                    state_code_trim("uf").alias("state_code"),
+                    (F.col("area_plantada_mil_ha") * 1000).alias("harvested_area_ha"),
+                    (prod * 1000).alias("production_ton"), *keep))
+
+
 def stage_production(raw_harvest: DataFrame, season_year=season_year_positional,
                      crop_name=crop_name_staged) -> DataFrame:
     """Yearly production per crop and state in hectares and tonnes.
@@ -40,19 +59,56 @@ def stage_production(raw_harvest: DataFrame, season_year=season_year_positional,
     units and sums (crop variants such as first and second maize merge).  Other rules for
     the season and the crop can be given.
     """
-    prod = F.col("producao_mil_ton")
-    staged = (raw_harvest.filter(prod.isNotNull() & (prod > 0))
-              .select(season_year("safra").alias("year"),
-                      crop_name("produto").alias("crop_name"),
-                      state_code_trim("uf").alias("state_code"),
-                      (F.col("area_plantada_mil_ha") * 1000).alias("harvested_area_ha"),
-                      (prod * 1000).alias("production_ton")))
-    return (staged.groupBy("year", "crop_name", "state_code")
+    return (production_rows(raw_harvest, season_year, crop_name).groupBy(*STAGED_KEY)
             .agg(F.sum("harvested_area_ha").alias("harvested_area_ha"),
                  F.sum("production_ton").alias("production_ton"))
             .select(*schemas.column_names(schemas.STG_PRODUCTION)))
 
 
+def workbooks_until(landing: Landing, until: Column) -> DataFrame:
+    """The workbooks that counted when nothing later than ``until`` had landed."""
+    return current_workbooks(replace(landing, api_responses=landing.api_responses.filter(F.col("fetched_at") <= until)))
+
+
+def restaged(raw_harvest: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Old and new figures of every staged key in which a workbook came or went.
+
+    ``raw_harvest`` holds the rows of the workbooks of both times.  Both versions come from one
+    partial aggregate, so the rows of all other keys end there.
+    """
+    books = (before.select("response_id", F.lit(True).alias("old"))
+             .join(now.select("response_id", F.lit(True).alias("new")), "response_id", "full").fillna(False))
+    rows = production_rows(raw_harvest.join(books, "response_id"), keep=("old", "new"))
+    return rows.groupBy(*STAGED_KEY).agg(
+        *[F.sum(F.when(F.col(side), F.col(value))).alias(f"{side}_{name}")
+          for value, name in (("harvested_area_ha", "area_ha"), ("production_ton", "production_ton")) for side in ("old", "new")],
+        *[F.count_if(side).alias(f"{side}_rows") for side in ("old", "new")],
+        F.max(F.col("old") != F.col("new")).alias("moved")).filter("moved").drop("moved")
+
+
+def staged_changes(figures: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The staged figures that differ between the two versions of :func:`restaged`."""
+    def differs(name: str) -> Column:
+        old, new = F.col(f"old_{name}"), F.col(f"new_{name}")
+        apart = F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new))
+        return F.coalesce(apart, old.isNull() != new.isNull())
+
+    change = (F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
+              .when(differs("area_ha") | differs("production_ton"), "changed"))
+    return (figures.withColumn("change", change).filter("change is not null")
+            .select(*STAGED_KEY, "change", "old_area_ha", "new_area_ha", "old_production_ton", "new_production_ton"))
+
+
+def production_marts_incremental(spark: SparkSession, base_dir: str,
+                                 since: dt.datetime = DEFAULT_HARVEST_SINCE) -> DataFrame:
+    """Staged production figures that workbooks landed after ``since`` added, changed or removed."""
+    landing = Landing.at(spark, base_dir)
+    before, now = workbooks_until(landing, F.lit(since)), current_workbooks(landing)
+    books = before.select("response_id").union(now.select("response_id"))
+    raw = harvest_long(landing.harvest_sheet_rows.join(books, "response_id", "left_semi"))
+    return staged_changes(restaged(raw, before, now))
+
+
 def build_stg_production(landing: Landing) -> DataFrame:
     return stage_production(build_ingest_harvest(landing))
 
@@ -84,7 +140,7 @@ def strict_rejects(landing: Landing) -> DataFrame:
 def stg_production_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged production under the strict rules for states, seasons and crops."""
     valid = strict_harvest(Landing.at(spark, base_dir)).filter(season_year_checked("safra").isNotNull())
-    return stage_production(valid, season_year_checked, crop_name_normalize)
+    return stage_production(valid, season_year_checked, crop_rule_trimmed)
 
 
 def stage_climate(stations: DataFrame, measurements: DataFrame,

@@ -227,6 +227,27 @@ def rain_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_anomaly(build_station_daily_rain(Landing.at(spark, base_dir)))
 
 
+def hour_start() -> Column:
+    """When the hour of a reading begins."""
+    return F.timestamp_seconds(F.unix_date("reading_date").cast("long") * 86_400 + F.col("reading_hour") * 3600)
+
+
+def events(hourly: DataFrame, gap_hours: int = 6) -> DataFrame:
+    """Rain events: a station's wet hours, each at most ``gap_hours`` after the one before.
+
+    The window runs over the wet hours of one station, a few thousand a year.
+    """
+    in_order = Window.partitionBy("station_code").orderBy("at")
+    wet = hourly.filter("precip_mm > 0").select("station_code", hour_start().alias("at"), "precip_mm")
+    since = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(in_order))
+    numbered = (wet.withColumn("opens", F.coalesce(since > gap_hours * 3600, F.lit(True)).cast("int"))
+                .withColumn("event", F.sum("opens").over(in_order)))
+    return (numbered.groupBy("station_code", "event")
+            .agg(F.min("at").alias("event_start"), F.max("at").alias("event_end"), *rain_totals())
+            .select("station_code", "event_start", "event_end", F.col("hours").alias("wet_hours"), "rain_mm",
+                    F.col("max_hour_mm").alias("peak_mm")))
+
+
 # ------------------------------------------------------------------ delivery audits
 
 def _records(landing: Landing) -> DataFrame:

@@ -8,7 +8,9 @@ alone: one station may hold a large share of all rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ceres import schemas
@@ -41,13 +43,13 @@ def distinct_records(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["response_id", "pos"])
 
 
-def raw_measurements(readings: DataFrame, with_ids: bool = False) -> DataFrame:
+def raw_measurements(readings: DataFrame, with_ids: bool = False, extra: Sequence[Column] = ()) -> DataFrame:
     """Reading records to raw measurement columns: code and date unchanged, rain
     parsed with decimal commas (``-9999`` stays a value, ``N/A`` and NaN are NULL)."""
     cols = [F.col("CD_ESTACAO").alias("cd_estacao"), F.col("DT_MEDICAO").alias("measurement_date"),
             parse_decimal("CHUVA").alias("precip_mm")]
     if with_ids:
-        return readings.select("response_id", "pos", *cols)
+        return readings.select("response_id", "pos", *cols, *extra)
     return readings.select(*cols).select(*schemas.column_names(schemas.RAW_WEATHER_MEASUREMENT))
 
 

@@ -1,182 +1,162 @@
 """Structured Streaming jobs over landed reading records.
 
-* :func:`readings_stream_ingest` appends normalised readings as they land, each
-  (response_id, pos) exactly once across restarts (file sink + checkpoint, and a
-  watermark-bounded de-duplication: copies of a record land at the same instant).
+* :func:`readings_stream_ingest` adds normalised readings as they land, each
+  (response_id, pos) exactly once across restarts.
 * :func:`readings_stream_daily_rain` keeps daily station rain current as revisions
   land: the state holds the latest revision of each hour of a day, and late records
   are never dropped.
-* :func:`readings_stream_late_drop` sums hourly rain per state in event-time
-  windows with a lateness limit; readings landing after their window closed are
-  dropped by the watermark.
-
-Each function streams the landed table in the order of arrival (see :func:`replay`) and
-returns the sink read back as a DataFrame.  Pass ``out_dir`` to resume an earlier run from
-its checkpoint; by default each call uses a fresh folder under the session's checkpoint
-folder.
+* :func:`rain_events` follows wet spells in the same way.
+* :func:`readings_stream_late_drop` sums hourly rain per state and drops readings that land
+  too long after their hour.
+
+The streams read the files of the landed table; Spark's checkpoint knows the files that were read,
+so a record counts whenever it lands.  No result depends on how the files are dealt to
+micro-batches.  Each function takes what has landed and returns the result read back from the
+sink.  Pass ``out_dir`` to resume an earlier run from its checkpoint; by default each call uses a
+fresh folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from ceres.functions.text import utc_date
 from ceres.operators.latest import latest_per_key
-from ceres.plans.readings import rain_totals
-from ceres.session import checkpoint_dir
+from ceres.plans.readings import events, hour_start, rain_totals
+from ceres.plans.stations import build_station_catalog_current
+from ceres.session import scratch_path
 from ceres.sources.landing import Landing, table_path
 from ceres.sources.readings import READING_ORDER, history_responses, parse_readings, raw_measurements
-from ceres.tables import versions
+from ceres.tables import exists
 
-DEFAULT_STEP_SECONDS = 180 * 86400
+FILES_PER_BATCH = 1_000
 
 
-def _run_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    if out_dir:
-        return out_dir
-    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def reading_stream(spark: SparkSession, base_dir: str, run: str) -> DataFrame:
-    """Reading records of status-200 history responses, from the files that
-    :func:`replay` adds to ``run`` (static response metadata is semi-joined)."""
-    schema = spark.read.parquet(table_path(base_dir, "weather_readings")).schema
+def reading_stream(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Reading records of status-200 history responses, file by file as they landed
+    (static response metadata is semi-joined)."""
+    path = table_path(base_dir, "weather_readings")
     ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False).select("response_id")
-    return (spark.readStream.schema(schema).parquet(os.path.join(run, "arrivals", "*"))
-            .join(ok, "response_id", "left_semi"))
+    return (spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(path).join(ok, "response_id", "left_semi"))
 
 
-def replay(writer: DataStreamWriter, spark: SparkSession, base_dir: str, run: str, step_seconds: int) -> None:
-    """Run the stream over the landed table, one step of arrival time after the other.
-
-    Each step's rows are copied to a folder named for its last instant, and the stream then
-    takes what is new.  A later call first finishes what a stopped one left, then goes on
-    with the rows that landed after the last complete folder.
-    """
-    writer, folder = writer.trigger(availableNow=True), os.path.join(run, "arrivals")
-    table = spark.read.parquet(table_path(base_dir, "weather_readings"))
-    landed = versions(spark, folder)
-    if landed:
-        writer.start().awaitTermination()
-        table = table.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(landed[-1])))
-    micros = F.unix_micros("ingested_at")
-    first, last = table.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        ends = [] if landed else [0]  # an empty table still makes an empty result
-    else:
-        ends = [*range(first + step_seconds * 1_000_000, last, step_seconds * 1_000_000), last]
-    for after, end in zip([(first or 0) - 1, *ends], ends):
-        (table.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(after)))
-         .filter(F.col("ingested_at") <= F.timestamp_micros(F.lit(end)))
-         .write.mode("overwrite").parquet(os.path.join(folder, f"v={end}")))
-        writer.start().awaitTermination()
+def _take_landed(writer: DataStreamWriter, run: str) -> None:
+    """Run the stream until it has taken all files that have landed."""
+    writer.option("checkpointLocation", os.path.join(run, "_checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
 
 # ------------------------------------------------------------------ ingest
 
-INGEST_SCHEMA = T.StructType([
-    T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
-    T.StructField("cd_estacao", T.StringType()), T.StructField("measurement_date", T.StringType()),
-    T.StructField("precip_mm", T.DoubleType()),
-])
+RECORD = ["landed_on", "response_id", "pos"]
+INGEST_SCHEMA = ("response_id long, pos int, cd_estacao string, measurement_date string, precip_mm double, "
+                 "landed_on date, batch long")
 
 
 def readings_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
-    """Append readings to the raw measurement table as they land, exactly once."""
-    run = _run_dir(spark, "readings_stream_ingest", out_dir)
-    records = (reading_stream(spark, base_dir, run)
-               .withWatermark("ingested_at", "1 hour")
-               .dropDuplicatesWithinWatermark(["response_id", "pos"]))
-    rows = raw_measurements(records, with_ids=True)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(run, "_checkpoint"))
-              .option("path", os.path.join(run, "table")))
-    replay(writer, spark, base_dir, run, step_seconds)
-    return spark.read.schema(INGEST_SCHEMA).parquet(os.path.join(run, "table"))
-
-
-# ------------------------------------------------------------------ daily rain
+                           files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Add readings to a raw measurement table as they land, each record once.
+
+    Copies of a record land at one instant, so a batch is compared only with the stored records of
+    its own landing days.  A batch that is run again replaces what it wrote.
+    """
+    run = out_dir or scratch_path(spark, f"readings_stream_ingest-{uuid.uuid4().hex[:12]}")
+    table = os.path.join(run, "table")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(RECORD)
+        if exists(spark, table):
+            stored = batch.sparkSession.read.schema(INGEST_SCHEMA).parquet(table).filter(F.col("batch") < batch_id)
+            rows = rows.join(stored.select(*RECORD), RECORD, "left_anti")
+        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("landed_on", "batch").parquet(table))
+
+    records = reading_stream(spark, base_dir, files_per_batch)
+    rows = raw_measurements(records, with_ids=True, extra=[utc_date("ingested_at").alias("landed_on")])
+    _take_landed(rows.writeStream.foreachBatch(write_batch), run)
+    return spark.read.schema(INGEST_SCHEMA).parquet(table).drop("landed_on", "batch")
+
+
+# ------------------------------------------------------------------ current hours
 
 DAY_KEY = ["station_code", "reading_date"]
-DAILY_SCHEMA = ("station_code string, reading_date date, rain_mm double, hours long, "
-                "max_hour_mm double")
+DAILY_SCHEMA = "rain_mm double, hours long, max_hour_mm double"
+HOURS_SCHEMA = "rain array<double>"
 
 
-def readings_stream_daily_rain(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                               step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
-    """Daily station rain kept current as revisions land.
+def follow_days(spark: SparkSession, base_dir: str, run: str, shape: Callable[[DataFrame], DataFrame], schema: str,
+                accepted: Column | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """One row per station day, made from the latest revision of each of its hours.
 
-    Each micro-batch emits the days it touched; the sink writes every batch to its own
-    folder (a rerun of a batch overwrites the same folder), and readers take the newest
-    emitted row per day, dropping days left without any rain value.
+    The state keeps these revisions.  Each micro-batch writes the days it touched to a folder of
+    its own, ``shape`` making the columns of ``schema`` from their 24 values in ``rain``; a batch
+    that is run again replaces its folder.  The newest row of each day counts.
     """
-    run = _run_dir(spark, "readings_stream_daily_rain", out_dir)
-    latest = [F.max(F.when(F.col("reading_hour") == hour, F.struct(*READING_ORDER, "precip_mm")))
-              for hour in range(24)]
-    days = (parse_readings(reading_stream(spark, base_dir, run))
-            .groupBy(*DAY_KEY).agg(F.array(*latest).alias("latest")))
+    latest = [F.max(F.when(F.col("reading_hour") == hour, F.struct(*READING_ORDER, "precip_mm"))) for hour in range(24)]
+    readings = parse_readings(reading_stream(spark, base_dir, files_per_batch))
+    days = (readings.filter(F.lit(True) if accepted is None else accepted).groupBy(*DAY_KEY)
+            .agg(F.array(*latest).alias("latest")).select(*DAY_KEY, F.col("latest.precip_mm").alias("rain")))
     table = os.path.join(run, "emitted")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*DAY_KEY, F.explode("latest").alias("hour")).select(*DAY_KEY, "hour.precip_mm")
-         .groupBy(*DAY_KEY).agg(*rain_totals()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (shape(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").parquet(os.path.join(table, f"batch={batch_id}")))
 
-    writer = (days.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", os.path.join(run, "_checkpoint")))
-    replay(writer, spark, base_dir, run, step_seconds)
-    return current_daily(spark, table)
+    _take_landed(days.writeStream.outputMode("update").foreachBatch(write_batch), run)
+    emitted = (spark.read.schema(f"station_code string, reading_date date, {schema}, batch_id long")
+               .parquet(os.path.join(table, "batch=*")))
+    return latest_per_key(emitted, DAY_KEY, ["batch_id"]).drop("batch_id")
+
+
+def _hourly(days: DataFrame) -> DataFrame:
+    """One row per station hour with a rain value."""
+    return (days.select(*DAY_KEY, F.posexplode("rain").alias("reading_hour", "precip_mm"))
+            .filter("precip_mm is not null"))
+
+
+def readings_stream_daily_rain(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Daily station rain kept current as revisions land."""
+    def totals(days: DataFrame) -> DataFrame:  # days left without any rain value have 0 hours
+        return (days.select(*DAY_KEY, F.explode("rain").alias("precip_mm")).groupBy(*DAY_KEY).agg(*rain_totals()))
+
+    run = out_dir or scratch_path(spark, f"readings_stream_daily_rain-{uuid.uuid4().hex[:12]}")
+    return (follow_days(spark, base_dir, run, totals, DAILY_SCHEMA, files_per_batch=files_per_batch)
+            .filter("hours > 0").select(*DAY_KEY, "rain_mm", "hours", "max_hour_mm"))
 
 
-def current_daily(spark: SparkSession, table: str) -> DataFrame:
-    """The newest emitted row of every station-day, without days lacking rain values."""
-    schema = T.StructType.fromDDL(DAILY_SCHEMA + ", batch_id long")
-    emitted = spark.read.schema(schema).parquet(os.path.join(table, "batch=*"))
-    latest = latest_per_key(emitted, DAY_KEY, ["batch_id"],
-                            ["rain_mm", "hours", "max_hour_mm"])
-    return latest.filter(F.col("hours") > 0).select(*DAY_KEY, "rain_mm", "hours", "max_hour_mm")
+def rain_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Each station's rain events, revised as readings land: late ones may lengthen, join, split or
+    remove events."""
+    run = out_dir or scratch_path(spark, f"rain_events-{uuid.uuid4().hex[:12]}")
+    days = follow_days(spark, base_dir, run, lambda rows: rows, HOURS_SCHEMA, files_per_batch=files_per_batch)
+    return events(_hourly(days))
 
 
 # ------------------------------------------------------------------ late drop
 
 def readings_stream_late_drop(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                              lateness: str = "6 hours",
-                              step_seconds: int = DEFAULT_STEP_SECONDS) -> DataFrame:
-    """Hourly rain per state in event-time windows, dropping readings that land late.
-
-    Event time is the reading's date and hour (UTC).  A window's row is emitted once
-    the watermark (latest event time seen minus ``lateness``) passes its end; readings
-    for windows already closed are dropped.  Of an hour delivered several times before that,
-    the latest revision counts.  Stations are mapped to states through
-    the current station register (a static side of the stream join).
+                              lateness: str = "30 days", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Hourly rain per state, without readings that landed more than ``lateness`` after their hour.
+
+    Whether a reading is late follows from its own two times, not from what else has landed, so
+    the result is the same however the stream is cut.  Of an hour delivered several times in time,
+    the latest revision counts.  Stations belong to the state of the current register.
     """
-    from ceres.plans.stations import build_station_catalog_current
-
-    run = _run_dir(spark, "readings_stream_late_drop", out_dir)
-    register_df = (build_station_catalog_current(Landing.at(spark, base_dir))
-                   .filter(F.col("state_code").isNotNull()).select("station_code", "state_code"))
-    parsed = parse_readings(reading_stream(spark, base_dir, run))
-    event = F.timestamp_seconds(F.unix_timestamp(F.col("reading_date").cast("timestamp"))
-                                + F.col("reading_hour") * 3600)
-    rows = (parsed.withColumn("event_time", event).join(register_df, "station_code")
-            .withWatermark("event_time", lateness))
-    latest = (rows.groupBy(F.window("event_time", "1 hour"), "station_code", "state_code")
-              .agg(F.max(F.struct(*READING_ORDER, "precip_mm")).alias("latest"))
-              .select(F.window_time("window").alias("event_time"), "state_code", "latest.precip_mm"))
-    hourly = (latest.groupBy(F.window("event_time", "1 hour"), "state_code")
-              .agg(F.sum("precip_mm").alias("rain_mm"), F.count("precip_mm").alias("readings")))
-    out = hourly.select("state_code", F.col("window.start").alias("window_start"),
-                        F.col("window.end").alias("window_end"), "rain_mm", "readings")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(run, "_checkpoint"))
-              .option("path", os.path.join(run, "table")))
-    replay(writer, spark, base_dir, run, step_seconds)
-    schema = ("state_code string, window_start timestamp, window_end timestamp, rain_mm double, "
-              "readings long")
-    return spark.read.schema(schema).parquet(os.path.join(run, "table"))
+    run = out_dir or scratch_path(spark, f"readings_stream_late_drop-{uuid.uuid4().hex[:12]}")
+    in_time = F.col("ingested_at") <= hour_start() + F.expr(f"interval 1 hour + interval {lateness}")
+    days = follow_days(spark, base_dir, run, lambda rows: rows, HOURS_SCHEMA, in_time, files_per_batch)
+    states = (build_station_catalog_current(Landing.at(spark, base_dir)).filter("state_code is not null")
+              .select("station_code", "state_code"))
+    return (_hourly(days).join(states, "station_code").groupBy("state_code", hour_start().alias("window_start"))
+            .agg(F.sum("precip_mm").alias("rain_mm"), F.count("precip_mm").alias("readings"))
+            .select("state_code", "window_start", (F.col("window_start") + F.expr("interval 1 hour")).alias("window_end"),
+                    "rain_mm", "readings"))
+

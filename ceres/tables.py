@@ -1,137 +1,109 @@
-"""Writing tables: overwrite, append, skip-if-empty, keyed merges and job checkpoints.
+"""Writing tables: replace, add one load, merge by key.
 
-Tables are Parquet folders under a warehouse root, one folder per layer
-(``raw``, ``staging``, ``gold``).  Two write styles are used:
-
-* plain tables are replaced with ``mode("overwrite")`` or extended with
-  ``mode("append")``; Spark refuses to overwrite a path the same plan reads;
-* keyed tables that are merged into (current readings, station register, current
-  harvest series, station history) are versioned: each merge that changes the table
-  writes ``v=<n+1>`` beside ``v=<n>`` and readers take the highest complete version,
-  so a failed merge never leaves a half-written current table and a rerun that
-  changes nothing writes nothing.
-
-Job checkpoints (the last landing time a resumable job has loaded) are one-row
-versioned tables too, written only after the job's data write succeeded.
+Tables are Parquet folders under a warehouse root, one folder per layer (``raw``, ``staging``,
+``gold``).  Raw tables that grow are partitioned by load: a load is named for the time up to which
+it took what had landed, so the table itself says where the next one begins, and a load that was
+cut short is simply made again.  Keyed tables are partitioned so that a merge rewrites only the
+partitions in which a row changes.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ceres.operators.latest import latest_per_key
 from ceres.session import checkpoint_dir
 
+LOAD = "load"  # microseconds since 1970
+
 
 def table_dir(warehouse: str, layer: str, name: str) -> str:
     return os.path.join(warehouse, layer, name)
 
 
-def _fs(spark: SparkSession, path: str):
+def exists(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
 
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last ``overwrite`` of the table ended."""
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace the table's contents; an empty frame still writes its schema."""
-    df.write.mode("overwrite").parquet(path)
 
+def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The table, with just the columns of ``schema`` if one is given."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
 
+def overwrite(df: DataFrame, path: str, load: int | None = None) -> None:
+    """Replace the table's contents, as one load if it is given; an empty frame leaves an empty table."""
+    if load is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        df.withColumn(LOAD, F.lit(load)).write.mode("overwrite").partitionBy(LOAD).parquet(path)
 
-def write_unless_empty(df: DataFrame, path: str) -> bool:
-    """Overwrite ``path`` with ``df`` unless it has no rows; the old table then stays.
 
-    The frame is checkpointed first so the emptiness test and the write see the same
-    rows and the input is computed once.
-    """
-    checkpoint_dir(df.sparkSession)
-    staged = df.checkpoint()
-    if staged.isEmpty():
-        return False
-    overwrite(staged, path)
-    return True
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions that ``df`` has rows for; the others stay as they are."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
-
-
-# ------------------------------------------------------------------ versioned tables
-
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """The numbers of the complete versions, ascending."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        done = status.getPath().toString() + "/_SUCCESS"
-        if name.startswith("v=") and name[2:].isdigit() and exists(spark, done):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_version(spark: SparkSession, path: str, schema: T.StructType | None = None
-                    ) -> DataFrame | None:
-    """The newest complete version of a versioned table, or None if there is none."""
-    numbers = versions(spark, path)
-    if not numbers:
+def loaded_until(spark: SparkSession, path: str) -> int | None:
+    """The name of the newest load, None for a table without any."""
+    if not exists(spark, path):
         return None
-    return read(spark, os.path.join(path, f"v={numbers[-1]}"), schema)
+    return spark.read.schema(f"{LOAD} long").parquet(path).agg(F.max(LOAD)).first()[0]
 
 
-def write_version(df: DataFrame, path: str, only_if_changed: bool = True) -> bool:
-    """Write ``df`` as the next version of a versioned table.
+def _content(df: DataFrame) -> tuple:
+    """Row count and hash sum: equal for equal rows in any order."""
+    return tuple(df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first())
 
-    With ``only_if_changed`` nothing is written when ``df`` equals the current
-    version (as multisets), so reruns on the same input leave the table as it is.
-    """
+
+def overwrite_if_changed(df: DataFrame, path: str) -> bool:
+    """Replace a small table unless it has the same rows already; returns whether it was replaced."""
     spark = df.sparkSession
-    numbers = versions(spark, path)
     checkpoint_dir(spark)
-    staged = df.checkpoint()
-    if numbers and only_if_changed:
-        current = read(spark, os.path.join(path, f"v={numbers[-1]}"), staged.schema)
-        cols = staged.columns
-        same = (staged.select(*cols).exceptAll(current.select(*cols)).isEmpty()
-                and current.select(*cols).exceptAll(staged.select(*cols)).isEmpty())
-        if same:
-            return False
-    nxt = (numbers[-1] + 1) if numbers else 1
-    staged.write.mode("errorifexists").parquet(os.path.join(path, f"v={nxt}"))
+    rows = df.checkpoint()
+    if complete(spark, path) and _content(read(spark, path, rows.schema)) == _content(rows):
+        return False
+    overwrite(rows, path)
     return True
 
 
-# ------------------------------------------------------------------ job checkpoints
-
-_STATE = T.StructType([T.StructField("position", T.TimestampType()),
-                       T.StructField("recorded_at", T.TimestampType())])
-
-
-def read_position(spark: SparkSession, warehouse: str, job: str) -> dt.datetime | None:
-    """The last landing time a resumable job recorded, or None before its first run."""
-    state = current_version(spark, table_dir(warehouse, "_state", job), _STATE)
-    if state is None:
-        return None
-    row = state.agg(F.max("position").alias("p")).first()
-    return row["p"] if row else None
+def merge_latest(new: DataFrame, path: str, keys: list[str], order: list[str], part: str) -> bool:
+    """Merge rows into a table with one row per ``keys``, the greatest ``order`` winning.
 
-
-def record_position(spark: SparkSession, warehouse: str, job: str, position: dt.datetime) -> None:
-    df = spark.createDataFrame([(position, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                               _STATE)
-    write_version(df, table_dir(warehouse, "_state", job), only_if_changed=False)
+    ``part``, a column that follows from the keys, partitions the table; partitions in which no row
+    changes are not rewritten.  The rewritten ones are first written to a folder beside the table.
+    If the job stops while it replaces them, the next merge does that first.
+    Returns whether anything changed.
+    """
+    spark, staged, schema = new.sparkSession, f"{path}_merged", new.schema
+    checkpoint_dir(spark)
+    same = [*keys, *order]
+    if complete(spark, staged):
+        merged = read(spark, staged, schema)
+        if not exists(spark, path) or not merged.join(read(spark, path, schema).select(*same), same, "left_anti").isEmpty():
+            replace_partitions(merged, path, part)
+    changed = latest_per_key(new, keys, order).select(*new.columns)
+    if exists(spark, path):
+        stored = read(spark, path, schema)
+        held = stored.select(*keys, F.struct(*order).alias("_held"))
+        changed = (changed.join(held, keys, "left").filter(F.col("_held").isNull() | (F.struct(*order) > F.col("_held")))
+                   .select(*new.columns).checkpoint())
+        rows = changed.unionByName(stored.join(changed.select(part).distinct(), part, "left_semi"))
+    else:
+        rows = changed = changed.checkpoint()
+    if changed.isEmpty():
+        return False
+    overwrite(latest_per_key(rows, keys, order).select(*new.columns), staged)
+    replace_partitions(read(spark, staged, schema), path, part)
+    return True

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from builders import LandingBuilder, ts
-from ceres import jobs
+from ceres import jobs, schemas
 from ceres import tables as TB
-from ceres.plans import readings as RD
-from ceres.streaming import readings_stream as S
+from ceres.plans import marts as M
 
 XLS = b"\xd0\xcf\x11\xe0made-up-workbook"
 
@@ -63,6 +65,10 @@ def test_full_refresh_and_empty_readings_guard(spark, tmp_dir):
     assert kept == 3
 
 
+def raw_rows(spark, warehouse, name, schema):
+    return TB.read(spark, os.path.join(warehouse, "raw", name), schema).collect()
+
+
 def test_resume_jobs_load_once(spark, tmp_dir):
     first = landing_folder(spark, os.path.join(tmp_dir, "a"))
     wh = os.path.join(tmp_dir, "warehouse")
@@ -70,25 +76,101 @@ def test_resume_jobs_load_once(spark, tmp_dir):
     assert jobs.resume_harvest_job(spark, first, wh) == 0
     later = landing_folder(spark, os.path.join(tmp_dir, "b"), later_workbook=True)
     assert jobs.resume_harvest_job(spark, later, wh) == 1
-    raw = TB.read(spark, os.path.join(wh, "raw", "raw_crop_harvest")).collect()
+    raw = raw_rows(spark, wh, "raw_crop_harvest", schemas.RAW_CROP_HARVEST)
     assert sorted({r.uf for r in raw}) == ["PR", "SP"] and len(raw) == 4
     assert jobs.resume_readings_job(spark, first, wh, default_since=ts(-1)) == 3
     assert jobs.resume_readings_job(spark, first, wh, default_since=ts(-1)) == 0
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("job, table, schema, rows", [
+    (jobs.resume_harvest_job, "raw_crop_harvest", schemas.RAW_CROP_HARVEST, 2),
+    (jobs.resume_readings_job, "raw_weather_measurement", schemas.RAW_WEATHER_MEASUREMENT, 3)])
+def test_a_load_that_stops_is_made_once(spark, tmp_dir, monkeypatch, job, table, schema, rows, after):
+    src, wh = landing_folder(spark, os.path.join(tmp_dir, "a")), os.path.join(tmp_dir, "warehouse")
+    write = TB.replace_partitions
+
+    def stopped(*args):  # before or right after the rows are written
+        if after:
+            write(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(TB, "replace_partitions", stopped)
+    with pytest.raises(RuntimeError):
+        job(spark, src, wh, default_since=ts(-1))
+    monkeypatch.setattr(TB, "replace_partitions", write)
+    for _ in range(2):
+        job(spark, src, wh, default_since=ts(-1))
+        assert len(raw_rows(spark, wh, table, schema)) == rows
+
+
+def test_resume_goes_on_after_a_full_ingest(spark, tmp_dir):
+    wh, src = os.path.join(tmp_dir, "warehouse"), landing_folder(spark, os.path.join(tmp_dir, "a"))
+    jobs.ingest_harvest_job(spark, src, wh)
+    jobs.ingest_weather_job(spark, src, wh)
+    assert jobs.resume_harvest_job(spark, src, wh) == jobs.resume_readings_job(spark, src, wh) == 0
+    later = landing_folder(spark, os.path.join(tmp_dir, "b"), later_workbook=True)
+    assert jobs.resume_harvest_job(spark, later, wh) == 1
+
+
+def files(folder):
+    """Every data file below a folder with the time it was written."""
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns
+            for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
 def test_merges_are_idempotent(spark, tmp_dir):
     src = landing_folder(spark, os.path.join(tmp_dir, "landing"))
     wh = os.path.join(tmp_dir, "warehouse")
-    assert jobs.merge_readings_job(spark, src, wh) is True
-    assert jobs.merge_readings_job(spark, src, wh) is False
-    current = TB.current_version(spark, os.path.join(wh, "staging", "current_readings")).collect()
+    for merge in (jobs.merge_readings_job, jobs.merge_station_register_job, jobs.merge_station_history_job,
+                  jobs.merge_harvest_series_job):
+        assert merge(spark, src, wh) is True
+        before = files(wh)
+        assert merge(spark, src, wh) is False and files(wh) == before
+    current = TB.read(spark, os.path.join(wh, "staging", "current_readings")).collect()
     assert sorted((r.reading_hour, r.precip_mm) for r in current) == [(0, 1.5), (1, 4.0)]
-    assert jobs.merge_station_register_job(spark, src, wh) is True
-    assert jobs.merge_station_register_job(spark, src, wh) is False
-    assert jobs.merge_station_history_job(spark, src, wh) is True
-    assert jobs.merge_station_history_job(spark, src, wh) is False
-    assert jobs.merge_harvest_series_job(spark, src, wh) is True
-    assert jobs.merge_harvest_series_job(spark, src, wh) is False
+
+
+def readings_folder(spark, folder, rows):
+    """Made-up readings (day, hour, rain, landed) of one station, each from a response of its own."""
+    b = LandingBuilder()
+    for i, (day, hour, rain, landed) in enumerate(rows):
+        response = b.response(b.request("history", f"https://w.example/historico/{i}/K7", "K7"), ts(landed))
+        b.reading(response, 0, "K7", f"2023-05-{day:02}", f"{hour:02}00", rain, ts(landed))
+    return b.write(spark, folder)
+
+
+def test_a_merge_rewrites_only_the_days_it_changes(spark, tmp_dir):
+    wh, rows = os.path.join(tmp_dir, "warehouse"), [(1, 3, "1", 0), (2, 3, "2", 0), (3, 3, "3", 0)]
+    table = os.path.join(wh, "staging", "current_readings")
+    jobs.merge_readings_job(spark, readings_folder(spark, os.path.join(tmp_dir, "a"), rows), wh)
+    before = files(table)
+    rows += [(2, 3, "2.5", 1), (4, 0, "4", 1), (2, 4, "9", 0)]  # the last one landed with those merged before
+    src = readings_folder(spark, os.path.join(tmp_dir, "b"), rows)
+    assert jobs.merge_readings_job(spark, src, wh)
+    kept = {f.split("reading_date=")[1][:10] for f in before if files(table).get(f) == before[f]}
+    assert kept == {"2023-05-01", "2023-05-03"}
+    current = {(r.reading_date.day, r.reading_hour): r.precip_mm for r in TB.read(spark, table).collect()}
+    assert current == {(1, 3): 1, (2, 3): 2.5, (2, 4): 9, (3, 3): 3, (4, 0): 4}
+
+
+def test_a_merge_that_stopped_is_finished_by_the_next(spark, tmp_dir, monkeypatch):
+    wh, rows = os.path.join(tmp_dir, "warehouse"), [(1, 3, "1", 0), (2, 3, "2", 0)]
+    jobs.merge_readings_job(spark, readings_folder(spark, os.path.join(tmp_dir, "a"), rows), wh)
+    write = TB.replace_partitions
+
+    def half(df, path, column):  # only the later day is replaced before the job stops
+        write(df.filter(F.col(column) == "2023-05-02"), path, column)
+        raise RuntimeError("stopped")
+
+    src = readings_folder(spark, os.path.join(tmp_dir, "b"), rows + [(1, 5, "5", 1), (2, 3, "7", 2)])
+    monkeypatch.setattr(TB, "replace_partitions", half)
+    with pytest.raises(RuntimeError):
+        jobs.merge_readings_job(spark, src, wh)
+    monkeypatch.setattr(TB, "replace_partitions", write)
+    jobs.merge_readings_job(spark, src, wh)
+    current = TB.read(spark, os.path.join(wh, "staging", "current_readings")).collect()
+    assert {(r.reading_date.day, r.reading_hour): r.precip_mm for r in current} == {(1, 3): 1, (1, 5): 5, (2, 3): 7}
 
 
 def test_register_merge_settles_equal_times_by_position(spark, tmp_dir):
@@ -99,45 +181,78 @@ def test_register_merge_settles_equal_times_by_position(spark, tmp_dir):
                    body=[{"CD_ESTACAO": "A1", "SG_ESTADO": s, "TP_ESTACAO": "T"} for s in states])
         src = b.write(spark, os.path.join(tmp_dir, name))
         jobs.merge_station_register_job(spark, src, wh)
-    current = TB.current_version(spark, os.path.join(wh, "staging", "station_register")).collect()
+    current = TB.read(spark, os.path.join(wh, "staging", "station_register")).collect()
     assert [(r.station_code, r.state_code, r.pos) for r in current] == [("A1", "AC", 1)]
 
 
-def test_streams_match_batch(spark, tmp_dir):
-    src = landing_folder(spark, os.path.join(tmp_dir, "landing"))
-    run = os.path.join(tmp_dir, "stream")
-    rows = S.readings_stream_ingest(spark, src, out_dir=run, step_seconds=86400).collect()
-    assert sorted((r.response_id, r.pos, r.precip_mm) for r in rows) == \
-        [(5, 0, 1.5), (5, 1, 2.5), (6, 0, 4.0)]
-    # A restart on the same checkpoint writes nothing twice.
-    again = S.readings_stream_ingest(spark, src, out_dir=run, step_seconds=86400).collect()
-    assert len(again) == 3
-    daily = S.readings_stream_daily_rain(spark, src, out_dir=os.path.join(tmp_dir, "d"),
-                                         step_seconds=86400).collect()
-    batch = RD.station_daily_rain(spark, src).collect()
-    assert sorted(tuple(r) for r in daily) == sorted(tuple(r) for r in batch)
-    assert [(r.rain_mm, r.hours) for r in daily] == [(5.5, 2)]
-
-
-def test_late_drop_counts_an_hour_once(spark, tmp_dir):
-    # made-up readings: one hour delivered three times at one instant, then much later hours that
-    # close its window, then a reading of the closed hour
-    b = LandingBuilder()
-    b.response(b.request("stations", "https://w.example/estacoes/T"), ts(0),
-               body=[{"CD_ESTACAO": "A1", "SG_ESTADO": "SP", "TP_ESTACAO": "T"}])
-    first, second, third = (b.response(b.request("history", f"https://w.example/historico/{i}/A1", "A1"), ts(i))
-                            for i in (1, 3, 5))
-    for pos in range(3):
-        b.reading(first, pos, "A1", "2023-01-01", "0000", "5", ts(1))
-    b.reading(second, 0, "A1", "2023-01-02", "0000", "1", ts(3))
-    b.reading(third, 0, "A1", "2023-01-01", "0000", "9", ts(5))
-    src, run = b.write(spark, os.path.join(tmp_dir, "landing")), os.path.join(tmp_dir, "late")
-    for _ in range(2):  # a restart reads nothing again
-        late = S.readings_stream_late_drop(spark, src, out_dir=run, step_seconds=86400).collect()
-        assert [(r.state_code, r.window_start.day, r.rain_mm, r.readings) for r in late] == [("SP", 1, 5.0, 1)]
-
-
-def test_streams_over_an_empty_table(spark, tmp_dir):
-    src = landing_folder(spark, os.path.join(tmp_dir, "landing"), with_readings=False)
-    for stream in (S.readings_stream_ingest, S.readings_stream_daily_rain, S.readings_stream_late_drop):
-        assert stream(spark, src).count() == 0
+# ------------------------------------------------------------------ incremental marts
+
+PRODUCTION_TABLES = [("staging", "stg_production"), ("gold", "dim_state"), ("gold", "dim_crop"), ("gold", "dim_time"),
+                     ("gold", "fct_annual_production")]
+
+
+def workbooks_folder(spark, folder, books):
+    """Made-up workbooks (url, landed, series, state, {season: production}), with area half of production."""
+    b, requests = LandingBuilder(), {}
+    for url, landed, series, state, seasons in books:
+        request = requests.setdefault(url, None) or b.request("workbook", f"https://wb.example/{url}.xls")
+        requests[url] = request
+        response = b.response(request, ts(landed), content_type="application/vnd.ms-excel", head=XLS)
+        for sheet, scale in ((0, 0.5), (2, 1)):
+            b.sheet(response, series, sheet, [["UF", *seasons], [state, *(str(v * scale) for v in seasons.values())]])
+    return b.write(spark, folder)
+
+
+def production_tables(spark, warehouse):
+    return {name: sorted((tuple(r) for r in TB.read(spark, os.path.join(warehouse, layer, name)).drop("load").collect()), key=str)
+            for layer, name in PRODUCTION_TABLES}
+
+
+def test_updated_marts_equal_a_full_rebuild(spark, tmp_dir):
+    books = [("a", 0, "Soja", "PR", {"2019/20": 8.0, "2020/21": 9.0, "2021/22": 12.0}), ("b", 1, "Trigo", "RS", {"2020/21": 3.0}),
+             ("c", 1, "Milho 1ª Safra", "PR", {"2021/22": 4.0})]
+    later = [("a", 5, "Soja", "PR", {"2020/21": 10.0, "2021/22": 12.0}),      # supersedes: one year goes, one changes
+             ("d", 6, "Milho 2ª Safra", "PR", {"2021/22": 5.0, "2022/23": 6.0})]  # adds to a year of another workbook
+    updated, rebuilt = os.path.join(tmp_dir, "updated"), os.path.join(tmp_dir, "rebuilt")
+    first = workbooks_folder(spark, os.path.join(tmp_dir, "one"), books)
+    assert jobs.update_marts_job(spark, first, updated) == 5
+    all_books = workbooks_folder(spark, os.path.join(tmp_dir, "two"), books + later)
+    assert jobs.update_marts_job(spark, all_books, updated) == 5
+    jobs.full_refresh(spark, all_books, rebuilt)
+    assert production_tables(spark, updated) == production_tables(spark, rebuilt)
+    before = files(updated)
+    assert jobs.update_marts_job(spark, all_books, updated) == 0 and files(updated) == before
+    soy = {r.year: r.yoy_change for r in TB.read(spark, os.path.join(updated, "gold", "fct_annual_production")).collect()
+           if r.crop_name == "soja"}
+    assert soy == {2021: None, 2022: 2000.0}  # the year after a changed one has a new difference
+
+
+def test_an_update_that_stops_is_made_again(spark, tmp_dir, monkeypatch):
+    books = [("a", 0, "Soja", "PR", {"2020/21": 9.0, "2021/22": 12.0})]
+    wh, write = os.path.join(tmp_dir, "warehouse"), TB.overwrite
+    jobs.update_marts_job(spark, workbooks_folder(spark, os.path.join(tmp_dir, "one"), books), wh)
+    src = workbooks_folder(spark, os.path.join(tmp_dir, "two"), books + [("b", 3, "Soja", "PR", {"2020/21": 1.0})])
+
+    def stopped(df, path, load=None):
+        if path.endswith("stg_production"):
+            raise RuntimeError("stopped")
+        write(df, path, load)
+
+    monkeypatch.setattr(TB, "overwrite", stopped)
+    with pytest.raises(RuntimeError):
+        jobs.update_marts_job(spark, src, wh)
+    monkeypatch.setattr(TB, "overwrite", write)
+    assert jobs.update_marts_job(spark, src, wh) == 1
+    jobs.full_refresh(spark, src, os.path.join(tmp_dir, "rebuilt"))
+    assert production_tables(spark, wh) == production_tables(spark, os.path.join(tmp_dir, "rebuilt"))
+
+
+def test_changed_figures_are_listed(spark, tmp_dir):
+    src = workbooks_folder(spark, os.path.join(tmp_dir, "two"), [
+        ("a", 0, "Soja", "PR", {"2019/20": 8.0, "2020/21": 9.0, "2021/22": 12.0}),
+        ("a", 5, "Soja", "PR", {"2020/21": 10.0, "2021/22": 12.0, "2022/23": 1.0})])
+    rows = {r.year: tuple(r)[3:] for r in M.production_marts_incremental(spark, src, since=ts(2)).collect()}
+    assert rows == {2020: ("removed", 4000.0, None, 8000.0, None), 2021: ("changed", 4500.0, 5000.0, 9000.0, 10000.0),
+                    2023: ("added", None, 500.0, None, 1000.0)}
+    assert M.production_marts_incremental(spark, src, since=ts(5)).count() == 0
+    assert M.production_marts_incremental(spark, src).count() == 3
