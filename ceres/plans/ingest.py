@@ -21,12 +21,13 @@ from ceres import lookups as L
 from ceres.functions.domain import is_state_name
 from ceres.functions.text import int_prefix, is_blank, is_decimal_literal, utc_date
 from ceres.sources import readings as R
+from ceres.sources.csv_sheets import csv_rows
 from ceres.sources.landing import Landing
 from ceres.sources.records import (explode_records, judged_body, normalize_statistics,
                                    normalize_stations, rejected_bodies)
 from ceres.sources.responses import (current_responses, current_workbooks, responses_of,
                                      screen_reason, usable, with_bodies)
-from ceres.sources.sheets import dropped_rows, harvest_long, header_audit, printed_totals
+from ceres.sources.sheets import balanced_states, dropped_rows, harvest_long, header_audit, printed_totals
 
 DEFAULT_HARVEST_SINCE = dt.datetime(2015, 1, 1)
 DEFAULT_READINGS_SINCE = dt.datetime(2024, 1, 1)
@@ -62,6 +63,16 @@ def harvest_ingest_resume(spark: SparkSession, base_dir: str,
     return build_ingest_harvest(Landing.at(spark, base_dir), since)
 
 
+def ingest_csv_sheets(spark: SparkSession, folder: str, series: DataFrame) -> DataFrame:
+    """Long harvest rows from CSV exports of workbook sheets; see :func:`ceres.sources.csv_sheets.csv_rows`."""
+    return harvest_long(csv_rows(spark, folder, series))
+
+
+def harvest_totals_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State figures of every workbook, adjusted so that they add up to the printed totals."""
+    return balanced_states(workbook_rows(Landing.at(spark, base_dir)))
+
+
 def build_harvest_quarantine(landing: Landing) -> DataFrame:
     return dropped_rows(workbook_rows(landing))
 
@@ -136,6 +147,30 @@ def pending_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_pending_requests(Landing.at(spark, base_dir))
 
 
+def landing_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every usable download landed its records, and every landed record has one.
+
+    ``copies`` counts rows beyond the first of each record.
+    """
+    landing = Landing.at(spark, base_dir)
+    tables = {"workbook": "harvest_sheet_rows", "history": "weather_readings"}
+    expected = (responses_of(landing, None).filter(F.col("source").isin(*tables)).filter(usable())
+                .select(F.when(F.col("source") == "workbook", tables["workbook"]).otherwise(tables["history"]).alias("table_name"),
+                        "response_id", F.lit(True).alias("expected")))
+
+    def landed(rows: DataFrame, record: list[str]) -> DataFrame:
+        return (rows.groupBy("response_id", *record).count().groupBy("response_id")
+                .agg(F.count("*").alias("records"), F.sum("count").alias("rows")))
+
+    found = (landed(landing.harvest_sheet_rows, ["sheet", "row_no"]).withColumn("table_name", F.lit(tables["workbook"]))
+             .unionByName(landed(landing.weather_readings, ["pos"]).withColumn("table_name", F.lit(tables["history"]))))
+    status = F.when(F.col("expected").isNull(), "unexpected").when(F.col("records").isNull(), "missing").otherwise("ok")
+    zero = F.lit(0).cast("long")
+    return (expected.join(found, ["table_name", "response_id"], "full")
+            .select("table_name", "response_id", status.alias("status"), F.coalesce("records", zero).alias("records"),
+                    F.coalesce(F.col("rows") - F.col("records"), zero).alias("copies")))
+
+
 def build_fetch_outcomes(landing: Landing) -> DataFrame:
     """Daily fetch health per source."""
     status = F.col("http_status")
@@ -186,8 +221,8 @@ def ingest_weather_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_catalog_rejects(landing: Landing) -> DataFrame:
-    """Catalog responses whose body is not a JSON array (quarantined, not loaded)."""
-    return rejected_bodies(catalog_bodies(landing), STATION_KEYS)
+    """Catalog responses whose body is no JSON list of records (kept aside, not loaded)."""
+    return rejected_bodies(catalog_bodies(landing))
 
 
 def build_measurement_requests(landing: Landing) -> DataFrame:

@@ -11,6 +11,7 @@ station holds at most a few thousand rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from ceres.operators.latest import latest_per_key
 from ceres.operators.topk import top_rank_with_ties
 from ceres.plans.ingest import build_ingest_weather_stations
 from ceres.sources import readings as R
+from ceres.session import scratch_path
 from ceres.sources.landing import Landing
+from ceres.tables import replace_partitions
 
 HOUR_KEY = ["station_code", "reading_date", "reading_hour"]
 MEASURES = ["precip_mm", "temp_max", "temp_min", "humidity"]
@@ -154,6 +157,30 @@ def state_annual_rain(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_state_annual_rain(Landing.at(spark, base_dir))
 
 
+def season_weather(current: DataFrame, register: DataFrame, base_temperature: float = 10.0) -> DataFrame:
+    """Rain and degree days per state and crop season (July to June, named for the year it ends in).
+
+    A station's degree days add up how far the middle of each day's extremes lies above the base
+    temperature.  Means run over the stations that reported the measure at all.
+    """
+    days = current.groupBy("station_code", "reading_date").agg(
+        *rain_totals(), ((F.max("temp_max") + F.min("temp_min")) / 2 - base_temperature).alias("warmth"))
+    season = F.year("reading_date") + (F.month("reading_date") >= 7).cast("int")
+    per_station = days.groupBy("station_code", season.alias("year")).agg(
+        F.sum(F.when(F.col("hours") > 0, F.col("rain_mm"))).alias("rain"),
+        F.sum(F.when(F.col("warmth") > 0, F.col("warmth")).when(F.col("warmth") <= 0, 0.0)).alias("warmth"))
+    return (per_station.filter("rain is not null or warmth is not null").join(register, "station_code")
+            .groupBy("state_code", "year")
+            .agg(F.count("rain").alias("rain_stations"), F.avg("rain").alias("mean_rain_mm"),
+                 F.count("warmth").alias("warmth_stations"), F.avg("warmth").alias("mean_degree_days")))
+
+
+def growing_season_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rain and warmth of each crop season per state."""
+    landing = Landing.at(spark, base_dir)
+    return season_weather(build_readings_upsert_latest(landing, ["precip_mm", "temp_max", "temp_min"]), _register(landing))
+
+
 def extreme_days(daily: DataFrame, register: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` wettest station-days of every state and year, ties kept."""
     rows = daily.join(register, "station_code").select(
@@ -346,6 +373,36 @@ def approx_rain_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return rain_quantiles(build_readings_upsert_latest(landing, ["precip_mm"]), _register(landing))
 
 
+def feed_summaries(parsed: DataFrame) -> DataFrame:
+    """(landed_on, records, hours) per landing day: the number of records, and a sketch of their station hours."""
+    return (parsed.groupBy(utc_date("ingested_at").alias("landed_on"))
+            .agg(F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64(*HOUR_KEY), 14).alias("hours")))
+
+
+def redundancy(summaries: DataFrame) -> DataFrame:
+    """Records and estimated distinct station hours per landing month, and of all months so far.
+
+    Sketches merge without counting an hour twice, so no reading is needed again.
+    """
+    months = (summaries.groupBy(F.trunc("landed_on", "month").cast("date").alias("landing_month"))
+              .agg(F.sum("records").alias("records"), F.hll_union_agg("hours").alias("hours")))
+    so_far = F.hll_union_agg("hours").over(Window.orderBy("landing_month"))  # one row a month
+    estimate = lambda sketch: F.hll_sketch_estimate(sketch).cast("double")
+    return months.withColumn("so_far", so_far).select("landing_month", "records", estimate("hours").alias("month_hours"),
+                                                       estimate("so_far").alias("hours_to_date"))
+
+
+def feed_redundancy(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """How many station hours each month's feed brought, and how many were there by then.
+
+    The summaries of the landed days go to ``store`` (default: a fresh folder), where those of a day that
+    is run again are replaced.
+    """
+    store = store or scratch_path(spark, f"feed_summaries-{uuid.uuid4().hex[:12]}")
+    replace_partitions(feed_summaries(R.parse_readings(_records(Landing.at(spark, base_dir)))), store, "landed_on")
+    return redundancy(spark.read.schema("records long, hours binary, landed_on date").parquet(store))
+
+
 # ------------------------------------------------------------------ backfill
 
 def missing_dates(stations: DataFrame, readings: DataFrame, start: str, end: str) -> DataFrame:

@@ -582,7 +582,119 @@ SELECT c.response_id, c.url, c.fetched_at,
 FROM catalogs c LEFT JOIN elems e USING (response_id)
 GROUP BY c.response_id, c.url, c.fetched_at"""
 
+PRODUCTION_MARTS_INCREMENTAL = f"""WITH {_MARTS.replace("api_responses r", "(SELECT * FROM api_responses WHERE fetched_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00') r")},
+new AS ({STG_PRODUCTION}),
+both_versions AS (
+  SELECT coalesce(o.year, n.year) AS year, coalesce(o.crop_name, n.crop_name) AS crop_name,
+         coalesce(o.state_code, n.state_code) AS state_code, o.production_ton IS NOT NULL AS was, n.production_ton IS NOT NULL AS stays,
+         o.harvested_area_ha AS old_area_ha, n.harvested_area_ha AS new_area_ha,
+         o.production_ton AS old_production_ton, n.production_ton AS new_production_ton
+  FROM stg_production o FULL JOIN new n ON o.year IS NOT DISTINCT FROM n.year
+    AND o.crop_name IS NOT DISTINCT FROM n.crop_name AND o.state_code IS NOT DISTINCT FROM n.state_code)
+SELECT year, crop_name, state_code, CASE WHEN NOT was THEN 'added' WHEN NOT stays THEN 'removed' ELSE 'changed' END AS change,
+       old_area_ha, new_area_ha, old_production_ton, new_production_ton
+FROM both_versions
+WHERE NOT was OR NOT stays OR (old_area_ha IS NULL) <> (new_area_ha IS NULL)
+   OR abs(old_area_ha - new_area_ha) > 1e-9 * greatest(abs(old_area_ha), abs(new_area_ha))
+   OR abs(old_production_ton - new_production_ton) > 1e-9 * greatest(abs(old_production_ton), abs(new_production_ton))"""
+
+LANDING_AUDIT = f"""WITH {_RESP},
+expected AS (SELECT CASE source WHEN 'workbook' THEN 'harvest_sheet_rows' ELSE 'weather_readings' END AS table_name, response_id
+             FROM resp WHERE http_status = 200 AND (source = 'history' OR source = 'workbook' AND NOT {_HTML})),
+found AS (
+  SELECT 'harvest_sheet_rows' AS table_name, response_id, count(DISTINCT (sheet, row_no)) AS records, count(*) AS n
+  FROM harvest_sheet_rows GROUP BY ALL
+  UNION ALL SELECT 'weather_readings', response_id, count(DISTINCT pos), count(*) FROM weather_readings GROUP BY ALL)
+SELECT coalesce(e.table_name, f.table_name) AS table_name, coalesce(e.response_id, f.response_id) AS response_id,
+       CASE WHEN e.response_id IS NULL THEN 'unexpected' WHEN f.response_id IS NULL THEN 'missing' ELSE 'ok' END AS status,
+       coalesce(records, 0) AS records, coalesce(n - records, 0) AS copies
+FROM expected e FULL JOIN found f ON e.table_name = f.table_name AND e.response_id = f.response_id"""
+
+STATE_RAIN_AS_OF = f"""WITH {_UPSERT}, {_STATIONS_BODY}, {_OBS},
+seen AS (SELECT station_code, fetched_at, response_id, pos, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+                {_state_from_text("e->>'SG_ESTADO'")} AS state_code, coalesce(e->>'CD_SITUACAO', 'Desconhecido') AS status FROM obs),
+by_day AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY station_code, day
+                                                        ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1),
+first AS (SELECT * FROM seen QUALIFY row_number() OVER (PARTITION BY station_code ORDER BY fetched_at, response_id, pos) = 1),
+placed AS (
+  SELECT d.reading_date, d.rain_mm, CASE WHEN b.day IS NULL THEN f.state_code ELSE b.state_code END AS state_code,
+         CASE WHEN b.day IS NULL THEN f.status ELSE b.status END AS status
+  FROM daily d JOIN first f USING (station_code)
+  ASOF LEFT JOIN by_day b ON d.station_code = b.station_code AND d.reading_date >= b.day)
+SELECT state_code, status, reading_date, count(*) AS stations, avg(rain_mm) AS mean_rain_mm
+FROM placed WHERE state_code IS NOT NULL GROUP BY ALL"""
+
+GROWING_SEASON_WEATHER = f"""WITH {_UPSERT_AND_REGISTER}, temperature AS ({TEMPERATURE_DAILY_EXTREMES}),
+rain AS (SELECT station_code, CAST(year(reading_date) + (month(reading_date) >= 7)::INT AS INT) AS year, sum(rain_mm) AS mm
+         FROM daily GROUP BY ALL),
+warmth AS (SELECT station_code, CAST(year(reading_date) + (month(reading_date) >= 7)::INT AS INT) AS year,
+                  sum(greatest((t_max + t_min) / 2 - 10, 0)) AS degree_days
+           FROM temperature WHERE t_max IS NOT NULL AND t_min IS NOT NULL GROUP BY ALL)
+SELECT state_code, year, count(mm) AS rain_stations, avg(mm) AS mean_rain_mm, count(degree_days) AS warmth_stations,
+       avg(degree_days) AS mean_degree_days
+FROM rain FULL JOIN warmth USING (station_code, year) JOIN register USING (station_code)
+WHERE state_code IS NOT NULL GROUP BY ALL"""
+
+OVERDUE_REQUESTS = f"""WITH {_RESP}
+SELECT request_id, source, url, station_code, planned_at + INTERVAL 24 HOUR AS deadline
+FROM fetch_requests f
+WHERE planned_at + INTERVAL 24 HOUR < (SELECT max(fetched_at) FROM api_responses) AND NOT EXISTS (
+  SELECT 1 FROM resp WHERE resp.request_id = f.request_id AND http_status = 200 AND NOT (resp.source = 'workbook' AND {_HTML})
+    AND fetched_at BETWEEN planned_at AND planned_at + INTERVAL 24 HOUR)"""
+
+RAIN_EVENTS = f"""WITH {_UPSERT},
+wet AS (SELECT station_code, precip_mm, timezone('UTC', reading_date + to_hours(reading_hour)) AS t FROM upsert WHERE precip_mm > 0),
+opened AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 6 HOUR, true)::INT AS opens
+           FROM wet WINDOW w AS (PARTITION BY station_code ORDER BY t)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY station_code ORDER BY t) AS event FROM opened)
+SELECT station_code, min(t) AS event_start, max(t) AS event_end, count(*) AS wet_hours, sum(precip_mm) AS rain_mm,
+       max(precip_mm) AS peak_mm
+FROM numbered GROUP BY station_code, event"""
+
+HARVEST_LATEST_RELEASE = f"""WITH {_HARVEST_CTES}
+SELECT produto, uf, safra, response_id, fetched_at AS release_at, area_plantada_mil_ha, produtividade_kg_ha, producao_mil_ton
+FROM raw_crop_harvest JOIN books USING (response_id)
+QUALIFY rank() OVER (PARTITION BY produto, uf, safra ORDER BY fetched_at DESC, response_id DESC) = 1"""
+
+FORECAST_REVISIONS = f"""WITH {_HARVEST_CTES},
+released AS (SELECT produto, uf, safra, response_id, fetched_at, avg(producao_mil_ton) AS ton
+             FROM raw_crop_harvest JOIN books USING (response_id) WHERE producao_mil_ton IS NOT NULL GROUP BY ALL),
+stepped AS (SELECT *, abs(ton - lag(ton) OVER w) AS step, row_number() OVER w AS n, count(*) OVER (PARTITION BY produto, uf, safra) AS releases
+            FROM released WINDOW w AS (PARTITION BY produto, uf, safra ORDER BY fetched_at, response_id))
+SELECT produto, uf, safra, any_value(releases) AS releases, max(ton) FILTER (n = 1) AS first_value,
+       max(ton) FILTER (n = releases) AS last_value, max(ton) FILTER (n = releases) - max(ton) FILTER (n = 1) AS change,
+       coalesce(max(step), 0) AS max_abs_step
+FROM stepped GROUP BY produto, uf, safra"""
+
+STATISTICS_VS_HARVEST = f"""WITH crops AS ({CROP_NAME_NORMALIZE}), stats AS ({INGEST_STATISTICS}), harvest AS ({STG_PRODUCTION}),
+produced AS (SELECT {_state_from_text('uf_nome')} AS state_code, TRY_CAST(ano AS BIGINT) AS year, crop_name, sum(valor) AS stats_ton
+             FROM stats LEFT JOIN crops ON raw_name = produto_nome WHERE variavel_cod = '214' GROUP BY ALL)
+SELECT state_code, year, crop_name, stats_ton, production_ton AS harvest_ton, production_ton - stats_ton AS diff,
+       production_ton / nullif(stats_ton, 0) AS ratio
+FROM produced FULL JOIN harvest USING (state_code, year, crop_name)"""
+
+CLIMATE_PRODUCTION_PANEL = f"""WITH production AS ({FCT_ANNUAL_PRODUCTION}), rain AS ({STATE_ANNUAL_RAIN})
+SELECT year, state_code, crop_name, production_ton, yield_ton_per_ha, mean_station_total_mm, stations
+FROM production LEFT JOIN rain USING (state_code, year)"""
+
+RAIN_YIELD_CORRELATION = f"""WITH panel AS ({CLIMATE_PRODUCTION_PANEL})
+SELECT state_code, crop_name, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND min(yield_ton_per_ha) < max(yield_ton_per_ha) AND min(mean_station_total_mm) < max(mean_station_total_mm)
+            THEN corr(yield_ton_per_ha, mean_station_total_mm) END AS pearson
+FROM panel WHERE yield_ton_per_ha IS NOT NULL AND mean_station_total_mm IS NOT NULL GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "harvest_latest_release": HARVEST_LATEST_RELEASE,
+    "forecast_revisions": FORECAST_REVISIONS,
+    "statistics_vs_harvest": STATISTICS_VS_HARVEST,
+    "climate_production_panel": CLIMATE_PRODUCTION_PANEL,
+    "rain_yield_correlation": RAIN_YIELD_CORRELATION,
+    "production_marts_incremental": PRODUCTION_MARTS_INCREMENTAL,
+    "landing_audit": LANDING_AUDIT,
+    "state_rain_as_of": STATE_RAIN_AS_OF,
+    "growing_season_weather": GROWING_SEASON_WEATHER,
+    "overdue_requests": OVERDUE_REQUESTS,
+    "rain_events": RAIN_EVENTS,
     "ingest_harvest": INGEST_HARVEST,
     "harvest_ingest_resume": HARVEST_INGEST_RESUME,
     "ingest_weather_stations": INGEST_WEATHER_STATIONS,

@@ -15,15 +15,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ceres.functions.domain import state_code_from_text
-from ceres.functions.text import int_prefix, parse_decimal, ustrip
+from ceres.functions.text import int_prefix, parse_decimal, ustrip, utc_date
 from ceres.operators.graph import connected_components
 from ceres.operators.latest import latest_per_key
 from ceres.operators.spatial import nearest_k, pairs_within
 from ceres.plans.ingest import (build_ingest_weather_readings, build_ingest_weather_stations,
                                 catalog_records)
+from ceres.plans.readings import build_station_daily_rain
+from ceres.session import checkpoint_dir
 from ceres.sources.landing import Landing
 
 OBS_ORDER = ["fetched_at", "response_id", "pos"]
+UNKNOWN_STATUS = "Desconhecido"
 TRACKED = ["SG_ESTADO", "TP_ESTACAO", "CD_SITUACAO", "DT_FIM_OPERACAO"]
 
 
@@ -89,6 +92,38 @@ def station_catalog_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(catalog_observations(Landing.at(spark, base_dir)))
 
 
+def standing(observations: DataFrame) -> DataFrame:
+    """(station_code, since, until, state_code, status): how a station stood from one day to before another.
+
+    The latest observation before the end of a day is in force on it, and the first one also on all days
+    before.  Only changes give rows, so a station has few, however often it is observed.
+    """
+    fields = ["SG_ESTADO", "CD_SITUACAO"]
+    by_day = latest_per_key(observations.withColumn("since", utc_date("fetched_at")), ["station_code", "since"], OBS_ORDER, fields)
+    first = (observations.groupBy("station_code").agg(F.min(F.struct(*OBS_ORDER, *fields)).alias("first"))
+             .select("station_code", F.lit("0001-01-01").cast("date").alias("since"), *[f"first.{c}" for c in fields]))
+    known = (by_day.select("station_code", "since", *fields).unionByName(first)
+             .select("station_code", "since", state_code_from_text("SG_ESTADO").alias("state_code"),
+                     F.coalesce("CD_SITUACAO", F.lit(UNKNOWN_STATUS)).alias("status")))
+    in_order, held = Window.partitionBy("station_code").orderBy("since"), F.struct("state_code", "status")
+    changes = known.withColumn("same", held.eqNullSafe(F.lag(held).over(in_order))).filter("not same")
+    return changes.withColumn("until", F.lead("since").over(in_order)).drop("same")
+
+
+def rain_as_of(daily: DataFrame, observations: DataFrame) -> DataFrame:
+    """Daily rain per state and station status, each station counted as it stood on that day."""
+    held = (F.col("reading_date") >= F.col("since")) & F.coalesce(F.col("reading_date") < F.col("until"), F.lit(True))
+    return (daily.join(standing(observations).filter("state_code is not null"), "station_code").filter(held)
+            .groupBy("state_code", "status", "reading_date")
+            .agg(F.count("*").alias("stations"), F.avg("rain_mm").alias("mean_rain_mm")))
+
+
+def state_rain_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rain per state and station status at that time."""
+    landing = Landing.at(spark, base_dir)
+    return rain_as_of(build_station_daily_rain(landing), catalog_observations(landing))
+
+
 def active_stock(current: DataFrame, first_year: int = 2020, last_year: int = 2024) -> DataFrame:
     """Stations in operation per state and year, from start and end dates."""
     start, end = int_prefix("start_date"), int_prefix("end_date")
@@ -180,7 +215,6 @@ def gap_fill(daily: DataFrame, stations: DataFrame, radius_km: float = 100.0,
         "station_code", F.col("other").alias("donor"), "distance_km")
     # The daily table feeds the spans, the gap test and the donors: materialise it
     # once (a reliable checkpoint) instead of recomputing it from the readings.
-    from ceres.session import checkpoint_dir
     checkpoint_dir(daily.sparkSession)
     days = daily.select("station_code", "reading_date", "rain_mm").checkpoint()
     spans = (days.join(pts.select("station_code"), "station_code", "left_semi")
@@ -207,8 +241,45 @@ def gap_fill(daily: DataFrame, stations: DataFrame, radius_km: float = 100.0,
                     F.coalesce(F.col("donors"), F.lit(0)).alias("donors")))
 
 
+def rain_breaks(daily: DataFrame, stations: DataFrame, neighbours: int = 3, least_days: int = 60) -> DataFrame:
+    """The date at which each station's rain shifts most clearly against its nearest neighbours.
+
+    Compares the means of the standardised differences before and from each date on (the standard normal
+    homogeneity test).  Stations with fewer common days than ``least_days``, or without any change in the
+    difference, are left out.  Windows run over the days of one station.
+    """
+    checkpoint_dir(daily.sparkSession)
+    rain = daily.withColumn("anomaly", F.col("rain_mm") - F.avg("rain_mm").over(Window.partitionBy("station_code")))
+    rain = rain.select("station_code", "reading_date", "anomaly").checkpoint()
+    reporting = located(stations).join(rain.select("station_code").distinct(), "station_code", "left_semi")
+    pairs = nearest_k(reporting, neighbours, id_col="station_code").select("station_code", F.col("other").alias("neighbour"))
+    around = (pairs.join(rain.withColumnsRenamed({"station_code": "neighbour", "anomaly": "near"}), "neighbour")
+              .groupBy("station_code", "reading_date").agg(F.avg("near").alias("near")))
+    compared = rain.join(around, ["station_code", "reading_date"]).withColumn("q", F.col("anomaly") - F.col("near"))
+    whole = Window.partitionBy("station_code")
+    so_far = whole.orderBy("reading_date").rowsBetween(Window.unboundedPreceding, -1)
+    before, days = F.count("q").over(so_far), F.count("q").over(whole)
+    apart = compared.select("station_code", "reading_date", "q", before.alias("k"), days.alias("days"),
+                            F.avg("q").over(whole).alias("mean"), F.stddev_pop("q").over(whole).alias("spread"),
+                            F.min("q").over(whole).alias("low"), F.max("q").over(whole).alias("high"),
+                            F.avg("q").over(so_far).alias("old"), F.sum("q").over(whole).alias("total"), F.sum("q").over(so_far).alias("sum"))
+    new = (F.col("total") - F.col("sum")) / (F.col("days") - F.col("k"))
+    part = lambda n, mean: n * F.pow((mean - F.col("mean")) / F.col("spread"), 2)
+    scored = (apart.filter((F.col("k") > 0) & (F.col("days") >= least_days) & (F.col("low") < F.col("high")))
+              .select("station_code", "days", "reading_date", (new - F.col("old")).alias("shift_mm"),
+                      (part(F.col("k"), F.col("old")) + part(F.col("days") - F.col("k"), new)).alias("statistic")))
+    best = F.max_by(F.struct("reading_date", "statistic", "shift_mm"), F.struct("statistic", -F.unix_date("reading_date")))
+    return (scored.groupBy("station_code", "days").agg(best.alias("best"))
+            .select("station_code", "days", F.col("best.reading_date").alias("break_date"), "best.statistic", "best.shift_mm"))
+
+
+def station_rain_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clearest shift of every station's rain against its three nearest neighbours."""
+    landing = Landing.at(spark, base_dir)
+    return rain_breaks(build_station_daily_rain(landing), build_station_catalog_current(landing))
+
+
 def build_rain_gap_fill(landing: Landing) -> DataFrame:
-    from ceres.plans.readings import build_station_daily_rain
     return gap_fill(build_station_daily_rain(landing), build_station_catalog_current(landing))
 
 

@@ -31,6 +31,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The rows of a landed table as a stream that takes its files as they land."""
+    schema = read_table(spark, base_dir, name).schema
+    # as a pattern the path may be one file as well as a folder
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(os.path.join(base_dir, f"{name}.{{parquet}}")))
+
+
 @dataclass
 class Landing:
     """The four landed tables of one landing folder."""

@@ -1,9 +1,8 @@
 """JSON-array bodies to records, and the normalisers of stations and statistics.
 
-A body is parsed once with ``from_json`` into ``array<struct<...>>`` of strings
-(absent keys become NULL, extra keys are ignored) and exploded with its position.
-Bodies that are not a JSON array are routed to a quarantine frame instead of
-failing the whole job.
+A body is parsed with ``from_json`` into ``array<struct<...>>`` of strings (absent keys
+become NULL, extra keys are ignored) and exploded with its position.  Bodies that are not a
+complete JSON list of records are kept aside instead of failing the whole job.
 """
 
 from __future__ import annotations
@@ -25,29 +24,20 @@ def record_schema(keys: Sequence[str]) -> T.ArrayType:
     return T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
 
-def _parsed(df: DataFrame, keys: Sequence[str], body: str) -> DataFrame:
-    text = F.col(body).cast("string")
-    return (df.withColumn("_text", text)
-            .withColumn("_records", F.from_json("_text", record_schema(keys)))
-            .withColumn("_is_array", F.coalesce(F.col("_text").rlike(r"^\s*\["), F.lit(False))
-                        & F.col("_records").isNotNull()))
-
-
 def explode_records(df: DataFrame, keys: Sequence[str], body: str = "body") -> DataFrame:
     """One row per element of each JSON-array body: the input columns minus the body,
-    ``pos`` (0-based) and one string column per key.  Non-array bodies give no rows;
-    see :func:`rejected_bodies`."""
+    ``pos`` (0-based) and one string column per key.  A body that is no complete JSON list of
+    records gives no rows; see :func:`rejected_bodies`."""
     keep = [c for c in df.columns if c != body]
-    parsed = _parsed(df, keys, body).filter("_is_array")
-    exploded = parsed.select(*keep, F.posexplode("_records").alias("pos", "_r"))
-    return exploded.select(*keep, "pos", *[F.col(f"_r.{k}").alias(k) for k in keys])
+    lists = df.filter(judged_body(F.col(body))["reason"].isNull())
+    records = F.from_json(F.col(body).cast("string"), record_schema(keys))
+    return (lists.select(*keep, F.posexplode(records).alias("pos", "_r"))
+            .select(*keep, "pos", *[F.col(f"_r.{k}").alias(k) for k in keys]))
 
 
-def rejected_bodies(df: DataFrame, keys: Sequence[str], body: str = "body") -> DataFrame:
-    """Responses whose body is not a JSON array of records (the quarantine)."""
-    keep = [c for c in df.columns if c != body]
-    return (_parsed(df, keys, body).filter(~F.col("_is_array"))
-            .select(*keep, F.lit("not_json_array").alias("reason")))
+def rejected_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """Responses whose body is no JSON list of records, with the reason (the quarantine)."""
+    return (df.withColumn("reason", judged_body(F.col(body))["reason"]).filter("reason is not null").drop(body))
 
 
 def _no_constant(name: str) -> None:

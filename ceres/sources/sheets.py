@@ -116,6 +116,13 @@ def harvest_long(rows: DataFrame, full_names: bool = False) -> DataFrame:
     return merge_metrics(long_metrics(rows, full_names))
 
 
+def total_cells(rows: DataFrame) -> DataFrame:
+    """(response_id, sheet, row_no, region, column_no, safra, value) of printed region and national totals."""
+    totals = data_rows(rows).withColumn("region", F.upper(ustrip("first_cell"))).filter(F.col("region").isin([*REGIONS, NATION]))
+    return (season_cells(totals.select("response_id", "sheet", "row_no", "region", "cells"), rows)
+            .filter("value is not null"))
+
+
 def printed_totals(rows: DataFrame) -> DataFrame:
     """Printed region and national totals of area and production next to the sum of the states.
 
@@ -123,10 +130,7 @@ def printed_totals(rows: DataFrame) -> DataFrame:
     and is left out.
     """
     rows = rows.filter(F.col("sheet") != PRODUCTIVITY_SHEET)
-    region = F.upper(ustrip("first_cell"))
-    totals = data_rows(rows).withColumn("region", region).filter(F.col("region").isin([*REGIONS, NATION]))
-    reported = (season_cells(totals.select("response_id", "sheet", "row_no", "region", "cells"), rows)
-                .filter("value is not null").withColumnRenamed("value", "reported"))
+    reported = total_cells(rows).withColumnRenamed("value", "reported")
     states = season_cells(state_rows(rows).select("response_id", "sheet", "uf", "cells"), rows)
     sums = (states.withColumn("region", F.explode(F.array(F.upper(state_region("uf")), F.lit(NATION))))
             .groupBy("response_id", "sheet", "column_no", "region").agg(F.sum("value").alias("states_sum")))
@@ -136,6 +140,29 @@ def printed_totals(rows: DataFrame) -> DataFrame:
                     total.alias("states_sum"), F.round(F.col("reported") - total, 6).alias("diff")))
 
 
+def balanced_states(rows: DataFrame) -> DataFrame:
+    """State figures in proportion to their region, and regions in proportion to the country.
+
+    Per season column of the area and production sheets: a region's states are scaled to its
+    printed total, then all regions to the national one; where no total is printed, the sum of the parts
+    stands in for it.  Regions whose states do not sum to more than 0 take no part, and their states get 0.
+    """
+    rows, column = rows.filter(F.col("sheet") != PRODUCTIVITY_SHEET), ["response_id", "sheet", "column_no"]
+    states = (season_cells(state_rows(rows).select("response_id", "sheet", "row_no", "uf", "cells"), rows)
+              .filter("value is not null").withColumn("region", F.upper(state_region("uf"))))
+    printed = total_cells(rows).groupBy(*column, "region").agg(F.min_by("value", "row_no").alias("printed"))
+    regions = (states.groupBy(*column, "region").agg(F.sum("value").alias("states_sum")).filter("states_sum > 0")
+               .join(printed, [*column, "region"], "left").withColumn("total", F.coalesce("printed", "states_sum")))
+    nation = printed.filter(F.col("region") == NATION).select(*column, F.col("printed").alias("national"))
+    country = (regions.groupBy(*column).agg(F.sum("total").alias("regions_sum")).join(nation, column, "left")
+               .select(*column, F.try_divide(F.coalesce("national", "regions_sum"), "regions_sum").alias("scale")))
+    share = F.col("value") * (F.col("total") / F.col("states_sum")) * F.col("scale")
+    return (states.join(regions.select(*column, "region", "states_sum", "total"), [*column, "region"], "left")
+            .join(country, column, "left")
+            .select("response_id", "sheet", "row_no", "column_no", "uf", "safra", F.col("value").alias("reported"),
+                    F.when(F.col("total").isNull(), 0.0).otherwise(share).alias("adjusted")))
+
+
 def header_audit(rows: DataFrame) -> DataFrame:
     """Per (workbook, sheet): season columns, repeats, 4-digit suffixes, forecasts,
     unmatched columns of the header row."""

@@ -31,20 +31,18 @@ from ceres.operators.latest import latest_per_key
 from ceres.plans.readings import events, hour_start, rain_totals
 from ceres.plans.stations import build_station_catalog_current
 from ceres.session import scratch_path
-from ceres.sources.landing import Landing, table_path
+from ceres.sources.landing import Landing, stream_table
 from ceres.sources.readings import READING_ORDER, history_responses, parse_readings, raw_measurements
 from ceres.tables import exists
 
 FILES_PER_BATCH = 1_000
 
 
-def reading_stream(spark: SparkSession, base_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def reading_stream(spark: SparkSession, base_dir: str, files_per_batch: int) -> DataFrame:
     """Reading records of status-200 history responses, file by file as they landed
     (static response metadata is semi-joined)."""
-    path = table_path(base_dir, "weather_readings")
     ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False).select("response_id")
-    return (spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path).join(ok, "response_id", "left_semi"))
+    return stream_table(spark, base_dir, "weather_readings", files_per_batch).join(ok, "response_id", "left_semi")
 
 
 def _take_landed(writer: DataStreamWriter, run: str) -> None:
