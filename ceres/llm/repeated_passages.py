@@ -148,13 +148,6 @@ def _keep(text: str | None, ranges) -> tuple[bytes, int, int]:
     return (b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])), int((stops - starts).sum()), len(starts))
 
 
-def _with_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """(id, row, ranges) with all columns of ``docs`` in ``row``."""
-    # keyed like the texts that the ranges come from, so that Spark shuffles them once for both
-    return (docs.select(F.xxhash64("text").alias("id"), F.struct("*").alias("row"))
-            .join(repeated_ranges(docs.select("doc_id", "text"), length), "id", "left"))
-
-
 def removal_report(docs: DataFrame, length: int = 200) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for every row.
 
@@ -169,8 +162,9 @@ def removal_report(docs: DataFrame, length: int = 200) -> DataFrame:
             rows.append((len(kept) + removed, removed, spans, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return (_with_ranges(docs.select("doc_id", "text"), length)
-            .select("row.doc_id", report("row.text", "ranges").alias("r")).select("doc_id", "r.*"))
+    # the same columns as the texts that the ranges come from, so that Spark shuffles them once for both
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("id")).join(repeated_ranges(docs, length), "id", "left")
+            .select("doc_id", report("text", "ranges").alias("r")).select("doc_id", "r.*"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -181,7 +175,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                           for t, r in zip(texts, ranges)], dtype=object)
 
     text: Column = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(shortened("row.text", "ranges"))
-    return _with_ranges(docs, length).select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    rows = docs.select(F.xxhash64("text").alias("id"), F.struct("*").alias("row")).join(repeated_ranges(docs, length), "id", "left")
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
