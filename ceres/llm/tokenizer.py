@@ -22,7 +22,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 WHITE = "".join(map(chr, [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239,
                           8287, 12288]))
 
-REMEMBERED_WORDS = 1_000_000  # per worker; the memory is emptied when full
+REMEMBERED_WORDS = 200_000  # per worker; the memory is emptied when full
 _RAGGED = re.compile(f"[{WHITE}] (?:[{WHITE}]|\\Z)")
 
 
