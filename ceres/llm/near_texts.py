@@ -1,9 +1,11 @@
-"""Similarity join of texts on word shingles: MinHash banding, then exact Jaccard similarity.
+"""Similarity join of texts on word shingles: a MinHash LSH forest, then exact Jaccard similarity.
 
-Every text has a MinHash signature, dealt to several trees.  In each tree texts are grouped by a
-prefix of their part of the signature.  All prefixes have one length, the longest at which a pair
-at the threshold is found with the target recall.  Texts of one group whose signatures agree well
-enough join a candidate class, and inside a class every pair is compared exactly by its shingles.
+Every text has a MinHash signature, dealt to several trees.  A tree is a prefix trie of its part of
+the signatures.  It is cut into subtries at the longest prefix with which a pair at the threshold is
+found with the target recall, and each subtrie is sorted by one task.  There texts first meet those
+that share all values with them, then their prefixes are shortened value by value, as long as that
+brings them to texts outside their candidate class.  Texts that meet join a class if their signatures
+agree well enough, and inside a class every pair is compared exactly by its shingles.
 
 Equal texts (by a 64-bit hash) are compared once.  Large nodes and classes are cut into cells, and links are
 counted inside a cell, so no list of pairs is ever written.
@@ -37,11 +39,30 @@ def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES,
     return depth
 
 
-def alike(signatures: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose signatures agree in at least this share of places."""
-    found = [(np.flatnonzero((signatures[i + 1:] == signatures[i]).mean(1) >= least) + i + 1)
-             for i in range(len(signatures) - 1)]
-    return np.repeat(np.arange(len(found)), [len(f) for f in found]), np.concatenate([*found, np.zeros(0, int)])
+def subtrie_classes(signatures: np.ndarray, values: np.ndarray, shortest: int, least: float) -> np.ndarray:
+    """A class label (the position of one member) for each text of a subtrie.
+
+    ``values`` are the texts' places in the tree.  Two texts meet at the longest prefix that they share, if it has
+    ``shortest`` values or more; they join if their signatures agree in at least the share ``least`` of places.
+    Texts that others have joined already are not compared again.
+    """
+    order = np.lexsort(values.T[::-1])
+    signatures, values, labels = signatures[order], values[order], np.arange(len(order))
+    shared = np.append(0, (values[1:] == values[:-1]).cumprod(axis=1).sum(axis=1))  # with the text before
+    child_ends = labels + 1
+    for length in range(values.shape[1], shortest - 1, -1):
+        edges = np.append(np.flatnonzero(shared < length), len(order))
+        ends = np.repeat(edges[1:], np.diff(edges))
+        for i in np.flatnonzero(child_ends < ends):
+            others = np.arange(child_ends[i], ends[i])
+            others = others[labels[others] != labels[i]]
+            near = others[(signatures[others] == signatures[i]).mean(axis=1) >= least] if len(others) else others
+            if len(near):
+                labels[np.isin(labels, labels[near])] = labels[i]
+        child_ends = ends
+    classes = np.empty_like(order)
+    classes[order] = order[labels]
+    return classes
 
 
 def exact_links(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray,
@@ -90,9 +111,10 @@ def _judged(docs: DataFrame, similarity: float, seed: int = 3) -> DataFrame:
             marks = [signature(s, seeds).tobytes() if len(s) else None for s in shingle_sets(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "id": batch["id"], "mark": marks})
 
-    def candidates(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def candidates(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(rows["mark"]), dtype=np.uint32).reshape(len(rows), -1)
-        ids, labels = rows["id"].to_numpy(), join_labels(np.arange(len(rows)), *alike(marks, estimate))
+        values = marks[:, DEPTH * key[0]:DEPTH * (key[0] + 1)]
+        ids, labels = rows["id"].to_numpy(), subtrie_classes(marks, values, depth, estimate)
         return pd.DataFrame({"src": ids, "dst": ids[labels]})[ids != ids[labels]]
 
     def linked(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -32,6 +32,18 @@ def test_shingles_equal_words():
     assert np.array_equal(sets[0], sets[1]) and np.isin(sets[7], sets[0]).all()
 
 
+def test_texts_of_a_subtrie_meet_at_their_shared_prefix():
+    chance = np.random.default_rng(4)
+    signatures = chance.integers(0, 3, (60, 12)).astype(np.uint32)
+    for shortest in (1, 2, 4):
+        meet = (signatures[:, None, :shortest] == signatures[None, :, :shortest]).all(2)
+        near = meet & ((signatures[:, None] == signatures[None]).mean(2) >= 0.6)
+        while ((wider := near @ near) != near).any():
+            near = wider
+        labels = near_texts.subtrie_classes(signatures, signatures[:, :4], shortest, 0.6)
+        assert ((labels[:, None] == labels[None]) == near).all() and len(set(labels)) < 60
+
+
 @pytest.mark.parametrize("cell", [500, 7])
 def test_texts_against_brute_force(spark, monkeypatch, cell):
     monkeypatch.setattr(near_texts, "CELL_TEXTS", cell)
