@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ceres.operators.graph import connected_components
 
@@ -45,3 +49,31 @@ def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             target = target[target]
         labels = target[labels]
     return labels
+
+
+def for_each_group(rows: DataFrame, keys: list[str], work: Callable[[dict], dict],
+                   schema: str | StructType) -> DataFrame:
+    """``applyInPandas`` for very many small groups.
+
+    ``work`` takes the columns of one group as arrays and returns those of its result.  A task reads its groups
+    one after the other from Arrow batches, so that no group costs a batch of its own.  Keys must not be null.
+    """
+
+    def results(frame: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        columns = {name: frame[name].to_numpy() for name in frame}
+        found = [work({name: values[a:b] for name, values in columns.items()}) for a, b in zip(edges, edges[1:])]
+        return pd.DataFrame({name: np.concatenate([f[name] for f in found]) for name in found[0]})
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            begins = np.append(True, (held[keys].to_numpy()[1:] != held[keys].to_numpy()[:-1]).any(axis=1))
+            edges = np.flatnonzero(begins[:len(held)])
+            if len(edges) > 1:  # the last group may go on in the next batch
+                yield results(held, edges)
+                held = held[edges[-1]:]
+        if held is not None and len(held):
+            yield results(held, np.array([0, len(held)]))
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(read, schema)

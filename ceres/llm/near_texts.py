@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ceres.llm.groups import in_cells, join_labels, link_counts
+from ceres.llm.groups import for_each_group, in_cells, join_labels, link_counts
 from ceres.llm.shingles import multipliers, shingle_sets, signature
 from ceres.operators.graph import connected_components
 from ceres.session import checkpoint_dir, scratch_path
@@ -111,11 +111,11 @@ def _judged(docs: DataFrame, similarity: float, seed: int = 3) -> DataFrame:
             marks = [signature(s, seeds).tobytes() if len(s) else None for s in shingle_sets(batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "id": batch["id"], "mark": marks})
 
-    def candidates(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        marks = np.frombuffer(b"".join(rows["mark"]), dtype=np.uint32).reshape(len(rows), -1)
-        values = marks[:, DEPTH * key[0]:DEPTH * (key[0] + 1)]
-        ids, labels = rows["id"].to_numpy(), subtrie_classes(marks, values, depth, estimate)
-        return pd.DataFrame({"src": ids, "dst": ids[labels]})[ids != ids[labels]]
+    def candidates(rows: dict) -> dict:
+        ids, start = rows["id"], DEPTH * rows["tree"][0]
+        marks = np.frombuffer(b"".join(rows["mark"]), dtype=np.uint32).reshape(len(ids), -1)
+        joined = ids[subtrie_classes(marks, marks[:, start:start + DEPTH], depth, estimate)]
+        return {"src": ids[ids != joined], "dst": joined[ids != joined]}
 
     def linked(_: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"]]
@@ -134,7 +134,7 @@ def _judged(docs: DataFrame, similarity: float, seed: int = 3) -> DataFrame:
     nodes = texts.select("id", F.posexplode(F.array(*[
         F.xxhash64(F.substring("mark", 1 + 4 * DEPTH * t, 4 * depth)) for t in range(TREES)])).alias("tree", "node"))
     placed = in_cells(nodes, ["tree", "node"], "id", 2 * CELL_TEXTS).join(texts.select("id", "mark"), "id")
-    pairs = placed.groupBy("tree", "node", "low", "high").applyInPandas(candidates, "src long, dst long")
+    pairs = for_each_group(placed, ["tree", "node", "low", "high"], candidates, "src long, dst long")
     classes = connected_components(texts, pairs).withColumnRenamed("component", "class")
     members = in_cells(classes, ["class"], "id", CELL_TEXTS).checkpoint()
     chosen = (texts.select("id", F.col("first").alias("doc_id"), "copies")
