@@ -1,7 +1,8 @@
 """The quality classifier and the URL filter on made-up texts and addresses."""
 
+from collections import Counter
+
 import numpy as np
-import pandas as pd
 from odd_rows import SCHEMA, documents, odd_documents, prose
 from pyspark.sql import functions as F
 
@@ -62,9 +63,25 @@ def test_model_judges_like_the_rules_it_learned(spark):
     assert np.mean([(r.verdict == "allow") == ("garden" in r.path) for r in judged]) > 0.95
 
 
-def test_log_likelihoods_are_distributions():
-    numbers, lengths = url_filter.grams(["a.com/x", "", "b.com/é"])
-    assert lengths.tolist() == [7, 0, 8] and len(numbers) == 15
-    chances = np.exp(url_filter.log_likelihoods(np.bincount(numbers, minlength=url_filter.CLASSES ** url_filter.ORDER)))
-    assert np.allclose(chances.reshape(-1, url_filter.CLASSES).sum(1), 1)
-    assert pd.Series(chances).gt(0).all()
+def plain_chance(seen, text, i, length):
+    """Chance of byte i of a padded text after the bytes before it, by recursion over n-gram lengths."""
+    if not length:
+        return 1 / 256
+    context = text[i - length + 1:i]
+    after = Counter(t[j] for t in seen for j in range(url_filter.ORDER - 1, len(t)) if t[j - length + 1:j] == context)
+    shorter = plain_chance(seen, text, i, length - 1)
+    total = sum(after.values())
+    return (after[text[i]] + len(after) * shorter) / (total + len(after)) if total else shorter
+
+
+def test_scores_match_a_plain_model(spark):
+    rows = [(0, "a.com/garden/1", "allow"), (1, "a.com/garden/é", "allow"), (0, "b.net/es/77", "block"), (1, "B.net/es/78", "block"),
+            (1, "c.org/garden/78", None), (0, "\u0434.org", None), (0, "", None)]
+    scores = dict(url_filter.score_addresses(spark.createDataFrame(rows, "block long, address string, learned string")).collect())
+    padded = lambda text: b"\0" * (url_filter.ORDER - 1) + text.encode().lower()
+    allowed, blocked = ([padded(t) for _, t, v in rows if v == verdict] for verdict in ("allow", "block"))
+    for _, address, _ in rows:
+        text = padded(address)
+        ratios = [np.log(plain_chance(allowed, text, i, url_filter.ORDER) / plain_chance(blocked, text, i, url_filter.ORDER))
+                  for i in range(url_filter.ORDER - 1, len(text))]
+        assert np.isclose(scores[address], np.mean(ratios) if ratios else 0)
