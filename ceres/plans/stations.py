@@ -18,7 +18,7 @@ from ceres.functions.domain import state_code_from_text
 from ceres.functions.text import int_prefix, parse_decimal, ustrip, utc_date
 from ceres.operators.graph import connected_components
 from ceres.operators.latest import latest_per_key
-from ceres.operators.spatial import nearest_k, pairs_within
+from ceres.operators.spatial import nearest_k, network_links, pairs_within
 from ceres.plans.ingest import (build_ingest_weather_readings, build_ingest_weather_stations,
                                 catalog_records)
 from ceres.plans.readings import build_station_daily_rain
@@ -27,6 +27,7 @@ from ceres.sources.landing import Landing
 
 OBS_ORDER = ["fetched_at", "response_id", "pos"]
 UNKNOWN_STATUS = "Desconhecido"
+NEAR_DONORS = 10
 TRACKED = ["SG_ESTADO", "TP_ESTACAO", "CD_SITUACAO", "DT_FIM_OPERACAO"]
 
 
@@ -186,11 +187,8 @@ def station_nearest_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_station_proximity_components(landing: Landing, radius_km: float = 25.0) -> DataFrame:
     pts = located(build_station_catalog_current(landing))
-    links = pairs_within(pts, radius_km, id_col="station_code")
-    labels = connected_components(pts.select("station_code"),
-                                  links.select(F.col("station_code").alias("src"),
-                                               F.col("other").alias("dst")),
-                                  id_col="station_code")
+    links = network_links(pts, radius_km, id_col="station_code")
+    labels = connected_components(pts.select("station_code"), links, id_col="station_code")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "component")
             .select("station_code", F.col("component").alias("component_id"), "component_size"))
@@ -208,24 +206,39 @@ def gap_fill(daily: DataFrame, stations: DataFrame, radius_km: float = 100.0,
 
     Gaps are the dates between a located station's first and last daily row that have
     no row.  Donors are the nearest (then lowest code) other stations within
-    ``radius_km`` that reported that date, at most ``donors`` of them.
+    ``radius_km`` that reported that date, at most ``donors`` of them.  The nearest
+    ``NEAR_DONORS`` stations are tried first; all within the radius are only looked up for
+    the gaps that these leave short.
     """
-    pts = located(stations)
-    pairs = pairs_within(pts, radius_km, id_col="station_code").select(
-        "station_code", F.col("other").alias("donor"), "distance_km")
     # The daily table feeds the spans, the gap test and the donors: materialise it
     # once (a reliable checkpoint) instead of recomputing it from the readings.
     checkpoint_dir(daily.sparkSession)
+    pts = located(stations)
     days = daily.select("station_code", "reading_date", "rain_mm").checkpoint()
     spans = (days.join(pts.select("station_code"), "station_code", "left_semi")
              .groupBy("station_code").agg(F.min("reading_date").alias("_a"),
                                           F.max("reading_date").alias("_b")))
     every = spans.select("station_code", F.explode(F.sequence("_a", "_b")).alias("reading_date"))
-    gaps = every.join(days, ["station_code", "reading_date"], "left_anti")
+    gaps = every.join(days, ["station_code", "reading_date"], "left_anti").checkpoint()
     reports = days.select(F.col("station_code").alias("donor"), "reading_date", "rain_mm")
-    cand = gaps.join(pairs, "station_code").join(reports, ["donor", "reading_date"])
-    w = Window.partitionBy("station_code", "reading_date").orderBy("distance_km", "donor")
-    chosen = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= donors)
+    w = Window.partitionBy("station_code", "reading_date")
+
+    def choose(gaps: DataFrame, pairs: DataFrame) -> DataFrame:
+        cand = (gaps.join(pairs.withColumnRenamed("other", "donor"), "station_code")
+                .join(reports, ["donor", "reading_date"]))
+        return (cand.withColumn("_r", F.row_number().over(w.orderBy("distance_km", "donor")))
+                .filter(F.col("_r") <= donors))
+
+    near = (nearest_k(pts, NEAR_DONORS, id_col="station_code").filter(F.col("distance_km") <= radius_km)
+            .drop("rank").checkpoint())
+    chosen = choose(gaps, near).checkpoint()
+    more = near.groupBy("station_code").count().filter(F.col("count") == NEAR_DONORS)
+    short = (gaps.join(more, "station_code", "left_semi")
+             .join(chosen.filter(F.col("_r") == donors), ["station_code", "reading_date"], "left_anti").checkpoint())
+    if not short.isEmpty():
+        wider = pairs_within(pts, radius_km, id_col="station_code", of=short)
+        chosen = (chosen.join(short, ["station_code", "reading_date"], "left_anti")
+                  .unionByName(choose(short, wider)))
     zero = F.col("distance_km") == 0
     inv = 1.0 / F.pow(F.col("distance_km"), 2)
     est = chosen.groupBy("station_code", "reading_date").agg(

@@ -4,11 +4,12 @@ import datetime as dt
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import LandingBuilder, ts
 from ceres.operators.graph import connected_components
-from ceres.operators.spatial import nearest_k, pairs_within
+from ceres.operators.spatial import nearest_candidates, nearest_k, network_links, pairs_within
 from ceres.operators.topk import top_rank_with_ties
 from ceres.plans import readings as RD
 from ceres.plans import stations as ST
@@ -130,6 +131,57 @@ def test_pairs_and_components_match_brute_force(spark):
     assert {r.id: r.component for r in comps} == expected
 
 
+def city(n, seed=3):
+    """Made-up stations: most within a few km of each other, some at one spot, some far away."""
+    rnd = random.Random(seed)
+    near = [(f"c{i:04}", -23.5 + rnd.gauss(0, 0.01), -46.6 + rnd.gauss(0, 0.01)) for i in range(n)]
+    return (near + [(f"s{i:04}", -23.5, -46.6) for i in range(n // 10)]
+            + [(f"f{i:04}", rnd.uniform(-33, 5), rnd.uniform(-73, -35)) for i in range(n // 10)])
+
+
+def test_candidates_grow_with_the_stations_of_a_city(spark):
+    counts = []
+    for n in (2000, 8000):
+        df = spark.createDataFrame(city(n), "id string, lat double, lon double")
+        counts.append(nearest_candidates(df, 3).count())
+    assert counts[1] < 6 * counts[0]  # all pairs would be 16 times as many
+
+
+def test_nearest_in_a_city_matches_brute_force(spark):
+    pts = city(150)
+    got = {}
+    for r in nearest_k(spark.createDataFrame(pts, "id string, lat double, lon double"), 3).collect():
+        got.setdefault(r.id, []).append((r.rank, r.other, r.distance_km))
+    for pid, la, lo in pts:
+        others = sorted((haversine((la, lo), (b, c)), o) for o, b, c in pts if o != pid)[:3]
+        assert [d for _, _, d in sorted(got[pid])] == pytest.approx([d for d, _ in others], abs=1e-6)
+        if others[2][0] == 0:
+            assert [o for _, o, _ in sorted(got[pid])] == [o for _, o in others]
+
+
+@pytest.mark.parametrize("radius", [0.0, 0.3, 1.0, 25.0, 400.0])
+def test_network_links_connect_what_all_pairs_connect(spark, radius):
+    pts = city(300)
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+
+    def classes(links):
+        least = {p[0]: p[0] for p in pts}
+
+        def find(x):
+            while least[x] != x:
+                x = least[x]
+            return x
+        for a, b in links:
+            a, b = find(a), find(b)
+            least[max(a, b)] = min(a, b)
+        return {x: find(x) for x in least}
+
+    links = [tuple(r) for r in network_links(df, radius).collect()]
+    every = [(a, b) for i, (a, x, y) in enumerate(pts) for b, u, v in pts[:i] if haversine((x, y), (u, v)) <= radius]
+    assert classes(links) == classes(every)
+    assert len(links) < 10 * len(pts)
+
+
 def test_gap_fill(spark):
     daily = spark.createDataFrame([
         ("A", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 1, 4), 1.0),
@@ -149,6 +201,17 @@ def test_gap_fill(spark):
     assert set(rows) == {dt.date(2024, 1, 2), dt.date(2024, 1, 3)}
 
 
+def test_gaps_are_filled_from_farther_stations_when_the_nearest_are_silent(spark):
+    day = dt.date(2024, 1, 2)
+    quiet = [(f"Q{i:02}", 0.0, 0.001 * (i + 1)) for i in range(ST.NEAR_DONORS + 2)]
+    stations = spark.createDataFrame([("A", 0.0, 0.0), ("Y", 0.0, 0.5), ("Z", 0.0, 0.6), *quiet],
+                                     "station_code string, latitude double, longitude double")
+    daily = spark.createDataFrame([("A", dt.date(2024, 1, 1), 1.0), ("A", dt.date(2024, 1, 3), 1.0), ("Y", day, 6.0), ("Z", day, 6.0)],
+                                  "station_code string, reading_date date, rain_mm double")
+    row, = ST.gap_fill(daily, stations).collect()
+    assert (row.station_code, row.reading_date, row.donors) == ("A", day, 2) and math.isclose(row.filled_mm, 6.0)
+
+
 def test_catalog_register_and_history(spark):
     b = LandingBuilder()
     t = b.request("stations", "https://w.example/estacoes/T")
