@@ -277,7 +277,7 @@ def station_catalog_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_ingest_weather_readings(landing: Landing) -> DataFrame:
     """Readings of the current history responses, each landed record once."""
-    return R.raw_measurements(R.distinct_records(R.history_readings(landing, latest_per_url=True)))
+    return R.raw_measurements(R.distinct_records(R.history_readings(landing, latest_per_url=True), landing))
 
 
 def ingest_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,9 +288,9 @@ def ingest_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_readings_since(landing: Landing, since: dt.datetime | Column) -> DataFrame:
     """Readings of every status-200 history response fetched strictly after ``since``."""
     chosen = (R.history_responses(landing, latest_per_url=False)
-              .filter(F.col("fetched_at") > F.lit(since)).select("response_id"))
-    rows = landing.weather_readings.join(chosen, "response_id", "left_semi")
-    return R.raw_measurements(R.distinct_records(rows), with_ids=True)
+              .filter(F.col("fetched_at") > F.lit(since)))
+    rows = R.of_responses(landing.weather_readings, chosen)
+    return R.raw_measurements(R.distinct_records(rows, landing), with_ids=True)
 
 
 def readings_ingest_resume(spark: SparkSession, base_dir: str,

@@ -145,9 +145,11 @@ def station_active_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphans(measurements: DataFrame, stations: DataFrame) -> DataFrame:
     """Reading station codes missing from the catalog, with counts and date range."""
+    # Minima of texts need sorted rows: count each station's dates first, so that few rows are sorted.
     per_code = (measurements.filter(F.col("cd_estacao").isNotNull())
+                .groupBy("cd_estacao", "measurement_date").count()
                 .groupBy("cd_estacao")
-                .agg(F.count(F.lit(1)).alias("readings"),
+                .agg(F.sum("count").alias("readings"),
                      F.min("measurement_date").alias("first_date"),
                      F.max("measurement_date").alias("last_date")))
     known = stations.select("cd_estacao").filter(F.col("cd_estacao").isNotNull())
