@@ -24,6 +24,7 @@ def landed(spark, tmp_dir):
 
 QUERIES = [
     stations.orphan_readings,
+    marts.fct_annual_climate,
 ]
 
 
