@@ -25,6 +25,7 @@ def landed(spark, tmp_dir):
 QUERIES = [
     stations.orphan_readings,
     marts.fct_annual_climate,
+    marts.stg_climate_by_state,
 ]
 
 
