@@ -26,6 +26,7 @@ QUERIES = [
     stations.orphan_readings,
     marts.fct_annual_climate,
     marts.stg_climate_by_state,
+    ingest.ingest_weather_readings,
 ]
 
 
