@@ -26,14 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ceres.functions.text import utc_date
 from ceres.operators.latest import latest_per_key
 from ceres.plans.readings import events, hour_start, rain_totals
 from ceres.plans.stations import build_station_catalog_current
 from ceres.session import scratch_path
 from ceres.sources.landing import Landing, stream_table
-from ceres.sources.readings import READING_ORDER, history_responses, parse_readings, raw_measurements
-from ceres.tables import exists
+from ceres.sources.readings import (READING_ORDER, history_responses, of_responses, parse_readings, partitions_for,
+                                    raw_measurements)
 
 FILES_PER_BATCH = 1_000
 
@@ -41,8 +40,8 @@ FILES_PER_BATCH = 1_000
 def reading_stream(spark: SparkSession, base_dir: str, files_per_batch: int) -> DataFrame:
     """Reading records of status-200 history responses, file by file as they landed
     (static response metadata is semi-joined)."""
-    ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False).select("response_id")
-    return stream_table(spark, base_dir, "weather_readings", files_per_batch).join(ok, "response_id", "left_semi")
+    ok = history_responses(Landing.at(spark, base_dir), latest_per_url=False)
+    return of_responses(stream_table(spark, base_dir, "weather_readings", files_per_batch), ok)
 
 
 def _take_landed(writer: DataStreamWriter, run: str) -> None:
@@ -52,33 +51,38 @@ def _take_landed(writer: DataStreamWriter, run: str) -> None:
 
 # ------------------------------------------------------------------ ingest
 
-RECORD = ["landed_on", "response_id", "pos"]
-INGEST_SCHEMA = ("response_id long, pos int, cd_estacao string, measurement_date string, precip_mm double, "
-                 "landed_on date, batch long")
+RECORD = ["response_id", "pos"]
+INGEST_SCHEMA = "response_id long, pos int, cd_estacao string, measurement_date string, precip_mm double, batch long"
 
 
 def readings_stream_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Add readings to a raw measurement table as they land, each record once.
 
-    Copies of a record land at one instant, so a batch is compared only with the stored records of
-    its own landing days.  A batch that is run again replaces what it wrote.
+    Copies of a record belong to one response.  The responses of each batch are stored beside the table,
+    so a batch is compared only with the stored records of responses that it shares with earlier batches.
+    A batch that is run again replaces what it wrote.
     """
     run = out_dir or scratch_path(spark, f"readings_stream_ingest-{uuid.uuid4().hex[:12]}")
-    table = os.path.join(run, "table")
+    table, responses = os.path.join(run, "table"), os.path.join(run, "responses")
+    partitions = partitions_for(Landing.at(spark, base_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(RECORD)
-        if exists(spark, table):
-            stored = batch.sparkSession.read.schema(INGEST_SCHEMA).parquet(table).filter(F.col("batch") < batch_id)
-            rows = rows.join(stored.select(*RECORD), RECORD, "left_anti")
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("landed_on", "batch").parquet(table))
-
-    records = reading_stream(spark, base_dir, files_per_batch)
-    rows = raw_measurements(records, with_ids=True, extra=[utc_date("ingested_at").alias("landed_on")])
+        read = batch.sparkSession.read
+        rows = batch.repartition(partitions, "response_id").dropDuplicates(RECORD)
+        batch.select("response_id").distinct().coalesce(1).write.mode("overwrite").parquet(f"{responses}/batch={batch_id}")
+        seen = read.schema("response_id long, batch long").parquet(responses)
+        shared = (seen.filter(F.col("batch") < batch_id)
+                  .join(seen.filter(F.col("batch") == batch_id).select("response_id"), "response_id", "left_semi"))
+        batches = [row.batch for row in shared.select("batch").distinct().collect()]
+        if batches:
+            stored = read.schema(INGEST_SCHEMA).parquet(table).filter(F.col("batch").isin(batches))
+            rows = rows.join(of_responses(stored, shared).select(*RECORD), RECORD, "left_anti")
+        rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    rows = raw_measurements(reading_stream(spark, base_dir, files_per_batch), with_ids=True)
     _take_landed(rows.writeStream.foreachBatch(write_batch), run)
-    return spark.read.schema(INGEST_SCHEMA).parquet(table).drop("landed_on", "batch")
+    return spark.read.schema(INGEST_SCHEMA).parquet(table).drop("batch")
 
 
 # ------------------------------------------------------------------ current hours

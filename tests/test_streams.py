@@ -79,3 +79,10 @@ def test_streams_over_an_empty_table(spark, tmp_dir):
     src = land(spark, os.path.join(tmp_dir, "landing"), [[]])
     for stream in (S.readings_stream_ingest, S.readings_stream_daily_rain, S.readings_stream_late_drop, S.rain_events):
         assert stream(spark, src).count() == 0
+
+
+def test_ingest_writes_no_file_for_each_landing_day(spark, tmp_dir):
+    days = [(f"2024-01-{day:02}", 0, "1", day) for day in range(1, 29)]
+    src, run = land(spark, os.path.join(tmp_dir, "landing"), [days]), os.path.join(tmp_dir, "run")
+    assert S.readings_stream_ingest(spark, src, run).count() == 28
+    assert sum(name.endswith(".parquet") for _, _, names in os.walk(run) for name in names) <= 4
