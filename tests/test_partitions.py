@@ -27,6 +27,7 @@ QUERIES = [
     marts.fct_annual_climate,
     marts.stg_climate_by_state,
     ingest.ingest_weather_readings,
+    readings.readings_upsert_latest,
 ]
 
 

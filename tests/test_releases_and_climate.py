@@ -87,3 +87,10 @@ def test_forecast_follows_trend_and_rain(spark):
     few = forecast((2001, 1.0, 5.0), (2002, 2.0, 6.0))
     assert (few.trend_per_year, few.rain_coef, few.forecast_yield) == (None, None, 1.5)
     assert forecast((2001, 1.0, 7.0), (2002, 2.0, 7.0), (2003, 3.0, 7.0)).forecast_yield == pytest.approx(4)
+
+
+def test_forecast_reads_its_panel_once(spark, capsys):
+    rows = spark.createDataFrame([("SP", "soja", 2001, 1.0, 900.0)], "state_code string, crop_name string, year long, "
+                                 "yield_ton_per_ha double, mean_station_total_mm double")
+    C.forecast(rows).explain()
+    assert capsys.readouterr().out.count("ExistingRDD") == 1
