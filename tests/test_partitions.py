@@ -28,6 +28,7 @@ QUERIES = [
     marts.stg_climate_by_state,
     ingest.ingest_weather_readings,
     readings.readings_upsert_latest,
+    lambda spark, folder: readings.feed_summaries(R.parse_readings(readings._records(Landing.at(spark, folder)))),
 ]
 
 
