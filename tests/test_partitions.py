@@ -29,6 +29,7 @@ QUERIES = [
     ingest.ingest_weather_readings,
     readings.readings_upsert_latest,
     lambda spark, folder: readings.feed_summaries(R.parse_readings(readings._records(Landing.at(spark, folder)))),
+    readings.late_readings,
 ]
 
 
