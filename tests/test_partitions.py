@@ -30,6 +30,7 @@ QUERIES = [
     readings.readings_upsert_latest,
     lambda spark, folder: readings.feed_summaries(R.parse_readings(readings._records(Landing.at(spark, folder)))),
     readings.late_readings,
+    readings.reading_quality_profile,
 ]
 
 
