@@ -39,3 +39,9 @@ def test_partitions_follow_the_number_of_readings(spark, landed, monkeypatch, ca
     monkeypatch.setattr(R, "ROWS_PER_PARTITION", 10)
     query(spark, landed).explain()
     assert re.search(r"hashpartitioning\(.*, 10\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
+def test_conflicts_are_found_in_partitions_by_day(spark, landed, monkeypatch, capsys):
+    monkeypatch.setattr(R, "ROWS_PER_PARTITION", 10)
+    readings.conflicting_readings(spark, landed).explain()
+    assert re.search(r"hashpartitioning\(station_code.*, reading_date.*, 10\), REPARTITION_BY_NUM", capsys.readouterr().out)
